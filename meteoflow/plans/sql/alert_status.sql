@@ -1,0 +1,36 @@
+-- Number of current alerts and whether there are none.
+WITH feed AS (
+  SELECT f.reading_time, f.updated_at, f.city_id, c.city_name, c.country, c.latitude, c.longitude,
+         w.main AS condition_main, w.description AS condition_desc, w.icon,
+         f.temperature, f.feels_like, f.humidity, f.pressure, f.wind_speed, f.wind_deg,
+         f.wind_gust, f.visibility, f.cloud_coverage
+  FROM fact_weather_readings f
+  JOIN dim_city c ON f.city_id = c.city_id
+  JOIN dim_weather_condition w ON f.condition_id = w.condition_id
+),
+snapshot AS (
+  SELECT city_name,
+    arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': reading_time}) FILTER (WHERE reading_time IS NOT NULL) AS reading_time,
+    arg_max(updated_at, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': updated_at}) FILTER (WHERE updated_at IS NOT NULL) AS updated_at,
+    arg_max(country, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': country}) FILTER (WHERE country IS NOT NULL) AS country,
+    arg_max(latitude, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': latitude}) FILTER (WHERE latitude IS NOT NULL) AS latitude,
+    arg_max(longitude, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': longitude}) FILTER (WHERE longitude IS NOT NULL) AS longitude,
+    arg_max(condition_main, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': condition_main}) FILTER (WHERE condition_main IS NOT NULL) AS condition_main,
+    arg_max(condition_desc, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': condition_desc}) FILTER (WHERE condition_desc IS NOT NULL) AS condition_desc,
+    arg_max(icon, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': icon}) FILTER (WHERE icon IS NOT NULL) AS icon,
+    arg_max(temperature, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': temperature}) FILTER (WHERE temperature IS NOT NULL) AS temperature,
+    arg_max(feels_like, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': feels_like}) FILTER (WHERE feels_like IS NOT NULL) AS feels_like,
+    arg_max(humidity, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': humidity}) FILTER (WHERE humidity IS NOT NULL) AS humidity,
+    arg_max(pressure, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': pressure}) FILTER (WHERE pressure IS NOT NULL) AS pressure,
+    arg_max(wind_speed, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': wind_speed}) FILTER (WHERE wind_speed IS NOT NULL) AS wind_speed,
+    arg_max(wind_deg, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': wind_deg}) FILTER (WHERE wind_deg IS NOT NULL) AS wind_deg,
+    arg_max(wind_gust, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': wind_gust}) FILTER (WHERE wind_gust IS NOT NULL) AS wind_gust,
+    arg_max(visibility, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': visibility}) FILTER (WHERE visibility IS NOT NULL) AS visibility,
+    arg_max(cloud_coverage, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0), 'v': cloud_coverage}) FILTER (WHERE cloud_coverage IS NOT NULL) AS cloud_coverage
+  FROM feed WHERE city_name IS NOT NULL GROUP BY city_name
+)
+SELECT count(*)::BIGINT AS alert_count, count(*) = 0 AS all_clear FROM (
+  SELECT city_name FROM snapshot WHERE temperature > 35
+  UNION ALL SELECT city_name FROM snapshot WHERE wind_speed > 10
+  UNION ALL SELECT city_name FROM snapshot WHERE visibility < 3000
+  UNION ALL SELECT city_name FROM snapshot WHERE humidity > 85)

@@ -1,0 +1,57 @@
+-- Measures whose current value comes from an older reading.
+WITH feed AS (
+  SELECT f.reading_time, f.updated_at, f.city_id, c.city_name, c.country, c.latitude, c.longitude,
+         w.main AS condition_main, w.description AS condition_desc, w.icon,
+         f.temperature, f.feels_like, f.humidity, f.pressure, f.wind_speed, f.wind_deg,
+         f.wind_gust, f.visibility, f.cloud_coverage
+  FROM fact_weather_readings f
+  JOIN dim_city c ON f.city_id = c.city_id
+  JOIN dim_weather_condition w ON f.condition_id = w.condition_id
+),
+m AS (
+SELECT city_name, 'temperature' AS measure, arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS latest_time,
+       arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) FILTER (WHERE temperature IS NOT NULL) AS value_time,
+       arg_max(temperature IS NULL, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS top_missing, count(temperature) AS n
+FROM feed WHERE city_name IS NOT NULL GROUP BY city_name
+UNION ALL
+SELECT city_name, 'feels_like' AS measure, arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS latest_time,
+       arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) FILTER (WHERE feels_like IS NOT NULL) AS value_time,
+       arg_max(feels_like IS NULL, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS top_missing, count(feels_like) AS n
+FROM feed WHERE city_name IS NOT NULL GROUP BY city_name
+UNION ALL
+SELECT city_name, 'humidity' AS measure, arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS latest_time,
+       arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) FILTER (WHERE humidity IS NOT NULL) AS value_time,
+       arg_max(humidity IS NULL, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS top_missing, count(humidity) AS n
+FROM feed WHERE city_name IS NOT NULL GROUP BY city_name
+UNION ALL
+SELECT city_name, 'pressure' AS measure, arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS latest_time,
+       arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) FILTER (WHERE pressure IS NOT NULL) AS value_time,
+       arg_max(pressure IS NULL, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS top_missing, count(pressure) AS n
+FROM feed WHERE city_name IS NOT NULL GROUP BY city_name
+UNION ALL
+SELECT city_name, 'wind_speed' AS measure, arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS latest_time,
+       arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) FILTER (WHERE wind_speed IS NOT NULL) AS value_time,
+       arg_max(wind_speed IS NULL, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS top_missing, count(wind_speed) AS n
+FROM feed WHERE city_name IS NOT NULL GROUP BY city_name
+UNION ALL
+SELECT city_name, 'wind_deg' AS measure, arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS latest_time,
+       arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) FILTER (WHERE wind_deg IS NOT NULL) AS value_time,
+       arg_max(wind_deg IS NULL, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS top_missing, count(wind_deg) AS n
+FROM feed WHERE city_name IS NOT NULL GROUP BY city_name
+UNION ALL
+SELECT city_name, 'wind_gust' AS measure, arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS latest_time,
+       arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) FILTER (WHERE wind_gust IS NOT NULL) AS value_time,
+       arg_max(wind_gust IS NULL, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS top_missing, count(wind_gust) AS n
+FROM feed WHERE city_name IS NOT NULL GROUP BY city_name
+UNION ALL
+SELECT city_name, 'visibility' AS measure, arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS latest_time,
+       arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) FILTER (WHERE visibility IS NOT NULL) AS value_time,
+       arg_max(visibility IS NULL, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS top_missing, count(visibility) AS n
+FROM feed WHERE city_name IS NOT NULL GROUP BY city_name
+UNION ALL
+SELECT city_name, 'cloud_coverage' AS measure, arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS latest_time,
+       arg_max(reading_time, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) FILTER (WHERE cloud_coverage IS NOT NULL) AS value_time,
+       arg_max(cloud_coverage IS NULL, {'a': reading_time IS NOT NULL, 'b': coalesce(reading_time, TIMESTAMP '1970-01-01'), 'c': updated_at IS NOT NULL, 'd': coalesce(updated_at, TIMESTAMP '1970-01-01'), 'e': city_id IS NOT NULL, 'f': coalesce(city_id, 0)}) AS top_missing, count(cloud_coverage) AS n
+FROM feed WHERE city_name IS NOT NULL GROUP BY city_name
+)
+SELECT city_name, measure, latest_time, value_time FROM m WHERE top_missing AND n > 0

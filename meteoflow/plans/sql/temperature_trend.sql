@@ -1,0 +1,11 @@
+-- Every stored temperature per city once the feed has more than three rows.
+WITH feed AS (
+  SELECT f.reading_time, f.updated_at, f.city_id, c.city_name, c.country, c.latitude, c.longitude,
+         w.main AS condition_main, w.description AS condition_desc, w.icon,
+         f.temperature, f.feels_like, f.humidity, f.pressure, f.wind_speed, f.wind_deg,
+         f.wind_gust, f.visibility, f.cloud_coverage
+  FROM fact_weather_readings f
+  JOIN dim_city c ON f.city_id = c.city_id
+  JOIN dim_weather_condition w ON f.condition_id = w.condition_id
+)
+SELECT city_name, reading_time, temperature FROM feed WHERE (SELECT count(*) FROM feed) > 3
