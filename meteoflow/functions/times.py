@@ -8,7 +8,10 @@ arithmetic, so no conversion ever goes through the session zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # date, 'T' or space, HH:MM[:SS], optional fraction, optional Z or +HH[:MM]
 ISO_DATETIME = (
@@ -18,7 +21,7 @@ ISO_DATETIME = (
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    return F.timestamp_add("SECOND", seconds, _EPOCH)
+    return F.timestamp_add("SECOND", seconds, _epoch())
 
 
 def iso_to_utc(text: Column) -> Column:
@@ -36,7 +39,7 @@ def iso_to_utc(text: Column) -> Column:
     )
     zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     instant = zoned.try_cast("timestamp")
-    utc = F.timestamp_add("MILLISECOND", F.unix_millis(instant), _EPOCH)
+    utc = F.timestamp_add("MILLISECOND", F.unix_millis(instant), _epoch())
     return F.when(text.rlike(ISO_DATETIME), utc)
 
 
