@@ -147,7 +147,7 @@ def ingest_digest(fetched: DataFrame) -> DataFrame:
     )
 
 
-def _stamped_fields(updates: DataFrame) -> DataFrame:
+def poll_fields(updates: DataFrame) -> DataFrame:
     """(city_id, key, value, rank) rows of accepted polls, updatedAt set from updated_at."""
     stamp = F.when(F.col("updated_at").isNotNull(), json_string(iso_millis_text(F.col("updated_at")))).otherwise(F.lit("null"))
     rows = updates.select(
@@ -165,7 +165,7 @@ def _stamped_fields(updates: DataFrame) -> DataFrame:
     )
 
 
-def _stored_fields(staging: DataFrame) -> DataFrame:
+def stored_fields(staging: DataFrame) -> DataFrame:
     return staging.select(
         "city_id", F.explode(top_level_fields(F.col("payload"))).alias("key", "_v"),
     ).select(
@@ -195,11 +195,8 @@ def merge_fields(fields: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current_state(staging: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The current-state collection after merging the accepted polls."""
-    accepted, _ = split_outcomes(fetched)
-    fields = _stored_fields(staging).unionByName(_stamped_fields(accepted))
-    merged = merge_fields(fields)
+def finish_merge(staging: DataFrame, merged: DataFrame) -> DataFrame:
+    """Merged documents for cities with polls; stored rows unchanged for the rest."""
     stored = staging.select("city_id", F.col("updated_at").alias("_stored_at"), F.col("payload").alias("_stored_payload"))
     joined = merged.join(stored, "city_id", "full_outer")
     touched = F.coalesce(F.col("_updated"), F.lit(0)) == 1
@@ -210,6 +207,13 @@ def upsert_current_state(staging: DataFrame, fetched: DataFrame) -> DataFrame:
     )
 
 
+def upsert_current_state(staging: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The current-state collection after merging the accepted polls."""
+    accepted, _ = split_outcomes(fetched)
+    fields = stored_fields(staging).unionByName(poll_fields(accepted))
+    return finish_merge(staging, merge_fields(fields))
+
+
 def to_raw_envelope(staging: DataFrame, emitted_at: dt.datetime | str) -> DataFrame:
     """Each stored document wrapped as (record id, emit time, JSON text).
 
