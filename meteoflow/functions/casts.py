@@ -44,12 +44,17 @@ def _rounded_decimal(text: Column) -> Column:
 
 
 def to_integer(text: Column, dtype: str = "int") -> Column:
-    """Integral values, integral text and decimals rounded half away from zero."""
-    return F.when(is_nan_text(text), F.lit(None)).otherwise(_rounded_decimal(text).try_cast(dtype)).cast(dtype)
+    """Integral values, integral text and decimals rounded half away from zero.
+
+    Plain integer text casts directly; only fractional text ("85.6") takes
+    the slower exact-decimal path.
+    """
+    cleaned = clean_text(text)
+    return F.coalesce(cleaned.try_cast(dtype), _rounded_decimal(text).try_cast(dtype))
 
 
 def integer_fails(text: Column, dtype: str = "int") -> Column:
-    return text.isNotNull() & ~is_nan_text(text) & _rounded_decimal(text).try_cast(dtype).isNull()
+    return text.isNotNull() & to_integer(text, dtype).isNull() & ~is_nan_text(text)
 
 
 def is_integer_text(text: Column) -> Column:

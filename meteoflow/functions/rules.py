@@ -24,8 +24,11 @@ class Rule:
     turns_red: bool
 
     def fires(self, value: Column) -> Column:
-        cmp = value > F.lit(self.threshold) if self.above else value < F.lit(self.threshold)
-        return F.coalesce(cmp, F.lit(False))
+        """The strict comparison; NULL for a NULL value, which every caller treats as not fired.
+
+        Kept as a bare comparison so that filters on it reach the Parquet scan.
+        """
+        return value > F.lit(self.threshold) if self.above else value < F.lit(self.threshold)
 
 
 HIGH_TEMPERATURE = 35.0

@@ -30,8 +30,18 @@ def _winners(rows: DataFrame, key: str, values: list[str], order: list[str]) ->
 
 
 def _replace_rows(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    kept = existing.join(incoming.select(key), key, "left_anti")
-    return kept.unionByName(incoming.select(*existing.columns))
+    """Incoming rows replace stored rows with the same key, whole; others are kept.
+
+    One full outer join on the key, so the incoming side is computed once.
+    """
+    values = [c for c in existing.columns if c != key]
+    stored = existing.select(key, *[F.col(c).alias(f"_old_{c}") for c in values])
+    fresh = incoming.select(key, *[F.col(c).alias(f"_new_{c}") for c in values], F.lit(True).alias("_fresh"))
+    joined = stored.join(fresh, key, "full_outer")
+    replaced = F.coalesce(F.col("_fresh"), F.lit(False))
+    return joined.select(
+        key, *[F.when(replaced, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c) for c in values]
+    )
 
 
 def city_winners(parsed: DataFrame) -> DataFrame:

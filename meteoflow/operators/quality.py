@@ -25,23 +25,19 @@ def duplicate_facts(fact: DataFrame) -> DataFrame:
 def raw_repeats(parsed: DataFrame) -> DataFrame:
     """Reading keys arriving in several raw rows, with record and document counts.
 
-    Distinct counts are taken by aggregating twice (key with record id, key
-    with document hash) rather than collecting sets, so a key with very many
-    rows never gathers them in one place.
+    One aggregate over one parse: the two distinct counts are planned by
+    Spark as a single expanded aggregation, combined partially per key, so
+    a key with very many rows never gathers them in one place.
     """
     rows = valid_documents(parsed).filter(F.col("city_id").isNotNull() & F.col("updated_at").isNotNull())
-    keyed = rows.select("city_id", "updated_at", "_airbyte_ab_id", F.sha2("_airbyte_data", 256).alias("_doc"))
-    totals = keyed.groupBy("city_id", "updated_at").agg(F.count(F.lit(1)).alias("raw_rows")).filter(F.col("raw_rows") > 1)
-    records = (
-        keyed.select("city_id", "updated_at", "_airbyte_ab_id").distinct()
-        .groupBy("city_id", "updated_at").agg(F.count(F.lit(1)).alias("records"))
-    )
-    documents = (
-        keyed.select("city_id", "updated_at", "_doc").distinct()
-        .groupBy("city_id", "updated_at").agg(F.count(F.lit(1)).alias("documents"))
-    )
-    return totals.join(records, ["city_id", "updated_at"]).join(documents, ["city_id", "updated_at"]).select(
-        "city_id", "updated_at", "raw_rows", "records", "documents"
+    return (
+        rows.groupBy("city_id", "updated_at")
+        .agg(
+            F.count(F.lit(1)).alias("raw_rows"),
+            F.count_distinct("_airbyte_ab_id").alias("records"),
+            F.count_distinct(F.sha2("_airbyte_data", 256)).alias("documents"),
+        )
+        .filter(F.col("raw_rows") > 1)
     )
 
 

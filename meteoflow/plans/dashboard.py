@@ -64,6 +64,7 @@ def stale_latest_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The operations view's readings table under display names, newest first."""
     return ops.readings_table(feed(spark, folder))
 
 
