@@ -87,29 +87,25 @@ def alert_status(alerts: DataFrame) -> DataFrame:
 def temperature_share(snapshot: DataFrame) -> DataFrame:
     """Each city's latest temperature as a percentage of the total.
 
-    The total is one scalar computed first and used as a literal, so no
-    window over all cities runs in a single task. Callers that reuse the
-    snapshot should persist it, as the operations view does.
+    The total is a scalar subquery over the same snapshot: one value sent to
+    every task, so no window over all cities runs in a single task and
+    nothing is collected to the driver. A zero total gives NULL shares.
     """
     shown = snapshot.filter(F.col("temperature").isNotNull() & (F.col("temperature") >= 0)).select(
         "city_name", "temperature", "condition_desc"
     )
-    total = shown.agg(F.sum("temperature")).first()[0]
-    share = F.lit(None).cast("double")
-    if total:
-        share = F.lit(100.0) * F.col("temperature") / F.lit(float(total))
+    total = shown.agg(F.sum("temperature")).scalar()
+    share = F.try_divide(F.lit(100.0) * F.col("temperature"), F.nullif(total, F.lit(0.0)))
     return shown.select("city_name", "temperature", "condition_desc", share.alias("share_pct"))
 
 
 def temperature_trend(feed: DataFrame, min_rows: int = 4) -> DataFrame:
     """Every (city, time, temperature) once the feed has at least `min_rows` rows.
 
-    The gate reads at most `min_rows` rows of the feed.
+    The gate is a scalar subquery counting at most `min_rows` feed rows.
     """
-    rows = feed.select("city_name", "reading_time", "temperature")
-    if feed.limit(min_rows).count() >= min_rows:
-        return rows
-    return rows.filter(F.lit(False))
+    seen = feed.limit(min_rows).agg(F.count(F.lit(1))).scalar()
+    return feed.select("city_name", "reading_time", "temperature").filter(seen >= F.lit(min_rows))
 
 
 def temperature_trend_ordered(feed: DataFrame, min_rows: int = 4) -> DataFrame:

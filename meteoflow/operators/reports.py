@@ -43,7 +43,7 @@ def temperature_summary_by_city_id(enriched: DataFrame) -> DataFrame:
     return (
         enriched.filter(F.col("city_id").isNotNull())
         .groupBy("city_id")
-        .agg(F.first("city_name", ignorenulls=True).alias("city_name"), *_temperature_stats())
+        .agg(F.max("city_name").alias("city_name"), *_temperature_stats())
     )
 
 

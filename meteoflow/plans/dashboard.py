@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
 
 from meteoflow.operators import latest as latest_ops
 from meteoflow.operators import operations as ops
@@ -51,8 +50,7 @@ def alert_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def temperature_share(spark: SparkSession, folder: str) -> DataFrame:
-    snapshot = _snapshot(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    return ops.temperature_share(snapshot).orderBy("city_name")
+    return ops.temperature_share(_snapshot(spark, folder)).orderBy("city_name")
 
 
 def temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,13 +69,14 @@ def readings_table(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_sections(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Every part of the operations view, sharing one feed and one snapshot.
 
-    The snapshot is one row per city and feeds seven outputs, so it is
-    persisted; the feed itself is not, since only two outputs scan it.
+    The sections are lazy; when they are computed together (as by
+    `operations_dashboard`) Spark reuses the identical snapshot shuffle
+    instead of recomputing it per section.
     """
     joined = feed(spark, folder, keep_city_id=True)
     if joined.limit(1).count() == 0:
         log.warning("no weather readings in %s; the operations view is empty", folder)
-    snapshot = latest_ops.latest_snapshot(joined).persist(StorageLevel.MEMORY_AND_DISK)
+    snapshot = latest_ops.latest_snapshot(joined)
     alerts = ops.operational_alerts(snapshot)
     plain_feed = joined.select(*FEED_COLUMNS)
     return {

@@ -117,7 +117,8 @@ def _facts_for_dates(store: TableStore, batch: DataFrame) -> DataFrame:
 
 
 def _changed(new: DataFrame, old: DataFrame) -> bool:
-    return not new.exceptAll(old).isEmpty() or not old.exceptAll(new).isEmpty()
+    """True when the two versions differ as multisets of rows (one job)."""
+    return not new.exceptAll(old).unionByName(old.exceptAll(new)).isEmpty()
 
 
 def load_parsed(store: TableStore, parsed: DataFrame, strict: bool = False) -> DataFrame:
@@ -144,9 +145,13 @@ def load_parsed(store: TableStore, parsed: DataFrame, strict: bool = False) -> D
 
 
 def stage_parsed(store: TableStore, raw: DataFrame) -> DataFrame:
-    """Parse once and write the parsed batch under the store's staging area."""
+    """Parse once and write the parsed batch under the store's staging area.
+
+    The document text itself is not kept: every later step of the load
+    reads typed columns only.
+    """
     path = f"{store.root}/_staged/batch={uuid.uuid4().hex}"
-    parse.parse_documents(raw).write.parquet(path)
+    parse.parse_documents(raw).drop("_airbyte_data").write.parquet(path)
     return store.spark.read.parquet(path)
 
 

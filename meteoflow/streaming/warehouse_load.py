@@ -21,7 +21,7 @@ from meteoflow.streaming import ONCE, Trigger
 def load_batch(store: TableStore):
     def run(batch: DataFrame, batch_id: int) -> None:
         path = f"{store.root}/_staged/epoch={batch_id}"
-        parse.parse_documents(batch).write.mode("overwrite").parquet(path)
+        parse.parse_documents(batch).drop("_airbyte_data").write.mode("overwrite").parquet(path)
         load_parsed(store, store.spark.read.parquet(path))
 
     return run
