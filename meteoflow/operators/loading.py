@@ -29,7 +29,7 @@ def _winners(rows: DataFrame, key: str, values: list[str], order: list[str]) ->
     return rows.filter(F.col(key).isNotNull()).groupBy(key).agg(best).select(key, *[f"_w.{v}" for v in values if v != key])
 
 
-def _replace_rows(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def replace_rows(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Incoming rows replace stored rows with the same key, whole; others are kept.
 
     One full outer join on the key, so the incoming side is computed once.
@@ -55,13 +55,20 @@ def condition_winners(parsed: DataFrame) -> DataFrame:
     return _winners(rows, "condition_id", DIM_CONDITION.names, ["updated_at", "city_id", "_airbyte_ab_id"])
 
 
+def winners_with_source(parsed: DataFrame, key: str, values: list[str], order: list[str]) -> DataFrame:
+    """Per key, the winning row plus the (updated_at, record id) of its document."""
+    rows = valid_documents(parsed).filter(F.col(key).isNotNull())
+    best = F.max_by(F.struct(*values, F.struct(*order).alias("_source")), F.struct(*order))
+    return rows.groupBy(key).agg(best.alias("_w")).select(key, *[f"_w.{v}" for v in values if v != key], "_w._source")
+
+
 def upsert_dim_city(existing: DataFrame, parsed: DataFrame) -> DataFrame:
     """The new city dimension: raw winners replace stored rows whole."""
-    return _replace_rows(existing.select(*DIM_CITY.names), city_winners(parsed), "city_id")
+    return replace_rows(existing.select(*DIM_CITY.names), city_winners(parsed), "city_id")
 
 
 def upsert_dim_condition(existing: DataFrame, parsed: DataFrame) -> DataFrame:
-    return _replace_rows(existing.select(*DIM_CONDITION.names), condition_winners(parsed), "condition_id")
+    return replace_rows(existing.select(*DIM_CONDITION.names), condition_winners(parsed), "condition_id")
 
 
 def stored_keys(fact: DataFrame) -> DataFrame:

@@ -116,6 +116,10 @@ def facts_without_dimensions(fact: DataFrame, cities: DataFrame, conditions: Dat
 
 
 def cities_without_readings(cities: DataFrame, fact: DataFrame) -> DataFrame:
-    """Dimension rows whose city id appears in no fact row."""
-    fact_cities = fact.select("city_id").filter(F.col("city_id").isNotNull())
+    """Dimension rows whose city id appears in no fact row.
+
+    The fact side is reduced to distinct ids first (combined map-side), so a
+    city holding a large share of the readings is one row per task.
+    """
+    fact_cities = fact.select("city_id").filter(F.col("city_id").isNotNull()).distinct()
     return cities.join(fact_cities, "city_id", "left_anti").select("city_id", "city_name", "country")

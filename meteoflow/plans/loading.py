@@ -20,11 +20,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from meteoflow.operators import loading as ops
 from meteoflow.operators import parse
 from meteoflow.plans.common import WAREHOUSE_TABLES, log, parsed_raw, require_tables
-from meteoflow.schemas import AUDIT, CHECK, ENVELOPE, REJECTS
+from meteoflow.schemas import AUDIT, CHECK, DIM_CITY, DIM_CONDITION, ENVELOPE, REJECTS
 from meteoflow.sources.store import TableStore, fact_partitioning, with_updated_date
 from meteoflow.sources.tables import path_exists, read_table, scratch_dir, table_path
 
@@ -96,8 +97,23 @@ def warehouse_check(spark: SparkSession, folder: str) -> DataFrame:
 # -- the load job ---------------------------------------------------------
 
 
+SOURCES = {
+    "dim_city_sources": StructType(
+        [StructField("city_id", LongType()), StructField("updated_at", TimestampNTZType()), StructField("_airbyte_ab_id", StringType())]
+    ),
+    "dim_weather_condition_sources": StructType(
+        [
+            StructField("condition_id", IntegerType()),
+            StructField("updated_at", TimestampNTZType()),
+            StructField("city_id", LongType()),
+            StructField("_airbyte_ab_id", StringType()),
+        ]
+    ),
+}
+
+
 def warehouse_store(spark: SparkSession, root: str, base: str | None = None) -> TableStore:
-    store = TableStore(spark, root, base=base, schemas={"observation_rejects": REJECTS})
+    store = TableStore(spark, root, base=base, schemas={"observation_rejects": REJECTS, **SOURCES})
     return fact_partitioning(store)
 
 
@@ -121,8 +137,49 @@ def _changed(new: DataFrame, old: DataFrame) -> bool:
     return not new.exceptAll(old).unionByName(old.exceptAll(new)).isEmpty()
 
 
-def load_parsed(store: TableStore, parsed: DataFrame, strict: bool = False) -> DataFrame:
-    """Load one parsed batch into the store; returns the fact rows added."""
+# Per dimension: key, value columns, and the order that picks a winning document.
+DIMENSIONS = {
+    "dim_city": ("city_id", DIM_CITY.names, ["updated_at", "_airbyte_ab_id"]),
+    "dim_weather_condition": ("condition_id", DIM_CONDITION.names, ["updated_at", "city_id", "_airbyte_ab_id"]),
+}
+
+
+def _upsert_dimensions_by_source(store: TableStore, parsed: DataFrame) -> None:
+    """Replace dimension rows only with documents newer than their current source.
+
+    Each dimension keeps a companion table ``<name>_sources`` recording the
+    order key of the document behind every row it wrote, so batches loaded
+    one after another end with the same rows as one load of everything,
+    even when an old document arrives late.
+    """
+    for name, (key, values, order) in DIMENSIONS.items():
+        winners = ops.winners_with_source(parsed, key, values, order)
+        sources = store.read(f"{name}_sources")
+        stored = sources.select(key, F.struct(*order).alias("_stored"))
+        fresh = (
+            winners.join(stored, key, "left")
+            .filter(F.col("_stored").isNull() | (F.col("_source") > F.col("_stored")))
+            .drop("_stored")
+        )
+        fresh = fresh.select(*values, *[F.col(f"_source.{o}").alias(f"_src_{o}") for o in order])
+        path = f"{store.root}/_staged/{name}-{uuid.uuid4().hex}"
+        fresh.write.parquet(path)
+        fresh = store.spark.read.parquet(path)
+        if fresh.isEmpty():
+            continue
+        old = store.read(name)
+        store.replace(name, ops.replace_rows(old, fresh.select(*values), key))
+        new_sources = fresh.select(key, *[F.col(f"_src_{o}").alias(o) for o in order])
+        store.replace(f"{name}_sources", ops.replace_rows(sources, new_sources, key))
+
+
+def load_parsed(store: TableStore, parsed: DataFrame, strict: bool = False, keep_newer_stored: bool = False) -> DataFrame:
+    """Load one parsed batch into the store; returns the fact rows added.
+
+    With `keep_newer_stored` a dimension row is only replaced by a document
+    newer than the one it came from, which makes a sequence of batches
+    equal to one load of all of them (used by the streaming load).
+    """
     rejects = parse.observation_rejects(parsed)
     if strict and not rejects.isEmpty():
         raise parse.RejectedDocuments(
@@ -133,11 +190,14 @@ def load_parsed(store: TableStore, parsed: DataFrame, strict: bool = False) -> D
     if not fresh_rejects.isEmpty():
         store.append("observation_rejects", fresh_rejects)
 
-    for name, upsert in (("dim_city", ops.upsert_dim_city), ("dim_weather_condition", ops.upsert_dim_condition)):
-        old = store.read(name)
-        new = upsert(old, parsed)
-        if _changed(new, old):
-            store.replace(name, new)
+    if keep_newer_stored:
+        _upsert_dimensions_by_source(store, parsed)
+    else:
+        for name, upsert in (("dim_city", ops.upsert_dim_city), ("dim_weather_condition", ops.upsert_dim_condition)):
+            old = store.read(name)
+            new = upsert(old, parsed)
+            if _changed(new, old):
+                store.replace(name, new)
 
     added = ops.append_readings(parsed, _facts_for_dates(store, parse.valid_documents(parsed)))
     store.append("fact_weather_readings", with_updated_date(added))

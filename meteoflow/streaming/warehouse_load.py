@@ -1,9 +1,12 @@
 """Load raw documents into the star schema as they arrive.
 
-Each micro-batch is parsed once, staged, and loaded exactly like a batch
-load: rejects, then both dimensions, then the new facts. Because the fact
-append skips keys already stored, a batch replayed after a failure, or a
-document arriving again in a later batch, adds nothing.
+Each micro-batch is parsed once, staged, and loaded like a batch load:
+rejects, then both dimensions, then the new facts. Because the fact append
+skips keys already stored, a batch replayed after a failure, or a document
+arriving again in a later batch, adds nothing. Dimension rows remember the
+document they came from and are only replaced by newer ones, so a late old
+document cannot relabel a city: the stream ends with the dimensions a
+single load of all documents would give.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ def load_batch(store: TableStore):
     def run(batch: DataFrame, batch_id: int) -> None:
         path = f"{store.root}/_staged/epoch={batch_id}"
         parse.parse_documents(batch).drop("_airbyte_data").write.mode("overwrite").parquet(path)
-        load_parsed(store, store.spark.read.parquet(path))
+        load_parsed(store, store.spark.read.parquet(path), keep_newer_stored=True)
 
     return run
 

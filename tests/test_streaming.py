@@ -93,3 +93,18 @@ def test_stream_extreme_events_equal_batch(spark, tmp_path):
     got = spark.read.parquet(out)
     want = reports.extreme_events(enriched_readings(fact, cities, conditions))
     assert rows(got.toPandas()) == rows(want.toPandas())
+
+
+def test_stream_dimensions_equal_one_load_even_when_old_documents_arrive_late(spark, tmp_path):
+    folder = data_folder("sf0.01")
+    raw = spark.read.parquet(f"{folder}/raw_weather.parquet")
+    source = str(tmp_path / "raw")
+    # Newest emit times first, so older documents keep arriving after newer ones.
+    split_into_files(raw, source, "_airbyte_emitted_at", ["2025-07-25", "2025-08-05", "2025-08-20"])
+    store = warehouse_load.warehouse_store(spark, str(tmp_path / "wh"), base=folder)
+    warehouse_load.start_warehouse_load(store, source, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    p = parse.parse_documents(raw)
+    cities = spark.read.parquet(f"{folder}/dim_city.parquet")
+    conditions = spark.read.parquet(f"{folder}/dim_weather_condition.parquet")
+    assert rows(store.read("dim_city").toPandas()) == rows(loading.upsert_dim_city(cities, p).toPandas())
+    assert rows(store.read("dim_weather_condition").toPandas()) == rows(loading.upsert_dim_condition(conditions, p).toPandas())
