@@ -20,8 +20,18 @@ ISO_DATETIME = (
 )
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59, the timestamp range.
+MIN_EPOCH_SECONDS = -62135596800
+MAX_EPOCH_SECONDS = 253402300799
+
+
+def epoch_in_range(seconds: Column) -> Column:
+    return seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
-    return F.timestamp_add("SECOND", seconds, _epoch())
+    """Epoch seconds as a UTC TIMESTAMP_NTZ; NULL outside the timestamp range."""
+    return F.when(epoch_in_range(seconds), F.timestamp_add("SECOND", seconds, _epoch()))
 
 
 def iso_to_utc(text: Column) -> Column:

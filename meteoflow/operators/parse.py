@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions import casts
-from meteoflow.functions.times import from_epoch_seconds, iso_to_utc
+from meteoflow.functions.times import epoch_in_range, from_epoch_seconds, iso_to_utc
 from meteoflow.schemas import DOCUMENT_TEXT, READING_COLUMNS
 
 ENVELOPE_COLUMNS = ["_airbyte_ab_id", "_airbyte_emitted_at", "_airbyte_data"]
@@ -85,6 +85,8 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     failures = []
     for name, path, kind in VALUE_LEAVES:
         value, fails = _cast(_leaf(path), kind)
+        if name == "reading_time":
+            fails = fails | (value.isNotNull() & ~epoch_in_range(value))
         typed[name] = value
         failures.append((fails, f"{path} does not cast to {kind}"))
 

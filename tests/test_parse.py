@@ -122,3 +122,17 @@ def test_json_is_parsed_once(spark):
     plan = p._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
     assert p.filter(F.col("temperature") > 0).count() == 1
+
+
+def test_epoch_outside_the_timestamp_range_is_rejected(spark):
+    r = parsed(spark, [base(dt=10**15)])["r0000"]
+    assert r["reason"] == "dt does not cast to bigint" and r["reading_time"] is None
+
+
+def test_extreme_values_do_not_abort_a_mean(spark):
+    from meteoflow.functions.numbers import exact_mean
+
+    df = spark.createDataFrame([(1e300,), (1.0,), (None,)], "t DOUBLE")
+    assert df.agg(exact_mean(df["t"], 2)).first()[0] == 5e299
+    small = spark.createDataFrame([(24.12,), (24.13,)], "t DOUBLE")
+    assert small.agg(exact_mean(small["t"], 2)).first()[0] == 24.12
