@@ -53,6 +53,11 @@ def iso_to_utc(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATETIME), utc)
 
 
+def micros_since_epoch(ts: Column) -> Column:
+    """Microseconds from the epoch to a TIMESTAMP_NTZ, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+
+
 def iso_millis_text(ts: Column) -> Column:
     """A TIMESTAMP_NTZ as 'YYYY-MM-DDTHH:MM:SS.sssZ' without the session zone."""
     text = ts.cast("string")

@@ -140,6 +140,15 @@ def observation_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("_airbyte_ab_id", "_airbyte_emitted_at", "reason")
 
 
+def rejects_summary(parsed: DataFrame) -> DataFrame:
+    """Rejected raw rows per reason and emit day, to watch source quality over time."""
+    return (
+        observation_rejects(parsed)
+        .groupBy("reason", F.to_date("_airbyte_emitted_at").alias("emitted_day"))
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )
+
+
 def extract_readings(parsed: DataFrame) -> DataFrame:
     return valid_documents(parsed).select(*READING_OUTPUT)
 

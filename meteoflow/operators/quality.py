@@ -6,9 +6,10 @@ keys, late documents, shared names, renames and conflicting labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoflow.functions.times import micros_since_epoch
 from meteoflow.operators.parse import extract_conditions, valid_documents
 
 
@@ -107,3 +108,31 @@ def condition_label_conflicts(parsed: DataFrame) -> DataFrame:
         )
         .filter(F.col("variants") > 1)
     )
+
+
+def poll_gaps(fact: DataFrame, max_hours: float = 3.0) -> DataFrame:
+    """Intervals between consecutive stored poll times of a city longer than `max_hours`.
+
+    Poll times are bucketed into windows `max_hours` wide. Two consecutive
+    polls in one bucket are less than `max_hours` apart, so every longer
+    gap runs from the last poll of one non-empty bucket to the first poll of
+    the next. Only (city, bucket) minima and maxima are shuffled, and the
+    per-city ordering runs over one row per bucket, so a city holding most
+    of the readings never puts them all in one task.
+    """
+    width = int(max_hours * 3600 * 1_000_000)
+    micros = micros_since_epoch(F.col("updated_at"))
+    polls = fact.filter(F.col("city_id").isNotNull() & F.col("updated_at").isNotNull()).select(
+        "city_id", "updated_at", F.floor(micros / F.lit(width)).alias("_bucket")
+    )
+    buckets = polls.groupBy("city_id", "_bucket").agg(
+        F.min("updated_at").alias("_first"), F.max("updated_at").alias("_last")
+    )
+    previous = F.lag("_last").over(Window.partitionBy("city_id").orderBy("_bucket"))
+    paired = buckets.select("city_id", previous.alias("gap_start"), F.col("_first").alias("gap_end"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end")) / F.lit(3.6e9)
+    return (
+        paired.filter(F.col("gap_start").isNotNull())
+        .select("city_id", "gap_start", "gap_end", hours.alias("gap_hours"))
+        .filter(F.col("gap_hours") > F.lit(float(max_hours)))
+    )

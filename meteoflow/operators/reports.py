@@ -47,6 +47,27 @@ def temperature_summary_by_city_id(enriched: DataFrame) -> DataFrame:
     )
 
 
+def daily_city_summary(enriched: DataFrame) -> DataFrame:
+    """Per city id and UTC day of observation: readings and temperature range and mean.
+
+    A day-grain rollup lets trend reports read one row per city and day
+    instead of the whole history; it combines partially before the shuffle.
+    """
+    t = F.col("temperature")
+    return (
+        enriched.filter(F.col("city_id").isNotNull() & F.col("reading_time").isNotNull())
+        .groupBy("city_id", F.to_date("reading_time").alias("day"))
+        .agg(
+            F.max("city_name").alias("city_name"),
+            F.count(F.lit(1)).alias("readings"),
+            round_half_even(F.min(t), 2).alias("min_temp"),
+            round_half_even(F.max(t), 2).alias("max_temp"),
+            exact_mean(t, 2).alias("avg_temp"),
+        )
+        .select("city_id", "city_name", "day", "readings", "min_temp", "max_temp", "avg_temp")
+    )
+
+
 def condition_breakdown(enriched: DataFrame) -> DataFrame:
     """Rows per (city name, weather description), both non-null."""
     return (

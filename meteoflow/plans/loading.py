@@ -50,6 +50,11 @@ def observation_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return parse.observation_rejects(parsed_raw(spark, folder))
 
 
+def rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected raw rows per reason and emit day."""
+    return parse.rejects_summary(parsed_raw(spark, folder)).orderBy("emitted_day", "reason")
+
+
 def distinct_cities(spark: SparkSession, folder: str) -> DataFrame:
     return parse.distinct_cities(parsed_raw(spark, folder))
 

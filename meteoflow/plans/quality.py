@@ -31,3 +31,8 @@ def city_renames(spark: SparkSession, folder: str) -> DataFrame:
 
 def condition_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.condition_label_conflicts(parsed_raw(spark, folder)).orderBy("condition_id")
+
+
+def poll_gaps(spark: SparkSession, folder: str, max_hours: float = 3.0) -> DataFrame:
+    """Stretches longer than `max_hours` without a stored poll, per city."""
+    return ops.poll_gaps(read_table(spark, folder, "fact_weather_readings"), max_hours).orderBy("city_id", "gap_start")

@@ -39,6 +39,11 @@ def temperature_summary_by_city_id(spark: SparkSession, folder: str) -> DataFram
     return ops.temperature_summary_by_city_id(enriched(spark, folder)).orderBy("city_id")
 
 
+def daily_city_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and temperature range and mean per city and UTC day."""
+    return ops.daily_city_summary(enriched(spark, folder)).orderBy("city_id", "day")
+
+
 def condition_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """How often each weather description occurred per city name."""
     return ops.condition_breakdown_ordered(enriched(spark, folder))

@@ -14,7 +14,9 @@ MODULES = (reports, dashboard, loading, quality, feeder)
 # Means rounded half to even may differ by one unit in the last place when
 # the exact mean sits on a rounding midpoint and the SQL side divides in
 # floating point; every such case seen in the data is an exact midpoint.
-ROUNDED_MEANS = {"temperature_summary", "temperature_summary_by_city_id", "wind_summary", "atmosphere_summary"}
+ROUNDED_MEANS = {
+    "temperature_summary", "temperature_summary_by_city_id", "wind_summary", "atmosphere_summary", "daily_city_summary",
+}
 
 
 def job(name):
