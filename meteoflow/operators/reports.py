@@ -47,6 +47,23 @@ def temperature_summary_by_city_id(enriched: DataFrame) -> DataFrame:
     )
 
 
+def per_city_statistics(enriched: DataFrame, latest_columns: list[str]) -> DataFrame:
+    """Temperature, wind and atmosphere statistics and the newest values per name, in one pass."""
+    from meteoflow.operators.latest import newest_value
+
+    stats = _temperature_stats() + [
+        exact_mean(F.col("wind_speed"), 2).alias("avg_wind"),
+        round_half_even(F.max("wind_speed"), 2).alias("max_wind"),
+        exact_mean(F.col("wind_gust"), 2).alias("avg_gust"),
+        exact_mean(F.col("humidity"), 1).alias("avg_humidity"),
+        exact_mean(F.col("pressure"), 1).alias("avg_pressure"),
+        exact_mean(F.col("visibility"), 1).alias("avg_visibility"),
+        F.count(F.lit(1)).alias("_rows"),
+    ]
+    latest = [newest_value(c).alias(f"latest_{c}") for c in latest_columns]
+    return _named(enriched, "city_name").groupBy("city_name").agg(*stats, *latest)
+
+
 def daily_city_summary(enriched: DataFrame) -> DataFrame:
     """Per city id and UTC day of observation: readings and temperature range and mean.
 

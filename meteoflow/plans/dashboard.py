@@ -9,6 +9,7 @@ from meteoflow.operators import operations as ops
 from meteoflow.operators.star import FEED_COLUMNS, newest_first
 from meteoflow.plans.common import feed, log
 from meteoflow.plans.reports import as_report_rows
+from meteoflow.sources.tables import materialize
 
 
 def operations_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,14 +70,15 @@ def readings_table(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_sections(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Every part of the operations view, sharing one feed and one snapshot.
 
-    The sections are lazy; when they are computed together (as by
-    `operations_dashboard`) Spark reuses the identical snapshot shuffle
-    instead of recomputing it per section.
+    The snapshot (one row per city) is computed once and materialized in the
+    checkpoint folder; the eight sections built on it read that instead of
+    aggregating the history again. Only the trend and the readings table
+    scan the feed itself.
     """
     joined = feed(spark, folder, keep_city_id=True)
     if joined.limit(1).count() == 0:
         log.warning("no weather readings in %s; the operations view is empty", folder)
-    snapshot = latest_ops.latest_snapshot(joined)
+    snapshot = materialize(latest_ops.latest_snapshot(joined))
     alerts = ops.operational_alerts(snapshot)
     plain_feed = joined.select(*FEED_COLUMNS)
     return {

@@ -15,7 +15,10 @@ from meteoflow.operators import reports as ops
 from meteoflow.operators.star import cities_without_readings as _cities_without_readings
 from meteoflow.operators.star import enriched_readings as join_star
 from meteoflow.operators.star import facts_without_dimensions as _facts_without_dimensions
+from meteoflow.functions.rules import HISTORY_RULES
 from meteoflow.plans.common import enriched, log, warehouse
+from meteoflow.plans.loading import warehouse_check
+from meteoflow.sources.tables import materialize
 
 
 def enriched_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,30 +124,52 @@ REPORT_SECTIONS = (
 
 
 def analysis_sections(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Every section of the batch report as a DataFrame, sharing one join.
-
-    Fails naming the missing tables when the warehouse is incomplete; with
-    no stored readings it warns and the per-city sections are empty.
+    """Every section of the batch report as a DataFrame.
+
+    The stored readings are joined once per pass and read in three passes:
+    one grouped aggregate gives every per-name statistic and latest value,
+    one pass gives all threshold events (and from them the extreme counts),
+    and one gives the condition breakdown. The first two are small and are
+    materialized in the checkpoint folder, so every section built on them
+    reads them instead of the history. Fails naming missing tables; with no
+    stored readings it warns and the per-city sections are empty.
     """
-    from meteoflow.plans.loading import warehouse_check
-
     checks = {row["table_name"]: row["row_count"] for row in warehouse_check(spark, folder).collect()}
-    fact, cities, conditions = warehouse(spark, folder)
-    joined = join_star(fact, cities, conditions)
     if not checks.get("fact_weather_readings"):
         log.warning("no weather readings found in %s; reports are empty", folder)
+    fact, cities, conditions = warehouse(spark, folder)
+    joined = join_star(fact, cities, conditions)
+    per_city = materialize(ops.per_city_statistics(joined, latest_ops.LATEST_REPORT_COLUMNS))
+    events = materialize(ops.extreme_events(joined))
+    counts = events.agg(*[F.count_if(F.col("alert_type") == r.alert_type).alias(r.alert_type) for r in HISTORY_RULES])
+
+    def event_list(rule, dtype):
+        return events.filter(F.col("alert_type") == rule.alert_type).select(
+            "city_name", F.col("value").cast(dtype).alias(rule.measure), "reading_time"
+        )
+
+    readings = joined.agg(F.count(F.lit(1)).alias("readings"))
+    city_count = cities.agg(F.count(F.lit(1)).alias("cities"))
     return {
-        "coverage": ops.coverage(joined, cities),
+        "coverage": readings.unionByName(city_count, allowMissingColumns=True).agg(
+            F.max("readings").alias("readings"), F.max("cities").alias("cities")
+        ),
         "city_overview": ops.city_overview(cities).orderBy("city_name"),
-        "temperature_summary": ops.temperature_summary(joined).orderBy("city_name"),
+        "temperature_summary": per_city.select(
+            "city_name", "readings", "avg_temp", "min_temp", "max_temp", "std_dev"
+        ).orderBy("city_name"),
         "condition_breakdown": ops.condition_breakdown_ordered(joined),
-        "wind_summary": ops.wind_summary(joined).orderBy("city_name"),
-        "atmosphere_summary": ops.atmosphere_summary(joined).orderBy("city_name"),
-        "latest_readings": latest_ops.latest_readings(joined).orderBy("city_name"),
-        "extreme_counts": ops.extreme_counts(joined),
-        "high_temperature_events": ops.high_temperature_events(joined),
-        "high_wind_events": ops.high_wind_events(joined),
-        "low_visibility_events": ops.low_visibility_events(joined),
+        "wind_summary": per_city.select("city_name", "avg_wind", "max_wind", "avg_gust").orderBy("city_name"),
+        "atmosphere_summary": per_city.select(
+            "city_name", "avg_humidity", "avg_pressure", "avg_visibility"
+        ).orderBy("city_name"),
+        "latest_readings": per_city.select(
+            "city_name", *[F.col(f"latest_{c}").alias(c) for c in latest_ops.LATEST_REPORT_COLUMNS]
+        ).orderBy("city_name"),
+        "extreme_counts": counts,
+        "high_temperature_events": event_list(HISTORY_RULES[0], "double"),
+        "high_wind_events": event_list(HISTORY_RULES[1], "double"),
+        "low_visibility_events": event_list(HISTORY_RULES[2], "int"),
     }
 
 

@@ -80,17 +80,34 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for job output under the session's checkpoint folder.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set up for a local session without one.
 
-    On a cluster `spark.checkpoint.dir` must name shared storage. Only a
-    local session without one gets a private temporary folder.
+    On a cluster `spark.checkpoint.dir` must name shared storage, so that a
+    checkpoint survives the loss of the executor that wrote it; only a local
+    session without one gets a private temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder for job output")
+            raise ValueError("set spark.checkpoint.dir to a shared folder for checkpoints and job output")
         base = tempfile.mkdtemp(prefix="meteoflow-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir()
-    return f"{base.rstrip('/')}/meteoflow/{purpose}-{uuid.uuid4().hex[:12]}"
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for job output under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/meteoflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the checkpoint folder and read it from there.
+
+    Used where several outputs share one expensive intermediate result; the
+    files live on the shared checkpoint storage, so losing an executor does
+    not lose them, and the lineage behind them is cut.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
