@@ -35,7 +35,7 @@ def main(argv=None) -> int:
             doc = (inspect.getdoc(JOBS[name]) or "").splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
-    spark = SparkSession.builder.appName(f"meteoflow-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"meteoflow-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     job = JOBS[args.job]
     kwargs = {"root": args.root} if args.root and "root" in inspect.signature(job).parameters else {}
     result = job(spark, args.folder, **kwargs)
