@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as DuckDB on the same files."""
+"""Each job with expected-result SQL gives the same rows as DuckDB on the same files."""
 
 from pathlib import Path
 
@@ -31,7 +31,7 @@ NAMES = sorted(p.stem for p in SQL.glob("*.sql"))
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     where = data_folder(folder)
     tol = 0.0100001 if name in ROUNDED_MEANS else 1e-9
     problems = compare(job(name)(spark, where), (SQL / f"{name}.sql").read_text(), where, tol)
