@@ -61,7 +61,6 @@ READING_COLUMNS = [
 
 FACT = _struct(("reading_id", StringType()), *READING_COLUMNS)
 FACT_COLUMNS = [f.name for f in FACT.fields]
-MEASURES = [name for name, _ in READING_COLUMNS[4:]]
 
 STAGING = _struct(
     ("city_id", LongType()),

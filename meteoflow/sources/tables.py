@@ -40,15 +40,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _hadoop_path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def table_path(spark: SparkSession, folder: str, name: str) -> str | None:
     for candidate in (f"{folder}/{name}.parquet", f"{folder}/{name}"):
         if path_exists(spark, candidate):

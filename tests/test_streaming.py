@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from meteoflow.operators import ingest, latest, loading, operations, parse, reports
 from meteoflow.operators.star import enriched_readings, operations_feed
-from meteoflow.plans.loading import warehouse_store
 from meteoflow.streaming import alerts, current_state, extreme_events, warehouse_load
 
 
