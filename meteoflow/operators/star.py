@@ -13,21 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.schemas import FACT_COLUMNS
+from meteoflow.sources.tables import total_bytes
 
-# Row bound under which a dimension is broadcast to every task.
+# Bounds under which a dimension is broadcast to every task.
 BROADCAST_ROWS = 100_000
+BROADCAST_FILE_BYTES = 16 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table has at most `max_rows` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_FILE_BYTES) -> DataFrame:
+    """Hint a broadcast only for a table shown to be small.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large; a large table is returned as it
-    is and joined by shuffle.
+    A table read from files is sized from file-system metadata, with no Spark
+    job. Otherwise at most ``max_rows + 1`` rows are counted, so the check
+    stays cheap even when the table turns out to be large. A large table is
+    returned as it is and joined by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    files = df.inputFiles()
+    if files:
+        small = total_bytes(df.sparkSession, files) <= max_bytes
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def _dimensions(cities: DataFrame, conditions: DataFrame):

@@ -33,6 +33,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def total_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Sum of the sizes of the given files, from file-system metadata only."""
+    total = 0
+    for path in paths:
+        fs, hpath = _hadoop_path(spark, path)
+        total += int(fs.getFileStatus(hpath).getLen())
+    return total
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
