@@ -107,3 +107,36 @@ def test_stream_dimensions_equal_one_load_even_when_old_documents_arrive_late(sp
     conditions = spark.read.parquet(f"{folder}/dim_weather_condition.parquet")
     assert rows(store.read("dim_city").toPandas()) == rows(loading.upsert_dim_city(cities, p).toPandas())
     assert rows(store.read("dim_weather_condition").toPandas()) == rows(loading.upsert_dim_condition(conditions, p).toPandas())
+
+
+def test_streams_resume_from_their_checkpoints(spark, tmp_path):
+    folder = data_folder("odd")
+    fact = spark.read.parquet(f"{folder}/fact_weather_readings.parquet")
+    fetched = spark.read.parquet(f"{folder}/fetched.parquet")
+    staging = spark.read.parquet(f"{folder}/staging.parquet")
+    cities = spark.read.parquet(f"{folder}/dim_city.parquet")
+    conditions = spark.read.parquet(f"{folder}/dim_weather_condition.parquet")
+    from meteoflow.streaming import ONCE
+
+    fact_dir, polls_dir = str(tmp_path / "fact"), str(tmp_path / "polls")
+    late = F.col("updated_at") >= "2025-07-10"
+    fact.filter(~late | F.col("updated_at").isNull()).coalesce(1).write.parquet(fact_dir)
+    fetched.filter(F.col("location") < "M").coalesce(1).write.parquet(polls_dir)
+
+    alert_store = alerts.alert_store(spark, str(tmp_path / "al"), cities, conditions)
+    state = current_state.state_store(spark, str(tmp_path / "st"), base=folder)
+    for _ in range(2):
+        alerts.start_alerts(alert_store, fact_dir, cities, conditions, str(tmp_path / "ck_al"), ONCE).awaitTermination()
+        current_state.start_current_state(state, polls_dir, str(tmp_path / "ck_st")).awaitTermination()
+        # The second run picks up only the files added after the first stopped.
+        fact.filter(late).coalesce(1).write.mode("append").parquet(fact_dir)
+        fetched.filter(~(F.col("location") < "M") | F.col("location").isNull()).coalesce(1).write.mode("append").parquet(polls_dir)
+        fact, fetched = fact.limit(0), fetched.limit(0)
+
+    full_fact = spark.read.parquet(f"{folder}/fact_weather_readings.parquet")
+    full_polls = spark.read.parquet(f"{folder}/fetched.parquet")
+    want = operations.operational_alerts(latest.latest_snapshot(operations_feed(full_fact, cities, conditions, keep_city_id=True)))
+    assert rows(alert_store.read("alerts").toPandas()) == rows(want.toPandas())
+    got = {r["city_id"]: (r["updated_at"], r["payload"]) for r in state.read("staging").collect()}
+    expected = {r["city_id"]: (r["updated_at"], r["payload"]) for r in ingest.upsert_current_state(staging, full_polls).collect()}
+    assert got == expected
