@@ -7,11 +7,12 @@ cities sharing a name merge and NULL names are left out. Pass
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions.numbers import exact_mean, round_half_even
 from meteoflow.functions.rules import HISTORY_RULES
+from meteoflow.functions.times import micros_since_epoch
 
 
 def city_overview(cities: DataFrame) -> DataFrame:
@@ -178,3 +179,98 @@ def coverage(enriched: DataFrame, cities: DataFrame) -> DataFrame:
     return readings.unionByName(city_count).agg(
         F.sum("readings").cast("bigint").alias("readings"), F.sum("cities").cast("bigint").alias("cities")
     )
+
+
+def alert_periods(enriched: DataFrame, bucket_hours: float = 24.0) -> DataFrame:
+    """Maximal runs of consecutive readings of a city in which a history rule fires.
+
+    Readings of a city are ordered by (reading_time, updated_at, reading_id).
+    For each of the heat, wind and visibility rules, a period is a run of
+    consecutive readings that all fire it: start and end reading times, the
+    number of readings and the peak value (highest, or lowest visibility).
+
+    Each city's history is cut into time buckets `bucket_hours` wide. Runs
+    are first found inside each (city, rule, bucket), with a window bounded
+    by one bucket; a run reaching a bucket's edge is then joined to the run
+    at the start of the next non-empty bucket using one summary row per
+    bucket; finally the pieces of each run are folded by an aggregate that
+    combines partially. No step holds more than one bucket of one city.
+    """
+    width = int(bucket_hours * 3600 * 1_000_000)
+    candidates = F.array(
+        *[
+            F.struct(
+                F.lit(r.alert_type).alias("alert_type"),
+                F.lit(r.above).alias("_above"),
+                F.col(r.measure).cast("double").alias("value"),
+                F.coalesce(r.fires(F.col(r.measure)), F.lit(False)).alias("fired"),
+            )
+            for r in HISTORY_RULES
+        ]
+    )
+    rows = enriched.filter(F.col("city_id").isNotNull() & F.col("reading_time").isNotNull()).select(
+        "city_id", "city_name", "reading_time", "updated_at", "reading_id",
+        F.floor(micros_since_epoch(F.col("reading_time")) / F.lit(width)).alias("bucket"),
+        F.inline(candidates),
+    )
+    in_bucket = Window.partitionBy("city_id", "alert_type", "bucket").orderBy(
+        F.col("reading_time"), F.col("updated_at").asc_nulls_first(), F.col("reading_id")
+    )
+    position = F.row_number().over(in_bucket)
+    # Along a run of fired rows, position minus the running count of fired
+    # rows stays constant, so it names the run within the bucket.
+    fired_so_far = F.sum(F.col("fired").cast("int")).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = rows.select(
+        "*", position.alias("_pos"), fired_so_far.alias("_frank"),
+        F.count(F.lit(1)).over(Window.partitionBy("city_id", "alert_type", "bucket")).alias("_size"),
+    )
+    pieces = (
+        ranked.filter("fired")
+        .groupBy("city_id", "alert_type", "bucket", (F.col("_pos") - F.col("_frank")).alias("_run"))
+        .agg(
+            F.max("city_name").alias("city_name"),
+            F.min("reading_time").alias("start_time"),
+            F.max("reading_time").alias("end_time"),
+            F.count(F.lit(1)).alias("readings"),
+            F.max("value").alias("_high"),
+            F.min("value").alias("_low"),
+            F.max("_above").alias("_above"),
+            F.min("_pos").alias("_first_pos"),
+            F.max("_pos").alias("_last_pos"),
+            F.max("_size").alias("_size"),
+        )
+    )
+    # One summary row per (city, rule, bucket): runs, and whether fired rows touch the edges.
+    summary = pieces.groupBy("city_id", "alert_type", "bucket").agg(
+        F.count(F.lit(1)).alias("_runs"),
+        F.max(F.col("_first_pos") == 1).alias("_starts_fired"),
+        F.max(F.col("_last_pos") == F.col("_size")).alias("_ends_fired"),
+    )
+    all_buckets = ranked.select("city_id", "alert_type", "bucket").distinct()
+    per_bucket = all_buckets.join(summary, ["city_id", "alert_type", "bucket"], "left").fillna(
+        {"_runs": 0, "_starts_fired": False, "_ends_fired": False}
+    )
+    along = Window.partitionBy("city_id", "alert_type").orderBy("bucket")
+    continues = F.coalesce(F.lag("_ends_fired").over(along), F.lit(False)) & F.col("_starts_fired")
+    per_bucket = per_bucket.select("*", continues.alias("_continues"))
+    started = F.col("_runs") - F.col("_continues").cast("int")
+    offsets = per_bucket.select(
+        "city_id", "alert_type", "bucket", "_continues",
+        F.coalesce(F.sum(started).over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    numbered = pieces.join(offsets, ["city_id", "alert_type", "bucket"]).select(
+        "*",
+        F.dense_rank().over(Window.partitionBy("city_id", "alert_type", "bucket").orderBy("_first_pos")).alias("_k"),
+    )
+    period = F.col("_offset") + F.col("_k") - F.col("_continues").cast("int")
+    return (
+        numbered.groupBy("city_id", "alert_type", period.alias("_period"))
+        .agg(
+            F.max("city_name").alias("city_name"),
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("readings").alias("readings"),
+            F.when(F.max("_above"), F.max("_high")).otherwise(F.min("_low")).alias("peak_value"),
+        )
+        .select("city_id", "city_name", "alert_type", "start_time", "end_time", "readings", "peak_value")
+    )

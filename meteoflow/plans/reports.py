@@ -100,6 +100,11 @@ def extreme_events(spark: SparkSession, folder: str) -> DataFrame:
     return ops.extreme_events(enriched(spark, folder))
 
 
+def alert_periods(spark: SparkSession, folder: str, bucket_hours: float = 24.0) -> DataFrame:
+    """Runs of consecutive readings per city in which a heat, wind or visibility rule fires."""
+    return ops.alert_periods(enriched(spark, folder), bucket_hours).orderBy("city_id", "alert_type", "start_time")
+
+
 def cities_without_readings(spark: SparkSession, folder: str) -> DataFrame:
     fact, cities, _ = warehouse(spark, folder)
     return _cities_without_readings(cities, fact)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pandas as pd
+
 import pytest
 from conftest import data_folder
 
@@ -59,3 +61,39 @@ def test_poll_gaps_across_a_daylight_saving_change(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [5.0]
+
+
+def brute_force_periods(pdf):
+    rules = [("high_temperature", "temperature", lambda v: v > 35, max),
+             ("high_wind", "wind_speed", lambda v: v > 10, max),
+             ("low_visibility", "visibility", lambda v: v < 3000, min)]
+    pdf = pdf.dropna(subset=["city_id", "reading_time"]).copy()
+    pdf["_ua"] = pdf["updated_at"].fillna(pd.Timestamp.min)
+    out = []
+    for city, group in pdf.groupby("city_id"):
+        group = group.sort_values(["reading_time", "_ua", "reading_id"], kind="mergesort")
+        for alert, measure, fires, peak in rules:
+            run = []
+            for rec in list(group.itertuples(index=False)) + [None]:
+                value = None if rec is None else getattr(rec, measure)
+                ok = rec is not None and value is not None and not pd.isna(value) and fires(value)
+                if ok:
+                    run.append(rec)
+                elif run:
+                    out.append((int(city), alert, run[0].reading_time.to_pydatetime(), run[-1].reading_time.to_pydatetime(),
+                                len(run), float(peak(getattr(r, measure) for r in run))))
+                    run = []
+    return sorted(out)
+
+
+@pytest.mark.parametrize("folder,hours", [("odd", 1.0), ("odd", 24.0), ("sf0.01", 6.0), ("sf0.01", 5000.0)])
+def test_alert_periods_match_brute_force(spark, folder, hours):
+    from meteoflow.operators.reports import alert_periods
+    from meteoflow.operators.star import enriched_readings
+
+    where = data_folder(folder)
+    joined = enriched_readings(*[spark.read.parquet(f"{where}/{t}.parquet") for t in ("fact_weather_readings", "dim_city", "dim_weather_condition")])
+    got = sorted((r["city_id"], r["alert_type"], r["start_time"], r["end_time"], r["readings"], r["peak_value"])
+                 for r in alert_periods(joined, hours).collect())
+    want = brute_force_periods(joined.select("city_id", "reading_time", "updated_at", "reading_id", "temperature", "wind_speed", "visibility").toPandas())
+    assert got == want and len(got) > 0
