@@ -29,7 +29,3 @@ def spark():
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)
-
-
-def data_folder(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -5,7 +5,7 @@ import json
 import shutil
 
 import pytest
-from conftest import data_folder
+from folders import data_folder
 from documents import CLEAR_DAY, doc
 
 from meteoflow.operators import ingest, operations

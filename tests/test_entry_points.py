@@ -3,7 +3,7 @@
 import json
 
 import pytest
-from conftest import data_folder
+from folders import data_folder
 from oracle import rows
 
 from meteoflow.plans import dashboard, reports

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from conftest import data_folder
+from folders import data_folder
 from pyspark.sql import functions as F
 
 from meteoflow.operators import ingest

@@ -1,7 +1,7 @@
 """Warehouse loads: idempotent, batching-independent, strict and partial runs."""
 
 import pytest
-from conftest import data_folder
+from folders import data_folder
 from documents import CLEAR_DAY, GOLDEN, doc, envelope
 from pyspark.sql import functions as F
 

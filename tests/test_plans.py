@@ -1,7 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
 import pytest
-from conftest import data_folder
+from folders import data_folder
 
 from meteoflow.plans import dashboard, feeder, loading, quality, reports
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pandas as pd
 
 import pytest
-from conftest import data_folder
+from folders import data_folder
 
 from meteoflow.operators import quality
 

@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import pytest
-from conftest import data_folder
+from folders import data_folder
 from oracle import compare
 
 from meteoflow.plans import dashboard, feeder, loading, quality, reports

@@ -4,7 +4,7 @@ import os
 import subprocess
 import sys
 
-from conftest import data_folder
+from folders import data_folder
 from pyspark.sql import functions as F
 
 from meteoflow.plans import feeder

@@ -1,6 +1,6 @@
 """Streams equal their batch form, whatever the batching, also after a restart."""
 
-from conftest import data_folder
+from folders import data_folder
 from oracle import rows
 from pyspark.sql import functions as F
 
