@@ -20,6 +20,7 @@ from meteoflow.plans.catalog import JOBS
 
 
 def main(argv=None) -> int:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="meteoflow")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

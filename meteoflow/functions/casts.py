@@ -18,10 +18,12 @@ _DECIMAL = "decimal(38,18)"
 
 
 def clean_text(text: Column) -> Column:
+    """The leaf text with quotes around a bare NaN or Infinity token removed."""
     return F.btrim(text, F.lit('"'))
 
 
 def is_nan_text(text: Column) -> Column:
+    """True when the leaf is a NaN in any spelling; NaN counts as a missing value."""
     return F.lower(F.trim(clean_text(text))).isin("nan", "+nan", "-nan")
 
 
@@ -54,6 +56,7 @@ def to_integer(text: Column, dtype: str = "int") -> Column:
 
 
 def integer_fails(text: Column, dtype: str = "int") -> Column:
+    """True when the leaf is present, not NaN, and not an integer after rounding."""
     return text.isNotNull() & to_integer(text, dtype).isNull() & ~is_nan_text(text)
 
 
@@ -74,4 +77,5 @@ def is_integral(text: Column, dtype: str = "int") -> Column:
 
 
 def integral_value(text: Column, dtype: str = "int") -> Column:
+    """The leaf as a whole number of the given type (NULL when it is not integral)."""
     return clean_text(text).try_cast(_DECIMAL).try_cast(dtype)

@@ -26,6 +26,7 @@ MAX_EPOCH_SECONDS = 253402300799
 
 
 def epoch_in_range(seconds: Column) -> Column:
+    """True for epoch seconds that a timestamp can hold."""
     return seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
 
 

@@ -166,6 +166,7 @@ def poll_fields(updates: DataFrame) -> DataFrame:
 
 
 def stored_fields(staging: DataFrame) -> DataFrame:
+    """(city_id, key, value, rank) rows of the stored documents; they rank below every poll."""
     return staging.select(
         "city_id", F.explode(top_level_fields(F.col("payload"))).alias("key", "_v"),
     ).select(

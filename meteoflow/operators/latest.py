@@ -21,6 +21,7 @@ ORDER = ("reading_time", "updated_at", "city_id")
 
 
 def newest_value(col: str, order=ORDER) -> Column:
+    """The newest non-null value of `col` by the given order, as an aggregate."""
     keyed = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)], F.col(col).alias("v"))
     return F.max(F.when(F.col(col).isNotNull(), keyed))["v"].alias(col)
 

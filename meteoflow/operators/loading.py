@@ -51,6 +51,7 @@ def city_winners(parsed: DataFrame) -> DataFrame:
 
 
 def condition_winners(parsed: DataFrame) -> DataFrame:
+    """Per condition id, the labels of its newest document (then greatest city id and record id)."""
     rows = valid_documents(parsed)
     return _winners(rows, "condition_id", DIM_CONDITION.names, ["updated_at", "city_id", "_airbyte_ab_id"])
 
@@ -68,10 +69,12 @@ def upsert_dim_city(existing: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def upsert_dim_condition(existing: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The new condition dimension: raw winners replace stored rows whole."""
     return replace_rows(existing.select(*DIM_CONDITION.names), condition_winners(parsed), "condition_id")
 
 
 def stored_keys(fact: DataFrame) -> DataFrame:
+    """The non-null (city_id, updated_at) keys of stored facts."""
     return fact.select(*KEY).filter(F.col("city_id").isNotNull() & F.col("updated_at").isNotNull())
 
 

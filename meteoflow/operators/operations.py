@@ -22,6 +22,7 @@ def _status():
 
 
 def city_status(snapshot: DataFrame) -> DataFrame:
+    """Red when the latest temperature or wind crosses its threshold, else green."""
     return snapshot.select("city_name", _status().alias("status"))
 
 
@@ -30,6 +31,7 @@ def _celsius(col):
 
 
 def current_conditions(snapshot: DataFrame) -> DataFrame:
+    """One display row per city: status, labels to one decimal, title-cased description, UTC time."""
     visibility_km = F.col("visibility") / F.lit(1000.0)
     return snapshot.select(
         _status().alias("status"),
@@ -47,6 +49,7 @@ def current_conditions(snapshot: DataFrame) -> DataFrame:
 
 
 def temperature_comparison(snapshot: DataFrame, threshold: float = HIGH_TEMPERATURE) -> DataFrame:
+    """Latest temperature per city with its label and the heat threshold, as chart data."""
     return snapshot.select(
         "city_name",
         "temperature",
@@ -56,6 +59,7 @@ def temperature_comparison(snapshot: DataFrame, threshold: float = HIGH_TEMPERAT
 
 
 def humidity_wind(snapshot: DataFrame) -> DataFrame:
+    """Latest humidity and wind speed per city, as dual-axis chart data."""
     return snapshot.select("city_name", "humidity", "wind_speed")
 
 
@@ -79,6 +83,7 @@ def operational_alerts(snapshot: DataFrame, rules=RULES) -> DataFrame:
 
 
 def alert_status(alerts: DataFrame) -> DataFrame:
+    """The number of current alerts and whether there are none."""
     return alerts.agg(F.count(F.lit(1)).alias("alert_count")).select(
         "alert_count", (F.col("alert_count") == 0).alias("all_clear")
     )
@@ -109,6 +114,7 @@ def temperature_trend(feed: DataFrame, min_rows: int = 4) -> DataFrame:
 
 
 def temperature_trend_ordered(feed: DataFrame, min_rows: int = 4) -> DataFrame:
+    """The temperature trend ordered by city and time."""
     return temperature_trend(feed, min_rows).orderBy("city_name", "reading_time")
 
 

@@ -132,6 +132,7 @@ def spread_for_parsing(raw: DataFrame) -> DataFrame:
 
 
 def valid_documents(parsed: DataFrame) -> DataFrame:
+    """Parsed rows that passed every check."""
     return parsed.filter(F.col("reason").isNull())
 
 
@@ -150,14 +151,17 @@ def rejects_summary(parsed: DataFrame) -> DataFrame:
 
 
 def extract_readings(parsed: DataFrame) -> DataFrame:
+    """One typed reading per valid document: two times, two keys and thirteen measures."""
     return valid_documents(parsed).select(*READING_OUTPUT)
 
 
 def extract_cities(parsed: DataFrame) -> DataFrame:
+    """The six city attributes of each valid document."""
     return valid_documents(parsed).select(*CITY_OUTPUT)
 
 
 def extract_conditions(parsed: DataFrame) -> DataFrame:
+    """The first weather element of each valid document."""
     return valid_documents(parsed).select(*CONDITION_OUTPUT)
 
 
@@ -167,6 +171,7 @@ def distinct_cities(parsed: DataFrame) -> DataFrame:
 
 
 def distinct_conditions(parsed: DataFrame) -> DataFrame:
+    """Every distinct combination of condition labels."""
     return extract_conditions(parsed).drop("_airbyte_ab_id").distinct()
 
 

@@ -16,6 +16,7 @@ from meteoflow.functions.times import micros_since_epoch
 
 
 def city_overview(cities: DataFrame) -> DataFrame:
+    """Every dimension city with country and coordinates."""
     return cities.select("city_name", "country", "latitude", "longitude")
 
 
@@ -96,10 +97,12 @@ def condition_breakdown(enriched: DataFrame) -> DataFrame:
 
 
 def condition_breakdown_ordered(enriched: DataFrame) -> DataFrame:
+    """The condition breakdown by city, most frequent description first."""
     return condition_breakdown(enriched).orderBy("city_name", F.desc("count"), "weather_desc")
 
 
 def wind_summary(enriched: DataFrame) -> DataFrame:
+    """Mean and maximum wind speed and mean gust per city name."""
     return _named(enriched, "city_name").groupBy("city_name").agg(
         exact_mean(F.col("wind_speed"), 2).alias("avg_wind"),
         round_half_even(F.max("wind_speed"), 2).alias("max_wind"),
@@ -108,6 +111,7 @@ def wind_summary(enriched: DataFrame) -> DataFrame:
 
 
 def atmosphere_summary(enriched: DataFrame) -> DataFrame:
+    """Mean humidity, pressure and visibility per city name, to one decimal."""
     return _named(enriched, "city_name").groupBy("city_name").agg(
         exact_mean(F.col("humidity"), 1).alias("avg_humidity"),
         exact_mean(F.col("pressure"), 1).alias("avg_pressure"),
@@ -125,6 +129,7 @@ def extreme_counts(enriched: DataFrame) -> DataFrame:
 
 
 def city_extreme_counts(enriched: DataFrame) -> DataFrame:
+    """Readings and threshold crossings per city name."""
     return _named(enriched, "city_name").groupBy("city_name").agg(
         F.count(F.lit(1)).alias("readings"), *[_rule_count(r) for r in HISTORY_RULES]
     )
@@ -135,14 +140,17 @@ def _events(enriched: DataFrame, rule) -> DataFrame:
 
 
 def high_temperature_events(enriched: DataFrame) -> DataFrame:
+    """Every reading hotter than the heat threshold."""
     return _events(enriched, HISTORY_RULES[0])
 
 
 def high_wind_events(enriched: DataFrame) -> DataFrame:
+    """Every reading windier than the wind threshold."""
     return _events(enriched, HISTORY_RULES[1])
 
 
 def low_visibility_events(enriched: DataFrame) -> DataFrame:
+    """Every reading with visibility under the threshold."""
     return _events(enriched, HISTORY_RULES[2])
 
 

@@ -97,6 +97,7 @@ def operations_feed(fact: DataFrame, cities: DataFrame, conditions: DataFrame, k
 
 
 def newest_first(feed: DataFrame) -> DataFrame:
+    """The feed ordered by observation time, newest first, NULL times last."""
     return feed.orderBy(F.col("reading_time").desc_nulls_last())
 
 

@@ -20,6 +20,7 @@ class MissingTables(FileNotFoundError):
 
 
 def require_tables(spark: SparkSession, folder: str, names=WAREHOUSE_TABLES) -> None:
+    """Raise naming every warehouse table missing from `folder`."""
     missing = [name for name in names if table_path(spark, folder, name) is None]
     if missing:
         raise MissingTables(f"missing tables in {folder}: {', '.join(missing)}; run the warehouse load first")
@@ -36,12 +37,15 @@ def warehouse(spark: SparkSession, folder: str):
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored readings joined to both dimensions."""
     return enriched_readings(*warehouse(spark, folder))
 
 
 def feed(spark: SparkSession, folder: str, keep_city_id: bool = False) -> DataFrame:
+    """The operations feed of the warehouse in `folder`."""
     return operations_feed(*warehouse(spark, folder), keep_city_id=keep_city_id)
 
 
 def parsed_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw documents of `folder`, parsed and checked."""
     return parse.parse_documents(read_table(spark, folder, "raw_weather"))

@@ -27,38 +27,47 @@ def _snapshot(spark, folder):
 
 
 def city_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Red or green per city from its latest temperature and wind."""
     return ops.city_status(_snapshot(spark, folder)).orderBy("city_name")
 
 
 def current_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """One display row of current conditions per city."""
     return ops.current_conditions(_snapshot(spark, folder)).orderBy("city_name")
 
 
 def temperature_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest temperature per city against the heat threshold."""
     return ops.temperature_comparison(_snapshot(spark, folder)).orderBy("city_name")
 
 
 def humidity_wind(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest humidity and wind speed per city."""
     return ops.humidity_wind(_snapshot(spark, folder)).orderBy("city_name")
 
 
 def operational_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Road-operations alerts: one row per city and fired rule."""
     return ops.operational_alerts(_snapshot(spark, folder)).orderBy("city_name", "rule_order")
 
 
 def alert_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether any city currently has an alert."""
     return ops.alert_status(ops.operational_alerts(_snapshot(spark, folder)))
 
 
 def temperature_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's latest temperature as a share of the total."""
     return ops.temperature_share(_snapshot(spark, folder)).orderBy("city_name")
 
 
 def temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored temperature over time, once the feed has more than three rows."""
     return ops.temperature_trend_ordered(feed(spark, folder))
 
 
 def stale_latest_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures whose current value comes from an older reading than the newest."""
     return latest_ops.stale_latest_values(feed(spark, folder, keep_city_id=True))
 
 

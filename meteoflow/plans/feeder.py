@@ -43,6 +43,7 @@ def sync_time() -> dt.datetime:
 
 
 def geocode_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trimmed location entry with its first candidate's coordinates."""
     return ops.geocode_locations(read_table(spark, folder, "locations"), read_table(spark, folder, "gazetteer"))
 
 
@@ -62,18 +63,22 @@ def _fetched(spark, folder):
 
 
 def ingest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """OK or FAIL per recorded poll attempt, with the reason."""
     return ops.ingest_outcomes(_fetched(spark, folder))
 
 
 def ingest_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Location, temperature and first description per successful poll."""
     return ops.ingest_digest(_fetched(spark, folder))
 
 
 def upsert_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-state collection after merging the recorded polls."""
     return ops.upsert_current_state(read_table(spark, folder, "staging"), _fetched(spark, folder))
 
 
 def to_raw_envelope(spark: SparkSession, folder: str, emitted_at: dt.datetime | None = None) -> DataFrame:
+    """The current-state documents wrapped in the replication envelope."""
     return ops.to_raw_envelope(read_table(spark, folder, "staging"), emitted_at or sync_time())
 
 

@@ -35,18 +35,22 @@ MAX_PRUNED_DATES = 2000
 
 
 def extract_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed readings of the valid raw documents."""
     return parse.extract_readings(parsed_raw(spark, folder))
 
 
 def extract_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """City attributes of the valid raw documents."""
     return parse.extract_cities(parsed_raw(spark, folder))
 
 
 def extract_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Condition labels of the valid raw documents."""
     return parse.extract_conditions(parsed_raw(spark, folder))
 
 
 def observation_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows that cannot be loaded, each with the first failed check."""
     return parse.observation_rejects(parsed_raw(spark, folder))
 
 
@@ -56,30 +60,37 @@ def rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct city attribute combinations in the raw documents."""
     return parse.distinct_cities(parsed_raw(spark, folder))
 
 
 def distinct_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct condition label combinations in the raw documents."""
     return parse.distinct_conditions(parsed_raw(spark, folder))
 
 
 def new_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw readings whose key is not stored yet, repeats kept."""
     return ops.new_readings(parsed_raw(spark, folder), read_table(spark, folder, "fact_weather_readings"))
 
 
 def upsert_dim_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The city dimension a load of the raw documents would write."""
     return ops.upsert_dim_city(read_table(spark, folder, "dim_city"), parsed_raw(spark, folder))
 
 
 def upsert_dim_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """The condition dimension a load of the raw documents would write."""
     return ops.upsert_dim_condition(read_table(spark, folder, "dim_weather_condition"), parsed_raw(spark, folder))
 
 
 def append_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows a load of the raw documents would add."""
     return ops.append_readings(parsed_raw(spark, folder), read_table(spark, folder, "fact_weather_readings"))
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the raw table and the three warehouse tables."""
     return ops.load_audit(*[read_table(spark, folder, name) for name in ("raw_weather",) + WAREHOUSE_TABLES])
 
 
@@ -118,6 +129,7 @@ SOURCES = {
 
 
 def warehouse_store(spark: SparkSession, root: str, base: str | None = None) -> TableStore:
+    """The TableStore of a warehouse, with facts partitioned by poll date."""
     store = TableStore(spark, root, base=base, schemas={"observation_rejects": REJECTS, **SOURCES})
     return fact_partitioning(store)
 

@@ -10,26 +10,32 @@ from meteoflow.sources.tables import read_table
 
 
 def duplicate_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored keys held by more than one fact row."""
     return ops.duplicate_facts(read_table(spark, folder, "fact_weather_readings"))
 
 
 def raw_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading keys carried by several raw rows, with record and document counts."""
     return ops.raw_repeats(parsed_raw(spark, folder))
 
 
 def late_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw readings older than the newest stored reading of their city."""
     return ops.late_raw_readings(parsed_raw(spark, folder), read_table(spark, folder, "fact_weather_readings"))
 
 
 def shared_city_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names held by several city ids."""
     return ops.shared_city_names(read_table(spark, folder, "dim_city")).orderBy("city_name")
 
 
 def city_renames(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored cities whose name the next load would replace."""
     return ops.city_renames(read_table(spark, folder, "dim_city"), parsed_raw(spark, folder))
 
 
 def condition_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Condition ids sent with more than one label set."""
     return ops.condition_label_conflicts(parsed_raw(spark, folder)).orderBy("condition_id")
 
 

@@ -84,14 +84,17 @@ def coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_temperature_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored reading hotter than 35 °C."""
     return ops.high_temperature_events(enriched(spark, folder))
 
 
 def high_wind_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored reading with wind faster than 10 m/s."""
     return ops.high_wind_events(enriched(spark, folder))
 
 
 def low_visibility_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored reading with visibility under 3000 m."""
     return ops.low_visibility_events(enriched(spark, folder))
 
 
@@ -106,11 +109,13 @@ def alert_periods(spark: SparkSession, folder: str, bucket_hours: float = 24.0)
 
 
 def cities_without_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension cities with no stored reading."""
     fact, cities, _ = warehouse(spark, folder)
     return _cities_without_readings(cities, fact)
 
 
 def facts_without_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored readings the star join drops, with the missing dimension."""
     return _facts_without_dimensions(*warehouse(spark, folder))
 
 

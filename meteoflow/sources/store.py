@@ -124,4 +124,5 @@ def fact_partitioning(store: TableStore) -> TableStore:
 
 
 def with_updated_date(df: DataFrame) -> DataFrame:
+    """The rows with their poll date, the fact table's partition column."""
     return df.withColumn("updated_date", F.to_date(F.col("updated_at")))

@@ -24,11 +24,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system."""
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when the path is an existing directory."""
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
@@ -43,6 +45,7 @@ def total_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a directory (empty when it does not exist)."""
     fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
@@ -50,6 +53,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of table `name` in `folder`, or None."""
     for candidate in (f"{folder}/{name}.parquet", f"{folder}/{name}"):
         if path_exists(spark, candidate):
             return candidate

@@ -25,6 +25,7 @@ def _snapshot_schema(spark, cities, conditions):
 
 
 def merge_snapshot(store: TableStore):
+    """Batch function: merge changed cities into the snapshot and rebuild the alerts."""
     def run(changed: DataFrame, batch_id: int) -> None:
         old = store.read("alert_snapshot")
         kept = old.join(changed.select("city_name"), "city_name", "left_anti")
@@ -35,12 +36,14 @@ def merge_snapshot(store: TableStore):
 
 
 def alert_store(spark: SparkSession, root: str, cities: DataFrame, conditions: DataFrame) -> TableStore:
+    """The TableStore holding the alert snapshot and the alert list."""
     snapshot = _snapshot_schema(spark, cities, conditions)
     alerts = operations.operational_alerts(spark.createDataFrame([], snapshot)).schema
     return TableStore(spark, root, schemas={"alert_snapshot": snapshot, "alerts": alerts})
 
 
 def start_alerts(store: TableStore, fact_path: str, cities: DataFrame, conditions: DataFrame, checkpoint: str, trigger: Trigger = EVERY_MINUTE, max_files_per_trigger: int | None = None):
+    """Start the alerting stream over the fact table at `fact_path`."""
     readings = read_stream(store.spark, fact_path, FACT, max_files_per_trigger)
     snapshot = latest.latest_snapshot(operations_feed(readings, cities, conditions, keep_city_id=True))
     writer = (

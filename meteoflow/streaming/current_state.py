@@ -36,6 +36,7 @@ UPDATE_FIELDS = StructType(
 
 
 def state_store(spark: SparkSession, root: str, base: str | None = None) -> TableStore:
+    """The TableStore holding the collection and the per-field winners."""
     return TableStore(spark, root, base=base, schemas={"staging_initial": STAGING, "staging_updates": UPDATE_FIELDS})
 
 
@@ -46,6 +47,7 @@ def _winning_fields(fields: DataFrame) -> DataFrame:
 
 
 def merge_batch(store: TableStore):
+    """Batch function: fold a batch of polls into the winners and rebuild the collection."""
     def run(batch: DataFrame, batch_id: int) -> None:
         if store.current_version("staging_initial") is None:
             store.replace("staging_initial", store.read("staging"))
@@ -61,6 +63,7 @@ def merge_batch(store: TableStore):
 
 
 def start_current_state(store: TableStore, fetched_path: str, checkpoint: str, trigger: Trigger = ONCE, max_files_per_trigger: int | None = None):
+    """Start the stream of poll results at `fetched_path` into the collection."""
     polls = read_stream(store.spark, fetched_path, FETCHED, max_files_per_trigger)
     writer = polls.writeStream.foreachBatch(merge_batch(store)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()

@@ -17,6 +17,7 @@ from meteoflow.streaming import ONCE, Trigger
 
 
 def start_extreme_events(spark: SparkSession, fact_path: str, cities: DataFrame, conditions: DataFrame, output: str, checkpoint: str, trigger: Trigger = ONCE, max_files_per_trigger: int | None = None):
+    """Start the stream appending threshold crossings of new readings to `output`."""
     readings = read_stream(spark, fact_path, FACT, max_files_per_trigger)
     events = extreme_events(enriched_readings(readings, cities, conditions))
     writer = (
@@ -44,6 +45,7 @@ def stream_extreme_events(spark: SparkSession, folder: str, root: str | None = N
 
 
 def events_schema(spark: SparkSession):
+    """The schema of the event table."""
     empty = spark.createDataFrame([], FACT)
     from meteoflow.schemas import DIM_CITY, DIM_CONDITION
 

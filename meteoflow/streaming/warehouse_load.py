@@ -22,6 +22,7 @@ from meteoflow.streaming import ONCE, Trigger
 
 
 def load_batch(store: TableStore):
+    """Batch function: parse, stage and load one micro-batch of raw documents."""
     def run(batch: DataFrame, batch_id: int) -> None:
         path = f"{store.root}/_staged/epoch={batch_id}"
         parse.parse_documents(batch).drop("_airbyte_data").write.mode("overwrite").parquet(path)
