@@ -54,10 +54,6 @@ def geocode_locations(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def _now_utc() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def fetch_observations(geocoded: DataFrame, fetch, polled_at: dt.datetime | None = None, parallel_requests: int = 8) -> DataFrame:
     """Request one observation per geocoded coordinate pair.
 
@@ -68,12 +64,17 @@ def fetch_observations(geocoded: DataFrame, fetch, polled_at: dt.datetime | None
     retry repeats its requests, so callers write the result once before
     using it twice.
     """
-    import pandas as pd
-
     wanted = geocoded.filter(F.col("outcome") == "OK").select("location", "lat", "lon").distinct()
     fixed_time = polled_at
+    columns = list(FETCHED.names)
 
+    # Everything the task needs is local to it, so it runs on executors that
+    # do not have this package installed.
     def call(batches):
+        import datetime as _dt
+
+        import pandas as pd
+
         for batch in batches:
             out = []
             for location, lat, lon in zip(batch["location"], batch["lat"], batch["lon"]):
@@ -82,16 +83,17 @@ def fetch_observations(geocoded: DataFrame, fetch, polled_at: dt.datetime | None
                 except Exception as exc:
                     status, payload, error = None, None, f"request failed: {type(exc).__name__}"
                 ok = status == 200 and payload is not None
+                now = fixed_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
                 out.append(
                     {
                         "location": location,
                         "status": status,
                         "payload": payload if ok else None,
-                        "updated_at": (fixed_time or _now_utc()) if ok else None,
+                        "updated_at": now if ok else None,
                         "error": None if ok else (error or f"HTTP {status}"),
                     }
                 )
-            frame = pd.DataFrame(out, columns=FETCHED.names)
+            frame = pd.DataFrame(out, columns=columns)
             frame["status"] = frame["status"].astype("Int32")
             yield frame
 
