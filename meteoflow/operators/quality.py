@@ -136,3 +136,26 @@ def poll_gaps(fact: DataFrame, max_hours: float = 3.0) -> DataFrame:
         .select("city_id", "gap_start", "gap_end", hours.alias("gap_hours"))
         .filter(F.col("gap_hours") > F.lit(float(max_hours)))
     )
+
+
+def city_freshness(fact: DataFrame, cities: DataFrame, max_age_hours: float = 3.0, as_of=None) -> DataFrame:
+    """Per dimension city, the age of its newest stored poll and whether it is stale.
+
+    `as_of` is a TIMESTAMP_NTZ column or literal; by default the newest poll
+    time in the fact table, taken as a scalar subquery. A city with no
+    stored poll has NULL times and counts as stale.
+    """
+    latest = (
+        fact.filter(F.col("city_id").isNotNull() & F.col("updated_at").isNotNull())
+        .groupBy("city_id")
+        .agg(F.max("updated_at").alias("latest_poll"))
+    )
+    reference = as_of if as_of is not None else fact.agg(F.max("updated_at")).scalar()
+    age = F.timestamp_diff("MICROSECOND", F.col("latest_poll"), reference) / F.lit(3.6e9)
+    return cities.select("city_id", "city_name").join(latest, "city_id", "left").select(
+        "city_id",
+        "city_name",
+        "latest_poll",
+        age.alias("age_hours"),
+        F.coalesce(age > F.lit(float(max_age_hours)), F.lit(True)).alias("stale"),
+    )

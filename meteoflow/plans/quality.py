@@ -42,3 +42,10 @@ def condition_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def poll_gaps(spark: SparkSession, folder: str, max_hours: float = 3.0) -> DataFrame:
     """Stretches longer than `max_hours` without a stored poll, per city."""
     return ops.poll_gaps(read_table(spark, folder, "fact_weather_readings"), max_hours).orderBy("city_id", "gap_start")
+
+
+def city_freshness(spark: SparkSession, folder: str, max_age_hours: float = 3.0) -> DataFrame:
+    """Age of each city's newest stored poll at the newest poll time, and whether it exceeds `max_age_hours`."""
+    return ops.city_freshness(
+        read_table(spark, folder, "fact_weather_readings"), read_table(spark, folder, "dim_city"), max_age_hours
+    ).orderBy("city_id")
