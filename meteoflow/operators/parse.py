@@ -64,12 +64,13 @@ def _cast(text: Column, kind: str) -> tuple[Column, Column]:
 def parse_documents(raw: DataFrame) -> DataFrame:
     """Envelope columns plus ``reason`` (NULL when valid) and every typed column.
 
-    The JSON is parsed by one ``from_json``; the typed row is built behind a
-    generator, so the optimizer can neither copy the parse nor the casts into
-    later filters and projections.
+    The JSON is parsed by one ``from_json`` and the typed row is built from
+    it, each behind a generator, so the optimizer can copy neither the parse
+    nor the casts into later filters and projections (measured faster than
+    a plain projection for the parse).
     """
     doc = F.from_json(F.col("_airbyte_data"), DOCUMENT_TEXT, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = spread_for_parsing(raw).select(*ENVELOPE_COLUMNS, doc.alias("doc"))
+    parsed = spread_for_parsing(raw).select(*ENVELOPE_COLUMNS, F.inline(F.array(F.struct(doc.alias("doc")))))
 
     data = F.col("_airbyte_data")
     # A structural mismatch (an object where text was expected) also sets the
