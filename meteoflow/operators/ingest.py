@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions import casts
@@ -149,31 +149,46 @@ def ingest_digest(fetched: DataFrame) -> DataFrame:
     )
 
 
-def poll_fields(updates: DataFrame) -> DataFrame:
-    """(city_id, key, value, rank) rows of accepted polls, updatedAt set from updated_at."""
+def _rank(u: int, updated_at, tie, compact: bool):
+    tie_field = tie.cast("int" if compact else "string").alias("tie")
+    return F.struct(F.lit(u).alias("u"), updated_at.cast("timestamp_ntz").alias("updated_at"), tie_field).alias("rank")
+
+
+def poll_fields(updates: DataFrame, compact: bool = True) -> DataFrame:
+    """(city_id, key, value, rank) rows of accepted polls, updatedAt set from updated_at.
+
+    Polls rank above stored fields and among themselves by poll time, then
+    by document text. With `compact`, exact copies are dropped first
+    (combined before the shuffle) and the text tie-break is replaced by the
+    dense rank of the document among the distinct documents of the same
+    city and poll time, so the exploded field rows do not each carry the
+    whole document. Without it the text itself is kept, as a stream needs
+    when ties can span batches.
+    """
+    keyed = updates.select(integral_id(F.col("payload")).alias("city_id"), "updated_at", "payload")
+    if compact:
+        keyed = keyed.distinct()
+        order = Window.partitionBy("city_id", "updated_at").orderBy("payload")
+        keyed = keyed.select("*", F.dense_rank().over(order).alias("_tie"))
+    else:
+        keyed = keyed.select("*", F.col("payload").alias("_tie"))
     stamp = F.when(F.col("updated_at").isNotNull(), json_string(iso_millis_text(F.col("updated_at")))).otherwise(F.lit("null"))
-    rows = updates.select(
-        integral_id(F.col("payload")).alias("city_id"),
-        "updated_at",
-        "payload",
-        F.explode(F.map_filter(top_level_fields(F.col("payload")), lambda k, v: k != F.lit("updatedAt"))).alias("key", "_v"),
-    ).select("city_id", "updated_at", "payload", "key", F.to_json("_v").alias("value"))
-    stamps = updates.select(
-        integral_id(F.col("payload")).alias("city_id"), "updated_at", "payload", F.lit("updatedAt").alias("key"), stamp.alias("value")
-    )
-    return rows.unionByName(stamps).select(
-        "city_id", "key", "value", F.struct(F.lit(1).alias("u"), "updated_at", "payload").alias("rank"),
-        "updated_at",
+    supplied = F.map_concat(
+        F.map_filter(F.transform_values(top_level_fields(F.col("payload")), lambda k, v: F.to_json(v)), lambda k, v: k != F.lit("updatedAt")),
+        F.create_map(F.lit("updatedAt"), stamp),
     )
+    return keyed.select(
+        "city_id", _rank(1, F.col("updated_at"), F.col("_tie"), compact), "updated_at", F.explode(supplied).alias("key", "value")
+    ).select("city_id", "key", "value", "rank", "updated_at")
 
 
-def stored_fields(staging: DataFrame) -> DataFrame:
+def stored_fields(staging: DataFrame, compact: bool = True) -> DataFrame:
     """(city_id, key, value, rank) rows of the stored documents; they rank below every poll."""
     return staging.select(
         "city_id", F.explode(top_level_fields(F.col("payload"))).alias("key", "_v"),
     ).select(
         "city_id", "key", F.to_json("_v").alias("value"),
-        F.struct(F.lit(0).alias("u"), F.lit(None).cast("timestamp_ntz").alias("updated_at"), F.lit(None).cast("string").alias("payload")).alias("rank"),
+        _rank(0, F.lit(None), F.lit(None), compact),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )
 

@@ -22,7 +22,7 @@ from meteoflow.sources.tables import read_stream, scratch_dir, table_path
 from meteoflow.streaming import ONCE, Trigger
 
 RANK = StructType(
-    [StructField("u", IntegerType()), StructField("updated_at", TimestampNTZType()), StructField("payload", StringType())]
+    [StructField("u", IntegerType()), StructField("updated_at", TimestampNTZType()), StructField("tie", StringType())]
 )
 UPDATE_FIELDS = StructType(
     [
@@ -52,11 +52,11 @@ def merge_batch(store: TableStore):
         if store.current_version("staging_initial") is None:
             store.replace("staging_initial", store.read("staging"))
         accepted, _ = ingest.split_outcomes(batch)
-        fresh = ingest.poll_fields(accepted).select(*UPDATE_FIELDS.names)
+        fresh = ingest.poll_fields(accepted, compact=False).select(*UPDATE_FIELDS.names)
         winners = _winning_fields(store.read("staging_updates").unionByName(fresh))
         store.replace("staging_updates", winners)
         initial = store.read("staging_initial")
-        fields = ingest.stored_fields(initial).unionByName(store.read("staging_updates"))
+        fields = ingest.stored_fields(initial, compact=False).unionByName(store.read("staging_updates"))
         store.replace("staging", ingest.finish_merge(initial, ingest.merge_fields(fields)))
 
     return run

@@ -180,3 +180,20 @@ def test_full_refresh_replaces_the_raw_table(spark, tmp_path):
     staging = spark.read.parquet(f"{folder}/staging.parquet")
     assert out.count() == staging.count()
     assert out.filter(F.col("_airbyte_emitted_at") != F.lit("2025-09-02 00:00:00").cast("timestamp_ntz")).count() == 0
+
+
+def test_same_time_polls_break_ties_by_document_text(spark):
+    when = dt.datetime(2024, 1, 1, 12)
+    # Two made-up polls of one city at the same poll time, plus an exact copy.
+    polls = spark.createDataFrame(
+        [
+            ("A", 200, '{"id": 1, "name": "Zeta", "wind": {"speed": 1.0}}', when, None),
+            ("A", 200, '{"id": 1, "name": "Alpha", "visibility": 500}', when, None),
+            ("A", 200, '{"id": 1, "name": "Alpha", "visibility": 500}', when, None),
+        ],
+        FETCHED,
+    )
+    staging = spark.createDataFrame([], STAGING)
+    doc = json.loads(ingest.upsert_current_state(staging, polls).first()["payload"])
+    # '{"id": 1, "name": "Zeta"...' is the greater text, so it wins the fields both supply.
+    assert doc["name"] == "Zeta" and doc["visibility"] == 500 and doc["wind"] == {"speed": 1.0}
