@@ -87,6 +87,26 @@ def daily_city_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
+def hourly_temperature_profile(enriched: DataFrame) -> DataFrame:
+    """Per city id and UTC hour of day: readings, exact mean and sample deviation of temperature.
+
+    The hour is read from the naive UTC observation time, so the profile does
+    not depend on the session time zone.
+    """
+    t = F.col("temperature")
+    return (
+        enriched.filter(F.col("city_id").isNotNull() & F.col("reading_time").isNotNull())
+        .groupBy("city_id", F.hour("reading_time").alias("hour_utc"))
+        .agg(
+            F.max("city_name").alias("city_name"),
+            F.count(t).alias("readings"),
+            exact_mean(t, 2).alias("avg_temp"),
+            round_half_even(F.stddev_samp(t), 2).alias("std_dev"),
+        )
+        .select("city_id", "city_name", "hour_utc", "readings", "avg_temp", "std_dev")
+    )
+
+
 def condition_breakdown(enriched: DataFrame) -> DataFrame:
     """Rows per (city name, weather description), both non-null."""
     return (

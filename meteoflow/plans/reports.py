@@ -47,6 +47,11 @@ def daily_city_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_city_summary(enriched(spark, folder)).orderBy("city_id", "day")
 
 
+def hourly_temperature_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily temperature profile of each city: statistics per UTC hour of day."""
+    return ops.hourly_temperature_profile(enriched(spark, folder)).orderBy("city_id", "hour_utc")
+
+
 def condition_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """How often each weather description occurred per city name."""
     return ops.condition_breakdown_ordered(enriched(spark, folder))

@@ -16,6 +16,7 @@ MODULES = (reports, dashboard, loading, quality, feeder)
 # floating point; every such case seen in the data is an exact midpoint.
 ROUNDED_MEANS = {
     "temperature_summary", "temperature_summary_by_city_id", "wind_summary", "atmosphere_summary", "daily_city_summary",
+    "hourly_temperature_profile",
 }
 
 
