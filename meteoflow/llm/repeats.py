@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.bytestrings import Hashes, mix, pieces
-from meteoflow.sources.tables import materialize
+from meteoflow.llm.steps import finished
 
 LENGTH, GRAM = 200, 64
 #: A mixed bucket with more distinct entries is refined across tasks instead of inside one.
@@ -143,14 +143,14 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     runs = _runs(documents)
     buckets = (runs.groupBy("gram").agg(F.count("*").alias("size"), F.min("entry").alias("low"), F.max("entry").alias("high"))
                .where("size > 1").select("gram", (F.col("low") == F.col("high")).alias("alike")))
-    found = materialize(runs.join(buckets, "gram"))
+    found = finished(runs.join(buckets, "gram"))
     entries = (found.where("NOT alike").groupBy("gram", "entry")
                .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one")))
-    entries = materialize(entries.select("gram", "entry", "copies", "one.*"))
+    entries = finished(entries.select("gram", "entry", "copies", "one.*"))
     whole = found.where("alike").select("key", "start", "n").union(
         found.where("NOT alike").join(entries.where("copies > 1").select("gram", "entry"), ["gram", "entry"]).select("key", "start", "n"))
     large = entries.groupBy("gram").agg(F.count("*").alias("c")).where(F.col("c") > LARGEST_BUCKET).select("gram", F.lit(True).alias("large"))
-    texts = materialize(_with_bytes(documents, entries).dropDuplicates(["key", "start"]).join(large, "gram", "left"))
+    texts = finished(_with_bytes(documents, entries).dropDuplicates(["key", "start"]).join(large, "gram", "left"))
     return (whole.union(_repeated_in_buckets(texts.where("large IS NULL")))
             .union(_repeated_across_tasks(texts.where("large"))))
 
