@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from meteoflow.llm.bytestrings import mix
 from meteoflow.llm.components import connected_components
 from meteoflow.llm.shingles import shingle_sets, signatures
-from meteoflow.sources.tables import materialize
+from meteoflow.llm.steps import finished
 
 PERCENT = 80
 #: Shingles in so many documents count as frequent; at most so many of them, the most frequent, are told apart.
@@ -138,30 +138,30 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     component of what it links with, if anything.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    described = materialize(describe_sets(documents))
+    described = finished(describe_sets(documents))
     sets = described.where(~F.col("counted")).select("doc_id", "n", "name")
     often = (described.where("counted").groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT_FROM)
              .orderBy(F.desc("n"), "name").limit(FREQUENT_SHINGLES).select("name").toPandas())
     frequent = np.sort(often["name"].to_numpy(np.int64).view(np.uint64))
 
     behind = Window.partitionBy("signature")
-    groups = materialize(_signature_rows(documents, frequent).select(
+    groups = finished(_signature_rows(documents, frequent).select(
         "signature", "name", F.min("name").over(behind).alias("hub"), F.max("name").over(behind).alias("last"))
         .where("hub < last").select("signature", "name", "hub"))
     wanted = sets.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id")).join(groups.select("name"), "name", "left_semi")
-    whole = materialize(_whole_sets(documents, wanted))
+    whole = finished(_whole_sets(documents, wanted))
     outline = whole.drop("elements")
 
     spokes = groups.where("name <> hub").select(F.col("hub").alias("a"), F.col("name").alias("b")).distinct()
     spokes = (spokes.join(outline.alias("x"), F.col("a") == F.col("x.name")).join(outline.alias("y"), F.col("b") == F.col("y.name"))
               .where(_near("x", "y")).select("a", "b"))
-    linked = materialize(_verified(spokes, whole))
+    linked = finished(_verified(spokes, whole))
     roots = connected_components(linked)
 
     rows = (groups.select("signature", "name").distinct().join(roots.withColumnRenamed("node", "name"), "name", "left")
             .select("signature", "name", F.coalesce("root", "name").alias("root")))
     mixed = rows.select("*", F.min("root").over(behind).alias("low"), F.max("root").over(behind).alias("high")).where("low < high")
-    mixed = materialize(mixed.select("signature", "name", "root").join(outline, "name"))
+    mixed = finished(mixed.select("signature", "name", "root").join(outline, "name"))
     pairs = (mixed.alias("x").join(mixed.alias("y"), (F.col("x.signature") == F.col("y.signature"))
                                    & (F.col("x.root") < F.col("y.root")) & _near("x", "y"))
              .select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).distinct())
@@ -171,7 +171,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     same = copies.groupBy("doc_id").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("doc_id IS NOT NULL AND a < b")
     same = copies.join(same, "doc_id").select("a", F.col("name").alias("b"))
     roots = connected_components(links.union(same)).withColumnRenamed("node", "name")
-    named = materialize(sets.join(roots, "name", "left").select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("root", "name")).alias("root")))
+    named = finished(sets.join(roots, "name", "left").select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("root", "name")).alias("root")))
     least = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
