@@ -18,6 +18,6 @@ def finished(df: DataFrame) -> DataFrame:
     before = conf.get(_CLEANUP, "false")
     conf.set(_CLEANUP, "true")
     try:
-        return materialize(df)
+        return materialize(df.select("*"))  # the setting holds for plans made from now on
     finally:
         conf.set(_CLEANUP, before)
