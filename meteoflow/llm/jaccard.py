@@ -99,8 +99,10 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 **{f"w{i}": pa.array(np.ascontiguousarray(maps[:, i])) for i in range(_WORDS)},
                 "elements": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    texts = documents.join(wanted.select("doc_id"), "doc_id", "left_semi").select("text")
-    return texts.mapInArrow(read, kind).dropDuplicates(["name"])
+    # Repeated rows go here, where they already lie together; a name that comes twice for another reason does no harm.
+    texts = (documents.join(wanted.select("doc_id"), "doc_id", "left_semi")
+             .groupBy("doc_id", F.xxhash64("text")).agg(F.first("text").alias("text")).select("text"))
+    return texts.mapInArrow(read, kind)
 
 
 def _near(a: str, b: str) -> Column:
