@@ -29,10 +29,6 @@ from meteoflow.schemas import AUDIT, CHECK, DIM_CITY, DIM_CONDITION, ENVELOPE, R
 from meteoflow.sources.store import TableStore, fact_partitioning, with_updated_date
 from meteoflow.sources.tables import path_exists, read_table, scratch_dir, table_path
 
-# Above this many distinct poll dates in one batch the stored facts are
-# scanned without date pruning (still exact, only slower).
-MAX_PRUNED_DATES = 2000
-
 
 def extract_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings of the valid raw documents."""
@@ -135,18 +131,11 @@ def warehouse_store(spark: SparkSession, root: str, base: str | None = None) ->
 
 
 def _facts_for_dates(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Stored facts restricted to the poll dates present in the batch."""
-    facts = store.read("fact_weather_readings")
-    dates = [r[0] for r in batch.select(F.to_date("updated_at").alias("d")).distinct().limit(MAX_PRUNED_DATES + 1).collect()]
-    dates = [d for d in dates if d is not None]
-    if not dates or len(dates) > MAX_PRUNED_DATES:
-        return facts
-    lo, hi = min(dates), max(dates)
-    return facts.filter(
-        (F.col("updated_at") >= F.lit(lo).cast("timestamp_ntz"))
-        & (F.col("updated_at") < F.date_add(F.lit(hi), 1).cast("timestamp_ntz"))
-        & F.to_date("updated_at").isin(dates)
-    )
+    """Stored facts of the poll dates that the batch has; other partitions are not read."""
+    facts = store.read("fact_weather_readings", with_partitions=True)
+    dates = batch.select(F.to_date("updated_at").alias("updated_date")).distinct()
+    appended = facts.withColumn("updated_date", F.coalesce("updated_date", F.to_date("updated_at")))
+    return appended.join(dates, "updated_date", "left_semi").drop("updated_date")
 
 
 def _changed(new: DataFrame, old: DataFrame) -> bool:

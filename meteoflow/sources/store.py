@@ -1,28 +1,35 @@
 """A folder of versioned Parquet tables with atomic replacement.
 
 Plain Parquet has no MERGE, and overwriting a table that is being read
-fails. Each table therefore lives in numbered version folders::
-
-    <root>/<table>/v=000001/part-*.parquet  _SUCCESS
-
-A version is complete once Spark's committer has written ``_SUCCESS``;
-readers take the newest complete one, so they never see a half-written
-table. Replacing a table writes the next version; appending adds files to
-the newest version. A store can sit on top of a read-only folder of
-existing tables (``base``): until a table is first replaced, reads return
-the base table plus whatever was appended, and nothing is copied.
+fails. Every write therefore goes to a folder of its own, and becomes part of
+the table when a small manifest is written after it::
+
+    <root>/<table>/w=<unique>/part-*.parquet
+    <root>/<table>/manifest-000001
+
+A manifest lists the folders that make up one version; readers take the
+newest complete one. A write that stops half-way leaves a folder that no
+manifest lists: nobody reads it, and a rerun is not in its way. A store can
+sit on top of a read-only folder of existing tables (``base``): until a table
+is first replaced, reads return the base table plus whatever was appended,
+and nothing is copied.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from meteoflow.schemas import TABLES
-from meteoflow.sources.tables import list_names, path_exists, table_path
+from meteoflow.sources.tables import create_text, list_names, read_text, table_path
 
-_PREFIX = "v="
+_PREFIX = "manifest-"
+#: First and last line of a manifest; one without its end was not finished.
+_WITH_BASE, _ALONE, _END = "base", "alone", "end"
 
 
 class TableStore:
@@ -35,21 +42,30 @@ class TableStore:
         self.partitions: dict[str, tuple[str, ...]] = {}
 
     # -- layout -----------------------------------------------------------
-    def _version_dir(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/{_PREFIX}{version:06d}"
+    def _numbers(self, name: str) -> list[int]:
+        """Numbers of all manifests, newest first, unfinished ones included."""
+        found = [entry[len(_PREFIX):] for entry in list_names(self.spark, f"{self.root}/{name}") if entry.startswith(_PREFIX)]
+        return sorted((int(number) for number in found if number.isdigit()), reverse=True)
+
+    def _manifest(self, name: str, number: int) -> list[str] | None:
+        """The lines of a manifest without its end, or None if it is unfinished."""
+        lines = read_text(self.spark, f"{self.root}/{name}/{_PREFIX}{number:06d}").splitlines()
+        return lines[:-1] if lines and lines[-1] == _END else None
 
     def versions(self, name: str) -> list[int]:
-        found = []
-        for entry in list_names(self.spark, f"{self.root}/{name}"):
-            if entry.startswith(_PREFIX) and entry[len(_PREFIX):].isdigit():
-                version = int(entry[len(_PREFIX):])
-                if path_exists(self.spark, f"{self._version_dir(name, version)}/_SUCCESS"):
-                    found.append(version)
-        return sorted(found)
+        """Numbers of the complete versions, oldest first."""
+        return [n for n in reversed(self._numbers(name)) if self._manifest(name, n) is not None]
 
     def current_version(self, name: str) -> int | None:
-        found = self.versions(name)
-        return found[-1] if found else None
+        return next((n for n in self._numbers(name) if self._manifest(name, n) is not None), None)
+
+    def _current(self, name: str) -> tuple[bool, list[str]]:
+        """(whether the base belongs to the table, paths of the writes on top)."""
+        version = self.current_version(name)
+        if version is None:
+            return True, []
+        first, *writes = self._manifest(name, version)
+        return first == _WITH_BASE, writes
 
     def base_path(self, name: str) -> str | None:
         return table_path(self.spark, self.base, name) if self.base else None
@@ -63,51 +79,55 @@ class TableStore:
         extra = [StructField(p, DateType(), True) for p in self.partitions.get(name, ()) if p not in schema.names]
         return StructType(schema.fields + extra)
 
-    def read(self, name: str) -> DataFrame:
-        """The newest complete version of a table, with the base under version 0."""
-        schema = self.schemas[name]
-        version = self.current_version(name)
-        parts = []
-        if version is None or version == 0:
-            base = self.base_path(name)
-            if base is not None:
-                parts.append(self.spark.read.schema(schema).parquet(base))
-        if version is not None:
-            stored = self.spark.read.schema(self._read_schema(name)).parquet(self._version_dir(name, version))
-            parts.append(stored.select(*schema.names))
-        if not parts:
+    def _read_writes(self, name: str, writes: list[str]) -> DataFrame:
+        schema = self._read_schema(name)
+        if not writes:
             return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        if not self.partitions.get(name):
+            return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/{w}" for w in writes])
+        # Partition folders are found below each write's own folder.
+        parts = [self.spark.read.schema(schema).option("basePath", path).parquet(path)
+                 for path in (f"{self.root}/{name}/{w}" for w in writes)]
+        return reduce(DataFrame.unionByName, parts)
+
+    def read(self, name: str, with_partitions: bool = False) -> DataFrame:
+        """The newest complete version of a table.
+
+        `with_partitions` adds the partition columns, which the base table
+        has as far as it stores them, and null otherwise.
+        """
+        with_base, writes = self._current(name)
+        out = self._read_writes(name, writes)
+        base = self.base_path(name) if with_base else None
+        if base is not None:
+            out = self.spark.read.schema(self.schemas[name]).parquet(base).unionByName(out, allowMissingColumns=True)
+        return out if with_partitions else out.select(*self.schemas[name].names)
 
     def read_appended(self, name: str) -> DataFrame:
-        """Only the rows appended on top of the base (version 0)."""
-        schema = self.schemas[name]
-        if 0 not in self.versions(name):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(self._read_schema(name)).parquet(self._version_dir(name, 0)).select(*schema.names)
+        """Only the rows appended on top of the base."""
+        with_base, writes = self._current(name)
+        return self._read_writes(name, writes if with_base else []).select(*self.schemas[name].names)
 
     # -- writing ----------------------------------------------------------
+    def _publish(self, name: str, first: str, writes: list[str]) -> int:
+        number = max(self._numbers(name), default=0) + 1
+        create_text(self.spark, f"{self.root}/{name}/{_PREFIX}{number:06d}", "\n".join([first, *writes, _END]))
+        return number
+
+    def _write(self, name: str, df: DataFrame) -> str:
+        folder = f"w={uuid.uuid4().hex}"
+        self._writer(name, df).mode("errorifexists").parquet(f"{self.root}/{name}/{folder}")
+        return folder
+
     def replace(self, name: str, df: DataFrame) -> int:
-        """Write `df` as the next complete version of the table."""
-        current = self.current_version(name)
-        version = 1 if current is None else current + 1
-        self._writer(name, df.select(*self.schemas[name].names)).mode("errorifexists").parquet(
-            self._version_dir(name, version)
-        )
-        return version
+        """Make `df` the whole table; returns the number of the new version."""
+        return self._publish(name, _ALONE, [self._write(name, df.select(*self._read_schema(name).names))])
 
     def append(self, name: str, df: DataFrame) -> int:
-        """Add rows to the newest version (version 0 over the base if none)."""
-        version = self.current_version(name)
-        if version is None:
-            version = 0
-        self._writer(name, df.select(*self._read_schema(name).names)).mode("append").parquet(
-            self._version_dir(name, version)
-        )
-        return version
+        """Add rows to the table; returns the number of the new version."""
+        written = self._write(name, df.select(*self._read_schema(name).names))
+        with_base, writes = self._current(name)
+        return self._publish(name, _WITH_BASE if with_base else _ALONE, [*writes, written])
 
     def _writer(self, name: str, df: DataFrame):
         partitions = self.partitions.get(name, ())

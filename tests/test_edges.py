@@ -69,7 +69,8 @@ def test_both_sync_modes_store_the_same_facts(spark, tmp_path):
             store.replace("staging", ingest.upsert_current_state(store.read("staging"), poll))
             sync = feeder.sync_full_refresh if mode == "full" else feeder.sync_incremental
             sync(spark, str(base), replica, start + dt.timedelta(hours=i, minutes=30))
-            raw_dir = store._version_dir("raw_weather", store.current_version("raw_weather"))
+            raw_dir = str(root / f"raw-{i}.parquet")
+            store.read("raw_weather").write.parquet(raw_dir)
             run_load(warehouse, raw_dir)
         stored = warehouse.read("fact_weather_readings")
         facts[mode] = sorted((r["city_id"], r["updated_at"], r["temperature"]) for r in stored.collect())

@@ -68,7 +68,7 @@ def test_load_audit_counts_and_rerun(spark, tmp_path):
     assert first["fact_weather_readings"] == stored + added
     assert store.read("observation_rejects").count() == parse.observation_rejects(parse.parse_documents(spark.read.parquet(raw_path))).count()
     # facts are partitioned by poll date
-    assert any(p.name.startswith("updated_date=") for p in (tmp_path / "fact_weather_readings" / "v=000000").iterdir())
+    assert list((tmp_path / "fact_weather_readings").glob("w=*/updated_date=*"))
 
 
 def test_strict_mode_raises_before_writing(spark, scratch):

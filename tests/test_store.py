@@ -4,6 +4,7 @@ import os
 import subprocess
 import sys
 
+import pytest
 from folders import data_folder
 from pyspark.sql import functions as F
 
@@ -23,14 +24,37 @@ def test_replace_creates_versions_and_reads_the_newest(spark, tmp_path):
     assert sorted(r["city_name"] for r in store.read("dim_city").collect()) == ["B", "C"]
 
 
-def test_half_written_versions_are_invisible(spark, tmp_path):
+def cities(spark, *names):
+    return spark.createDataFrame([(i, name, 1.0, 2.0, "AA", 0) for i, name in enumerate(names)], DIM_CITY)
+
+
+def names(store):
+    return sorted(r["city_name"] for r in store.read("dim_city").collect())
+
+
+@pytest.mark.parametrize("write", ["replace", "append"])
+@pytest.mark.parametrize("stage", ["no files", "some files", "all files", "half a manifest"])
+def test_a_write_that_stops_is_invisible_and_can_run_again(spark, tmp_path, monkeypatch, write, stage):
     store = TableStore(spark, str(tmp_path))
-    store.replace("dim_city", spark.createDataFrame([(1, "A", 1.0, 2.0, "AA", 0)], DIM_CITY))
-    unfinished = tmp_path / "dim_city" / "v=000002"
-    unfinished.mkdir()
-    (unfinished / "part-00000.parquet").write_bytes(b"not finished")
-    assert store.current_version("dim_city") == 1
-    assert [r["city_name"] for r in store.read("dim_city").collect()] == ["A"]
+    store.replace("dim_city", cities(spark, "A"))
+
+    def stopped(*_):
+        folder = tmp_path / "dim_city" / "w=stopped"
+        if stage != "no files":
+            cities(spark, "lost").write.parquet(str(folder))
+        if stage == "some files":
+            (folder / "_SUCCESS").unlink()
+        if stage == "half a manifest":
+            (tmp_path / "dim_city" / "manifest-000002").write_text("alone\nw=stopped")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_publish" if stage == "all files" else "_write", stopped)
+        with pytest.raises(RuntimeError):
+            getattr(store, write)("dim_city", cities(spark, "B"))
+    assert names(store) == ["A"]
+    getattr(store, write)("dim_city", cities(spark, "B"))
+    assert names(store) == (["B"] if write == "replace" else ["A", "B"])
 
 
 def test_appends_layer_over_a_read_only_base(spark, tmp_path):
