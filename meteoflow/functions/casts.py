@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 # A bare NaN or Infinity token is copied back as quoted text by the JSON
 # reader; the quotes are stripped so it casts like its unquoted form.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
+# The cast also takes Java literals such as 20d; they are no numbers here.
+_JAVA_LITERAL = r"[0-9.][dDfF]\s*\z"
 
 # Wide enough for any integer field plus a fractional part to round.
 _DECIMAL = "decimal(38,18)"
@@ -27,17 +29,21 @@ def is_nan_text(text: Column) -> Column:
     return F.lower(F.trim(clean_text(text))).isin("nan", "+nan", "-nan")
 
 
+def _as_double(cleaned: Column) -> Column:
+    return F.when(~cleaned.rlike(_JAVA_LITERAL), cleaned.try_cast("double"))
+
+
 def to_double(text: Column) -> Column:
     """Numbers and numeric text as double; NaN and failures as NULL."""
     cleaned = clean_text(text)
-    as_double = cleaned.try_cast("double")
+    as_double = _as_double(cleaned)
     return F.when(F.isnan(as_double), F.lit(None).cast("double")).otherwise(as_double)
 
 
 def double_fails(text: Column) -> Column:
     """True when the leaf is present, not NaN, and not a number."""
     cleaned = clean_text(text)
-    return text.isNotNull() & cleaned.try_cast("double").isNull()
+    return text.isNotNull() & _as_double(cleaned).isNull()
 
 
 def _rounded_decimal(text: Column) -> Column:

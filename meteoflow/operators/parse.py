@@ -69,7 +69,7 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     nor the casts into later filters and projections (measured faster than
     a plain projection for the parse).
     """
-    doc = F.from_json(F.col("_airbyte_data"), DOCUMENT_TEXT, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    doc = F.from_json(F.col("_airbyte_data"), DOCUMENT_TEXT, {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
     parsed = spread_for_parsing(raw).select(*ENVELOPE_COLUMNS, F.inline(F.array(F.struct(doc.alias("doc")))))
 
     data = F.col("_airbyte_data")

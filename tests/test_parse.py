@@ -6,6 +6,7 @@ import json
 from documents import CLEAR_DAY, doc, envelope
 from pyspark.sql import functions as F
 
+from meteoflow.functions import casts
 from meteoflow.operators import parse
 
 
@@ -136,3 +137,12 @@ def test_extreme_values_do_not_abort_a_mean(spark):
     assert df.agg(exact_mean(df["t"], 2)).first()[0] == 5e299
     small = spark.createDataFrame([(24.12,), (24.13,)], "t DOUBLE")
     assert small.agg(exact_mean(small["t"], 2)).first()[0] == 24.12
+
+
+def test_java_literals_and_trailing_line_breaks_are_no_numbers(spark):
+    texts = ["20", "20.5", "1e3", "20d", "20f", "5\n", "x", None]  # made up for the test
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        casts.to_double(F.col("t")).alias("d"), casts.double_fails(F.col("t")).alias("f"), casts.is_integer_text(F.col("t")).alias("i")).collect()
+    assert [r["d"] for r in rows] == [20.0, 20.5, 1000.0, None, None, 5.0, None, None]
+    assert [r["f"] for r in rows] == [False, False, False, True, True, False, True, False]
+    assert [r["i"] for r in rows] == [True, False, False, False, False, False, False, False]
