@@ -24,8 +24,8 @@ from meteoflow.llm.labels import labelled_sample
 
 #: Labelled documents kept as examples, at most.
 EXAMPLES = 12_000
-#: Terms kept, at most, and the chi-squared value that each must reach.
-TERMS, LEAST_CHI_SQUARED = 2_048, 120.0
+#: Terms kept, at most. Each must be tied to toxicity by more than chance: chi-squared of so much, and so much more for each example.
+TERMS, LEAST_CHI_SQUARED, CHI_SQUARED_PER_EXAMPLE = 2_048, 11.0, 0.005
 NEIGHBOURS = 15
 #: Similarity that the share of toxic examples without any term weighs in each vote.
 PRIOR_WEIGHT = 0.3
@@ -54,7 +54,7 @@ def choose_terms(examples: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     n, both = pos + neg, a + b
     chi = n * (a * (neg - b) - b * (pos - a)) ** 2.0 / np.maximum(pos * neg * both.astype(float) * (n - both), 1)
     order = np.lexsort((terms, -chi))[:TERMS]
-    return np.sort(terms[order[(chi[order] >= LEAST_CHI_SQUARED) & (a[order] * neg > b[order] * pos)]])
+    return np.sort(terms[order[(chi[order] >= LEAST_CHI_SQUARED + CHI_SQUARED_PER_EXAMPLE * n) & (a[order] * neg > b[order] * pos)]])
 
 
 @dataclass(frozen=True)
