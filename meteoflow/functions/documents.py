@@ -11,9 +11,21 @@ FIELDS_AS_JSON = "map<string, variant>"
 _ID_ONLY = StructType([StructField("id", StringType()), StructField("_corrupt_record", StringType())])
 
 
+def is_one_value(text: Column) -> Column:
+    """True when nothing follows the first JSON value of the text.
+
+    JSON parsers stop after the first value. As the only element of a list, a
+    value followed by other text or by a second document is an error or not alone.
+    The tokens NaN and Infinity count as numbers here.
+    """
+    numbers = F.replace(F.replace(text, F.lit("NaN"), F.lit("0")), F.lit("Infinity"), F.lit("0"))
+    alone = F.json_array_length(F.concat(F.lit("["), numbers, F.lit("]"))) == 1
+    return F.coalesce(alone & F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    return F.coalesce(F.try_parse_json(text).isNotNull() & F.ltrim(text).startswith("{"), F.lit(False))
+    """True when the text parses as one JSON object, and holds nothing else."""
+    return F.coalesce(F.try_parse_json(text).isNotNull() & F.ltrim(text).startswith("{"), F.lit(False)) & is_one_value(text)
 
 
 def integral_id(text: Column) -> Column:

@@ -146,3 +146,16 @@ def test_java_literals_and_trailing_line_breaks_are_no_numbers(spark):
     assert [r["d"] for r in rows] == [20.0, 20.5, 1000.0, None, None, 5.0, None, None]
     assert [r["f"] for r in rows] == [False, False, False, True, True, False, True, False]
     assert [r["i"] for r in rows] == [True, False, False, False, False, False, False, False]
+
+
+def test_text_after_a_document_makes_it_invalid(spark):
+    from meteoflow.functions.documents import is_json_object
+
+    good = json.dumps(base())
+    # Deliberately broken texts, made up for the test.
+    texts = [good, f" {good} \n", f"{good} stray", f"{good}{good}", f"{good},{good}", f"{good}]", "[1]", "{", None]
+    raw = envelope(spark, [base()]).limit(1).crossJoin(spark.createDataFrame(list(enumerate(texts)), "i int, text string"))
+    raw = raw.select(F.col("i").cast("string").alias("_airbyte_ab_id"), "_airbyte_emitted_at", F.col("text").alias("_airbyte_data"))
+    valid = {int(r["_airbyte_ab_id"]) for r in parse.parse_documents(raw).collect() if r["reason"] is None}
+    objects = {int(r[0]) for r in raw.filter(is_json_object(F.col("_airbyte_data"))).collect()}
+    assert valid == objects == {0, 1}
