@@ -133,9 +133,5 @@ READINGS_TABLE_NAMES = {
 
 
 def readings_table(feed: DataFrame) -> DataFrame:
-    """The readings table of the operations view under display names, newest first."""
-    return (
-        feed.select(*READINGS_TABLE_NAMES)
-        .withColumnsRenamed(READINGS_TABLE_NAMES)
-        .orderBy(F.col("Time").desc_nulls_last())
-    )
+    """The readings table of the operations view under display names."""
+    return feed.select(*READINGS_TABLE_NAMES).withColumnsRenamed(READINGS_TABLE_NAMES)

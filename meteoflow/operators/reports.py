@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meteoflow.functions.numbers import exact_mean, round_half_even
 from meteoflow.functions.rules import HISTORY_RULES
 from meteoflow.functions.times import micros_since_epoch
+from meteoflow.operators.star import city_names
 
 
 def city_overview(cities: DataFrame) -> DataFrame:
@@ -40,15 +41,6 @@ def temperature_summary(enriched: DataFrame) -> DataFrame:
     return _named(enriched, "city_name").groupBy("city_name").agg(*_temperature_stats())
 
 
-def temperature_summary_by_city_id(enriched: DataFrame) -> DataFrame:
-    """The same statistics per city id, so same-named cities stay apart."""
-    return (
-        enriched.filter(F.col("city_id").isNotNull())
-        .groupBy("city_id")
-        .agg(F.max("city_name").alias("city_name"), *_temperature_stats())
-    )
-
-
 def per_city_statistics(enriched: DataFrame, latest_columns: list[str]) -> DataFrame:
     """Temperature, wind and atmosphere statistics and the newest values per name, in one pass."""
     from meteoflow.operators.latest import newest_value
@@ -66,44 +58,62 @@ def per_city_statistics(enriched: DataFrame, latest_columns: list[str]) -> DataF
     return _named(enriched, "city_name").groupBy("city_name").agg(*stats, *latest)
 
 
-def daily_city_summary(enriched: DataFrame) -> DataFrame:
+def _by_city_id(readings: DataFrame, cities: DataFrame, *grain) -> DataFrame:
+    """Temperature statistics per city id and grain, with the city's name.
+
+    Readings are aggregated before they meet the city dimension, so a city
+    with a large share of them sends one row per task, also where the
+    dimension is too large to broadcast. A city id with several dimension
+    rows counts each reading as often as a join of the readings would.
+    """
+    t = F.col("temperature")
+    stats = readings.filter(F.col("city_id").isNotNull()).groupBy("city_id", *grain).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(t).alias("_values"),
+        exact_mean(t, 2).alias("avg_temp"),
+        round_half_even(F.min(t), 2).alias("min_temp"),
+        round_half_even(F.max(t), 2).alias("max_temp"),
+        F.stddev_samp(t).alias("_sample"),
+        F.stddev_pop(t).alias("_population"),
+    )
+    values = F.col("_values") * F.col("_copies")
+    repeated = F.when(values > 1, F.col("_population") * F.sqrt(values / (values - 1)))
+    return stats.join(city_names(cities), "city_id").select(
+        "*",
+        values.alias("readings"),
+        (F.col("_rows") * F.col("_copies")).alias("rows"),
+        round_half_even(F.when(F.col("_copies") == 1, F.col("_sample")).otherwise(repeated), 2).alias("std_dev"),
+    )
+
+
+def temperature_summary_by_city_id(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """The temperature statistics per city id, so same-named cities stay apart."""
+    return _by_city_id(readings, cities).select(
+        "city_id", "city_name", "readings", "avg_temp", "min_temp", "max_temp", "std_dev"
+    )
+
+
+def daily_city_summary(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city id and UTC day of observation: readings and temperature range and mean.
 
     A day-grain rollup lets trend reports read one row per city and day
-    instead of the whole history; it combines partially before the shuffle.
+    instead of the whole history.
     """
-    t = F.col("temperature")
-    return (
-        enriched.filter(F.col("city_id").isNotNull() & F.col("reading_time").isNotNull())
-        .groupBy("city_id", F.to_date("reading_time").alias("day"))
-        .agg(
-            F.max("city_name").alias("city_name"),
-            F.count(F.lit(1)).alias("readings"),
-            round_half_even(F.min(t), 2).alias("min_temp"),
-            round_half_even(F.max(t), 2).alias("max_temp"),
-            exact_mean(t, 2).alias("avg_temp"),
-        )
-        .select("city_id", "city_name", "day", "readings", "min_temp", "max_temp", "avg_temp")
+    dated = readings.filter(F.col("reading_time").isNotNull())
+    return _by_city_id(dated, cities, F.to_date("reading_time").alias("day")).select(
+        "city_id", "city_name", "day", F.col("rows").alias("readings"), "min_temp", "max_temp", "avg_temp"
     )
 
 
-def hourly_temperature_profile(enriched: DataFrame) -> DataFrame:
+def hourly_temperature_profile(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city id and UTC hour of day: readings, exact mean and sample deviation of temperature.
 
     The hour is read from the naive UTC observation time, so the profile does
     not depend on the session time zone.
     """
-    t = F.col("temperature")
-    return (
-        enriched.filter(F.col("city_id").isNotNull() & F.col("reading_time").isNotNull())
-        .groupBy("city_id", F.hour("reading_time").alias("hour_utc"))
-        .agg(
-            F.max("city_name").alias("city_name"),
-            F.count(t).alias("readings"),
-            exact_mean(t, 2).alias("avg_temp"),
-            round_half_even(F.stddev_samp(t), 2).alias("std_dev"),
-        )
-        .select("city_id", "city_name", "hour_utc", "readings", "avg_temp", "std_dev")
+    dated = readings.filter(F.col("reading_time").isNotNull())
+    return _by_city_id(dated, cities, F.hour("reading_time").alias("hour_utc")).select(
+        "city_id", "city_name", "hour_utc", "readings", "avg_temp", "std_dev"
     )
 
 
@@ -209,7 +219,7 @@ def coverage(enriched: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def alert_periods(enriched: DataFrame, bucket_hours: float = 24.0) -> DataFrame:
+def alert_periods(readings: DataFrame, cities: DataFrame, bucket_hours: float = 24.0) -> DataFrame:
     """Maximal runs of consecutive readings of a city in which a history rule fires.
 
     Readings of a city are ordered by (reading_time, updated_at, reading_id).
@@ -222,7 +232,8 @@ def alert_periods(enriched: DataFrame, bucket_hours: float = 24.0) -> DataFrame:
     by one bucket; a run reaching a bucket's edge is then joined to the run
     at the start of the next non-empty bucket using one summary row per
     bucket; finally the pieces of each run are folded by an aggregate that
-    combines partially. No step holds more than one bucket of one city.
+    combines partially. City names join the finished periods, so no step
+    holds more than one bucket of one city.
     """
     width = int(bucket_hours * 3600 * 1_000_000)
     candidates = F.array(
@@ -236,8 +247,8 @@ def alert_periods(enriched: DataFrame, bucket_hours: float = 24.0) -> DataFrame:
             for r in HISTORY_RULES
         ]
     )
-    rows = enriched.filter(F.col("city_id").isNotNull() & F.col("reading_time").isNotNull()).select(
-        "city_id", "city_name", "reading_time", "updated_at", "reading_id",
+    rows = readings.filter(F.col("city_id").isNotNull() & F.col("reading_time").isNotNull()).select(
+        "city_id", "reading_time", "updated_at", "reading_id",
         F.floor(micros_since_epoch(F.col("reading_time")) / F.lit(width)).alias("bucket"),
         F.inline(candidates),
     )
@@ -256,7 +267,6 @@ def alert_periods(enriched: DataFrame, bucket_hours: float = 24.0) -> DataFrame:
         ranked.filter("fired")
         .groupBy("city_id", "alert_type", "bucket", (F.col("_pos") - F.col("_frank")).alias("_run"))
         .agg(
-            F.max("city_name").alias("city_name"),
             F.min("reading_time").alias("start_time"),
             F.max("reading_time").alias("end_time"),
             F.count(F.lit(1)).alias("readings"),
@@ -294,11 +304,12 @@ def alert_periods(enriched: DataFrame, bucket_hours: float = 24.0) -> DataFrame:
     return (
         numbered.groupBy("city_id", "alert_type", period.alias("_period"))
         .agg(
-            F.max("city_name").alias("city_name"),
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
             F.sum("readings").alias("readings"),
             F.when(F.max("_above"), F.max("_high")).otherwise(F.min("_low")).alias("peak_value"),
         )
+        .join(city_names(cities), "city_id")
+        .withColumn("readings", F.col("readings") * F.col("_copies"))
         .select("city_id", "city_name", "alert_type", "start_time", "end_time", "readings", "peak_value")
     )

@@ -61,6 +61,17 @@ def joined_readings(fact: DataFrame, cities: DataFrame, conditions: DataFrame) -
     )
 
 
+def readings_of_known_conditions(fact: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Facts whose condition is known, as often as the star join returns them, without any city column."""
+    known = bounded_broadcast(conditions.select(F.col("condition_id").alias("_condition_id")))
+    return fact.join(known, fact["condition_id"] == known["_condition_id"], "inner").drop("_condition_id")
+
+
+def city_names(cities: DataFrame) -> DataFrame:
+    """(city_id, city_name, _copies): one row per city id, with the number of its dimension rows."""
+    return cities.groupBy("city_id").agg(F.max("city_name").alias("city_name"), F.count(F.lit(1)).alias("_copies"))
+
+
 def enriched_readings(fact: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
     """All 18 fact columns plus city name, country and the condition labels."""
     return joined_readings(fact, cities, conditions).select(
@@ -97,8 +108,12 @@ def operations_feed(fact: DataFrame, cities: DataFrame, conditions: DataFrame, k
 
 
 def newest_first(feed: DataFrame) -> DataFrame:
-    """The feed ordered by observation time, newest first, NULL times last."""
-    return feed.orderBy(F.col("reading_time").desc_nulls_last())
+    """The feed ordered by observation time, newest first, NULL times last.
+
+    Many cities share one observation time, so poll time and city follow as
+    sort columns; a popular time can then be split over several tasks.
+    """
+    return feed.orderBy(F.col("reading_time").desc_nulls_last(), F.col("updated_at").desc_nulls_last(), "city_name")
 
 
 def facts_without_dimensions(fact: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:

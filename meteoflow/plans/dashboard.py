@@ -58,7 +58,7 @@ def alert_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def temperature_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's latest temperature as a share of the total."""
-    return ops.temperature_share(_snapshot(spark, folder)).orderBy("city_name")
+    return ops.temperature_share(materialize(_snapshot(spark, folder))).orderBy("city_name")
 
 
 def temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,16 +73,16 @@ def stale_latest_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_table(spark: SparkSession, folder: str) -> DataFrame:
     """The operations view's readings table under display names, newest first."""
-    return ops.readings_table(feed(spark, folder))
+    return ops.readings_table(newest_first(feed(spark, folder)))
 
 
-def dashboard_sections(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def dashboard_sections(spark: SparkSession, folder: str, ordered: bool = True) -> dict[str, DataFrame]:
     """Every part of the operations view, sharing one feed and one snapshot.
 
     The snapshot (one row per city) is computed once and materialized in the
     checkpoint folder; the eight sections built on it read that instead of
-    aggregating the history again. Only the trend and the readings table
-    scan the feed itself.
+    aggregating the history again. Only the feed, the trend and the readings
+    table scan the history itself; with `ordered` false they are not sorted.
     """
     joined = feed(spark, folder, keep_city_id=True)
     if joined.limit(1).count() == 0:
@@ -90,20 +90,23 @@ def dashboard_sections(spark: SparkSession, folder: str) -> dict[str, DataFrame]
     snapshot = materialize(latest_ops.latest_snapshot(joined))
     alerts = ops.operational_alerts(snapshot)
     plain_feed = joined.select(*FEED_COLUMNS)
+    newest = newest_first(plain_feed) if ordered else plain_feed
+    trend = ops.temperature_trend_ordered if ordered else ops.temperature_trend
     return {
+        "operations_feed": newest,
         "latest_snapshot": snapshot.orderBy("city_name"),
         "city_status": ops.city_status(snapshot).orderBy("city_name"),
         "current_conditions": ops.current_conditions(snapshot).orderBy("city_name"),
         "temperature_comparison": ops.temperature_comparison(snapshot).orderBy("city_name"),
         "humidity_wind": ops.humidity_wind(snapshot).orderBy("city_name"),
         "temperature_share": ops.temperature_share(snapshot).orderBy("city_name"),
-        "temperature_trend": ops.temperature_trend_ordered(plain_feed),
+        "temperature_trend": trend(plain_feed),
         "operational_alerts": alerts.orderBy("city_name", "rule_order"),
         "alert_status": ops.alert_status(alerts),
-        "readings_table": ops.readings_table(plain_feed),
+        "readings_table": ops.readings_table(newest),
     }
 
 
 def operations_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """The operations view entry point: every part as (section, row) lines."""
-    return as_report_rows(dashboard_sections(spark, folder))
+    """The operations view entry point: every part as (section, row) lines, in no order."""
+    return as_report_rows(dashboard_sections(spark, folder, ordered=False))

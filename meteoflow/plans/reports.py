@@ -15,12 +15,18 @@ from meteoflow.operators import reports as ops
 from meteoflow.operators.star import cities_without_readings as _cities_without_readings
 from meteoflow.operators.star import enriched_readings as join_star
 from meteoflow.operators.star import facts_without_dimensions as _facts_without_dimensions
+from meteoflow.operators.star import readings_of_known_conditions
 from meteoflow.functions.rules import HISTORY_RULES
 from meteoflow.plans.common import enriched, log, warehouse
 from meteoflow.plans.loading import warehouse_check
 from meteoflow.sources.tables import materialize
 
 
+def _readings_and_cities(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    fact, cities, conditions = warehouse(spark, folder)
+    return readings_of_known_conditions(fact, conditions), cities
+
+
 def enriched_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored reading joined to its city and weather condition."""
     return enriched(spark, folder)
@@ -39,17 +45,17 @@ def temperature_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def temperature_summary_by_city_id(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature statistics per city id, keeping same-named cities apart."""
-    return ops.temperature_summary_by_city_id(enriched(spark, folder)).orderBy("city_id")
+    return ops.temperature_summary_by_city_id(*_readings_and_cities(spark, folder)).orderBy("city_id")
 
 
 def daily_city_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and temperature range and mean per city and UTC day."""
-    return ops.daily_city_summary(enriched(spark, folder)).orderBy("city_id", "day")
+    return ops.daily_city_summary(*_readings_and_cities(spark, folder)).orderBy("city_id", "day")
 
 
 def hourly_temperature_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The daily temperature profile of each city: statistics per UTC hour of day."""
-    return ops.hourly_temperature_profile(enriched(spark, folder)).orderBy("city_id", "hour_utc")
+    return ops.hourly_temperature_profile(*_readings_and_cities(spark, folder)).orderBy("city_id", "hour_utc")
 
 
 def condition_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +116,8 @@ def extreme_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_periods(spark: SparkSession, folder: str, bucket_hours: float = 24.0) -> DataFrame:
     """Runs of consecutive readings per city in which a heat, wind or visibility rule fires."""
-    return ops.alert_periods(enriched(spark, folder), bucket_hours).orderBy("city_id", "alert_type", "start_time")
+    periods = ops.alert_periods(*_readings_and_cities(spark, folder), bucket_hours)
+    return periods.orderBy("city_id", "alert_type", "start_time")
 
 
 def cities_without_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,10 +196,10 @@ def analysis_sections(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def as_report_rows(sections: dict[str, DataFrame]) -> DataFrame:
-    """All sections stacked as (section, row as JSON) for export in one job."""
+    """All sections stacked as (section, row as JSON) for export in one job; NULL fields are kept."""
     stacked = None
     for name, df in sections.items():
-        part = df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("row"))
+        part = df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         stacked = part if stacked is None else stacked.unionByName(part)
     return stacked
 

@@ -46,3 +46,17 @@ def test_no_window_over_the_whole_table(spark):
     for job in (dashboard.temperature_share, dashboard.latest_snapshot, reports.latest_readings):
         plan = plan_text(job(spark, data_folder("sf0.001")))
         assert "SinglePartition" not in plan or "Window" not in plan, job.__name__
+
+
+@pytest.mark.parametrize("job", [reports.temperature_summary_by_city_id, reports.daily_city_summary, reports.hourly_temperature_profile],
+                         ids=lambda j: j.__name__)
+def test_readings_are_aggregated_before_they_meet_a_large_city_dimension(spark, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(job(spark, data_folder("sf0.001"))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scan = next(i for i, line in enumerate(plan) if "fact_weather_readings" in line)
+    above = [line for line in reversed(plan[:scan]) if "Aggregate" in line or "Exchange hashpartitioning" in line]
+    assert "partial_" in above[0] and "Exchange" in above[1]

@@ -89,11 +89,12 @@ def brute_force_periods(pdf):
 @pytest.mark.parametrize("folder,hours", [("odd", 1.0), ("odd", 24.0), ("sf0.01", 6.0), ("sf0.01", 5000.0)])
 def test_alert_periods_match_brute_force(spark, folder, hours):
     from meteoflow.operators.reports import alert_periods
-    from meteoflow.operators.star import enriched_readings
+    from meteoflow.operators.star import enriched_readings, readings_of_known_conditions
 
     where = data_folder(folder)
-    joined = enriched_readings(*[spark.read.parquet(f"{where}/{t}.parquet") for t in ("fact_weather_readings", "dim_city", "dim_weather_condition")])
+    fact, cities, conditions = [spark.read.parquet(f"{where}/{t}.parquet") for t in ("fact_weather_readings", "dim_city", "dim_weather_condition")]
+    joined = enriched_readings(fact, cities, conditions)
     got = sorted((r["city_id"], r["alert_type"], r["start_time"], r["end_time"], r["readings"], r["peak_value"])
-                 for r in alert_periods(joined, hours).collect())
+                 for r in alert_periods(readings_of_known_conditions(fact, conditions), cities, hours).collect())
     want = brute_force_periods(joined.select("city_id", "reading_time", "updated_at", "reading_id", "temperature", "wind_speed", "visibility").toPandas())
     assert got == want and len(got) > 0
