@@ -32,10 +32,10 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9
 
 #: Distinct credentials of each kind that an automaton is inferred from, at most.
 TRAINING_STRINGS = 1_500
-#: Mean log-likelihood of a character, in nats, at which a token has a learned format.
-LEAST_LIKELIHOOD = -3.8
-#: How far this must lie above the likelihood under the automaton of ordinary tokens.
+#: How far the mean log-likelihood of a character, in nats, must lie above that under the automaton of ordinary tokens.
 LEAST_ADVANTAGE = 0.3
+#: Characters that a credential can consist of.
+_CHARACTERS = 68
 FOUND_SCHEMA = "doc_id long, kinds array<string>, starts array<int>, ends array<int>, texts array<string>"
 
 #: Character classes that the automata read, with their sizes; any other character is its own class.
@@ -102,7 +102,11 @@ def _fold(a: _State, b: _State) -> None:
 
 
 class Automaton:
-    """A probabilistic automaton, as rows of {class: (log-probability of one character, next state)}."""
+    """A probabilistic automaton, as rows of {class: (log-probability of one character, next state)}.
+
+    What a state has never seen counts as one more string there and leads back
+    to the start, so that one rare character does not rule a token out.
+    """
 
     def __init__(self, strings: list[str], significance: float = 0.05) -> None:
         root = _State()
@@ -132,19 +136,18 @@ class Automaton:
                 _fold(same, state)
                 frontier = [(k, s) for k in kept for s, (_, to) in k.next.items() if to is not None and not any(to is x for x in kept)]
         number = {id(state): i for i, state in enumerate(kept)}
-        self.rows = [{s: (math.log(n / sum(x[0] for x in k.next.values()) / s[1]), number.get(id(to), -1))
-                      for s, (n, to) in k.next.items()} for k in kept]
+        totals = [1 + sum(x[0] for x in k.next.values()) for k in kept]
+        self.rows = [{s: (math.log(n / total / s[1]), number.get(id(to), -1)) for s, (n, to) in k.next.items()}
+                     for k, total in zip(kept, totals)]
+        self.unseen = [(-math.log(total * _CHARACTERS), 0) for total in totals]
 
     def likelihood(self, string: str) -> float:
-        """Mean log-likelihood of a character and the end; minus infinity if the string is impossible."""
+        """Mean log-likelihood of a character and the end."""
         total, state = 0.0, 0
         for c in string:
-            step = self.rows[state].get(_CLASSES.get(c, (c, 1)))
-            if step is None:
-                return -math.inf
+            step = self.rows[state].get(_CLASSES.get(c, (c, 1)), self.unseen[state])
             total, state = total + step[0], step[1]
-        end = self.rows[state].get(_END)
-        return (total + end[0]) / (len(string) + 1) if end else -math.inf
+        return (total + self.rows[state].get(_END, self.unseen[state])[0]) / (len(string) + 1)
 
 
 @dataclass(frozen=True)
@@ -157,7 +160,7 @@ class Formats:
     def known(self, text: str) -> bool:
         """Whether a token is likelier a credential than an ordinary token."""
         best = max((a.likelihood(text) for a in self.credentials), default=-math.inf)
-        return best >= LEAST_LIKELIHOOD and (self.ordinary is None or best >= self.ordinary.likelihood(text) + LEAST_ADVANTAGE)
+        return self.ordinary is not None and best >= self.ordinary.likelihood(text) + LEAST_ADVANTAGE
 
     def spans(self, kinds: list[str], starts: list[int], ends: list[int], texts: list[str]) -> list[tuple[int, int, int]]:
         """(start, number of the kind, end) in order: every base span, and the tokens that are likely credentials."""

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -127,6 +128,20 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[0] == "a [secret] b" and masked[4] is None and masked[1] == texts[1]
 
 
+def made_up_keys(n, length=40, start="", seed=3):
+    """Random keys, made up for the tests."""
+    pick = random.Random(seed)
+    return [start + "".join(pick.choice(string.ascii_letters + string.digits + "+/") for _ in range(length)) for _ in range(n)]
+
+
+@pytest.mark.parametrize("length, start", [(16, ""), (20, ""), (40, ""), (36, "ghp_")])
+def test_mixed_case_keys_have_a_learned_format(length, start):
+    keys = made_up_keys(400, length, start)
+    numbers = [str(10**15 + 7**i % 10**15) for i in range(20, 120)]
+    formats = credentials.Formats((credentials.Automaton(keys[:200]),), credentials.Automaton(numbers))
+    assert all(map(formats.known, keys[200:])) and not any(map(formats.known, numbers))
+
+
 def test_url_rules_and_cascade(spark):
     pages = [(0, "https://A.spam.org/x?q"), (1, "http://b.net"), (2, "http://b.net/"), (3, None), (4, "no url"), (5, "x://ok.org#/f")]
     rules = [urls.Rule("block", "net", "/")]
