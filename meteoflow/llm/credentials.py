@@ -4,8 +4,8 @@ The patterns find credentials of known kinds. From a bounded sample of them a
 probabilistic automaton is inferred for each kind: a prefix tree of all
 strings whose states are merged when their continuations are statistically
 compatible. Every other token of a text that looks like a credential is then
-scored by how likely the automata are to produce it, against an automaton
-inferred in the same way from ordinary tokens.
+scored by how likely the automata are to produce it, against how likely its
+characters follow each other in the ordinary words and numbers of all texts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +33,18 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9
 
 #: Distinct credentials of each kind that an automaton is inferred from, at most.
 TRAINING_STRINGS = 1_500
-#: How far the mean log-likelihood of a character, in nats, must lie above that under the automaton of ordinary tokens.
+#: How far the mean log-likelihood of a character, in nats, must lie above that of ordinary text.
 LEAST_ADVANTAGE = 0.3
-#: Characters that a credential can consist of.
-_CHARACTERS = 68
-FOUND_SCHEMA = "doc_id long, kinds array<string>, starts array<int>, ends array<int>, texts array<string>"
+#: How likely a new word or number starts at a character of a long ordinary token.
+NEW_WORD = 0.2
+#: Characters of words, numbers and credentials; their places from 1 on number them, and 0 is any other character.
+_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+_KINDS_OF_CHARACTER = len(_CHARACTERS) + 1
+_NUMBERS = np.array([_CHARACTERS.find(chr(i)) + 1 for i in range(256)])
+#: Words and numbers are shorter than this; candidates are not.
+_LONG = 16
+#: `pairs` is set in one row of a batch, for the whole batch.
+FOUND_SCHEMA = "doc_id long, kinds array<string>, starts array<int>, ends array<int>, texts array<string>, pairs array<long>"
 
 #: Character classes that the automata read, with their sizes; any other character is its own class.
 _CLASSES = {**dict.fromkeys("0123456789", ("digit", 10)), **dict.fromkeys("abcdef", ("hex", 6)),
@@ -63,6 +71,17 @@ def find_tokens(text: str) -> list[tuple[str, int, int, str]]:
     return base + [x for x in free if not any(x[1] < end and start < x[2] for _, start, end, _ in base)]
 
 
+def ordinary_pairs(text: str, spans: list[tuple[str, int, int, str]]) -> np.ndarray:
+    """How often each character follows each other one in the words and numbers of a text outside the spans."""
+    numbers = _NUMBERS[np.frombuffer(f" {text} ".encode("ascii", "replace"), np.uint8)]
+    for _, start, end, _ in spans:
+        numbers[start + 1:end + 1] = 0
+    gaps = np.flatnonzero(numbers == 0)
+    for i in np.flatnonzero(np.diff(gaps) > _LONG):
+        numbers[gaps[i]:gaps[i + 1]] = 0
+    return np.bincount(numbers[:-1] * _KINDS_OF_CHARACTER + numbers[1:], minlength=_KINDS_OF_CHARACTER**2)
+
+
 @dataclass
 class _State:
     count: int = 0
@@ -104,8 +123,9 @@ def _fold(a: _State, b: _State) -> None:
 class Automaton:
     """A probabilistic automaton, as rows of {class: (log-probability of one character, next state)}.
 
-    What a state has never seen counts as one more string there and leads back
-    to the start, so that one rare character does not rule a token out.
+    A class that only other states have seen counts as one more string and
+    leads back to the start, so that one rare character does not rule a token
+    out. A class that no string holds does.
     """
 
     def __init__(self, strings: list[str], significance: float = 0.05) -> None:
@@ -139,28 +159,52 @@ class Automaton:
         totals = [1 + sum(x[0] for x in k.next.values()) for k in kept]
         self.rows = [{s: (math.log(n / total / s[1]), number.get(id(to), -1)) for s, (n, to) in k.next.items()}
                      for k, total in zip(kept, totals)]
-        self.unseen = [(-math.log(total * _CHARACTERS), 0) for total in totals]
+        self.unseen = [(-math.log(total * _KINDS_OF_CHARACTER), 0) for total in totals]
+        self.classes = {symbol for row in self.rows for symbol in row}
 
     def likelihood(self, string: str) -> float:
-        """Mean log-likelihood of a character and the end."""
+        """Mean log-likelihood of a character and the end; minus infinity if the string is impossible."""
         total, state = 0.0, 0
         for c in string:
-            step = self.rows[state].get(_CLASSES.get(c, (c, 1)), self.unseen[state])
+            symbol = _CLASSES.get(c, (c, 1))
+            if symbol not in self.classes:
+                return -math.inf
+            step = self.rows[state].get(symbol, self.unseen[state])
             total, state = total + step[0], step[1]
         return (total + self.rows[state].get(_END, self.unseen[state])[0]) / (len(string) + 1)
 
 
+class OrdinaryText:
+    """How likely characters follow each other in words and numbers, from counts of pairs.
+
+    Long tokens are often several words and numbers, so a new one can start anywhere.
+    """
+
+    def __init__(self, pairs: np.ndarray) -> None:
+        counts = np.reshape(pairs, (_KINDS_OF_CHARACTER, _KINDS_OF_CHARACTER))[:, 1:]
+        first = (counts[0] + 1) / (counts[0] + 1).sum()
+        steps = (counts + first) / (counts.sum(axis=1, keepdims=True) + 1)
+        self._steps = np.log((1 - NEW_WORD) * steps + NEW_WORD * first)
+
+    def likelihood(self, string: str) -> float:
+        """Mean log-likelihood of a character. In a number all digits are equally likely."""
+        if string.isdigit():
+            return -math.log(10)
+        numbers = _NUMBERS[np.frombuffer(string.encode("ascii", "replace"), np.uint8)]
+        return float(self._steps[np.r_[0, numbers[:-1]], numbers - 1].mean())
+
+
 @dataclass(frozen=True)
 class Formats:
-    """An automaton for each kind of credential, and one for tokens that no pattern knows."""
+    """An automaton for each kind of credential, and what they are compared with."""
 
     credentials: tuple[Automaton, ...] = ()
-    ordinary: Automaton | None = None
+    ordinary: OrdinaryText = OrdinaryText(np.zeros(_KINDS_OF_CHARACTER**2))
 
     def known(self, text: str) -> bool:
-        """Whether a token is likelier a credential than an ordinary token."""
+        """Whether a token is likelier a credential than ordinary text."""
         best = max((a.likelihood(text) for a in self.credentials), default=-math.inf)
-        return self.ordinary is not None and best >= self.ordinary.likelihood(text) + LEAST_ADVANTAGE
+        return best >= self.ordinary.likelihood(text) + LEAST_ADVANTAGE
 
     def spans(self, kinds: list[str], starts: list[int], ends: list[int], texts: list[str]) -> list[tuple[int, int, int]]:
         """(start, number of the kind, end) in order: every base span, and the tokens that are likely credentials."""
@@ -169,34 +213,42 @@ class Formats:
 
 
 def find_all(documents: DataFrame) -> DataFrame:
-    """Base spans and candidate tokens of every row, computed once."""
+    """Base spans and candidate tokens of every row, and the pairs of characters around them, computed once."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [list(zip(*find_tokens(text.as_py() or ""))) or [(), (), (), ()] for text in batch.column("text")]
+            rows, pairs = [], np.zeros(_KINDS_OF_CHARACTER**2, np.int64)
+            for text in batch.column("text"):
+                text = text.as_py() or ""
+                spans = find_tokens(text)
+                pairs += ordinary_pairs(text, spans)
+                rows.append(list(zip(*spans)) or [(), (), (), ()])
             kinds, starts, ends, texts = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "kinds": pa.array(kinds, pa.list_(pa.string())),
                 "starts": pa.array(starts, pa.list_(pa.int32())), "ends": pa.array(ends, pa.list_(pa.int32())),
-                "texts": pa.array(texts, pa.list_(pa.string()))})
+                "texts": pa.array(texts, pa.list_(pa.string())),
+                "pairs": pa.array([pairs if i == 0 else None for i in range(len(rows))], pa.list_(pa.int64()))})
 
     return materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokens, FOUND_SCHEMA))
 
 
 def infer_formats(found: DataFrame, strings: int = TRAINING_STRINGS) -> Formats:
-    """Automata from at most `strings` distinct credentials, or ordinary tokens, of each kind.
+    """Automata from at most `strings` distinct credentials of each kind, and the ordinary text around them.
 
     Without any base span no format is known.
     """
-    pairs = (found.select(F.explode(F.arrays_zip("kinds", "texts")).alias("x"))
+    texts = (found.select(F.explode(F.arrays_zip("kinds", "texts")).alias("x"))
              .select(F.col("x.kinds").alias("kind"), F.substring("x.texts", 1, 256).alias("text")).distinct())
-    automata = {}
-    for kind in KINDS:
-        rows = pairs.where(F.col("kind") == kind).orderBy(F.xxhash64("text"), "text").limit(strings).collect()
+    automata = []
+    for kind in KINDS[:-1]:
+        rows = texts.where(F.col("kind") == kind).orderBy(F.xxhash64("text"), "text").limit(strings).collect()
         if rows:
-            automata[kind] = Automaton([row["text"] for row in rows])
-    ordinary = automata.pop("format", None)
-    return Formats(tuple(automata.values()), ordinary)
+            automata.append(Automaton([row["text"] for row in rows]))
+    pairs = np.zeros(_KINDS_OF_CHARACTER**2)
+    for place, count in found.select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col")).collect():
+        pairs[place] = count
+    return Formats(tuple(automata), OrdinaryText(pairs))
 
 
 def scan(documents: DataFrame) -> DataFrame:
@@ -215,7 +267,7 @@ def scan(documents: DataFrame) -> DataFrame:
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "spans": pa.array(spans, kind)})
 
-    return found.mapInArrow(judge, "doc_id long, spans array<struct<kind: string, start: int, end: int>>")
+    return found.drop("pairs").mapInArrow(judge, "doc_id long, spans array<struct<kind: string, start: int, end: int>>")
 
 
 def mask_text(text: str, formats: Formats, mask: str) -> str:

@@ -138,10 +138,22 @@ def made_up_keys(n, length=40, start="", seed=3):
 def test_mixed_case_keys_have_a_learned_format(length, start):
     keys = made_up_keys(400, length, start)
     numbers = [str(10**15 + 7**i % 10**15) for i in range(20, 120)]
-    formats = credentials.Formats((credentials.Automaton(keys[:200]),), credentials.Automaton(numbers))
+    prose = credentials.ordinary_pairs(" ".join(t or "" for t in made_up()), [])
+    formats = credentials.Formats((credentials.Automaton(keys[:200]),), credentials.OrdinaryText(prose))
     assert all(map(formats.known, keys[200:])) and not any(map(formats.known, numbers))
 
 
+def test_many_keys_without_a_label_are_all_found(spark):
+    keys = [key + "0" for key in made_up_keys(600)]
+    prose = [t or "" for t in made_up()]
+    texts = [f"{prose[i % 40]} {'token=' if i < 60 else ''}{key} 4871316720949013" for i, key in enumerate(keys)]
+    found = {r["doc_id"]: [text[s["start"]:s["end"]] for s in r["spans"]] for r in credentials.scan(documents(spark, texts)).collect()
+             for text in [texts[r["doc_id"]]]}
+    assert found == {i: [("token=" if i < 60 else "") + key] for i, key in enumerate(keys)}
+    masked = credentials.mask_secrets(documents(spark, texts)).collect()
+    assert not any(keys[r["doc_id"]] in r["text"] for r in masked)
+
+
 def test_url_rules_and_cascade(spark):
     pages = [(0, "https://A.spam.org/x?q"), (1, "http://b.net"), (2, "http://b.net/"), (3, None), (4, "no url"), (5, "x://ok.org#/f")]
     rules = [urls.Rule("block", "net", "/")]
