@@ -29,7 +29,7 @@ _ASSIGN_WORDS = re.compile(rb"password|passwd|secret|token|api_?key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Tokens that the automata judge: long runs of credential characters with a digit.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,256}(?![A-Za-z0-9+/_=-])")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=-])")
 
 #: Distinct credentials of each kind that an automaton is inferred from, at most.
 TRAINING_STRINGS = 1_500
@@ -82,10 +82,37 @@ def ordinary_pairs(text: str, spans: list[tuple[str, int, int, str]]) -> np.ndar
     return np.bincount(numbers[:-1] * _KINDS_OF_CHARACTER + numbers[1:], minlength=_KINDS_OF_CHARACTER**2)
 
 
-@dataclass
+@dataclass(slots=True)
 class _State:
+    """A state of the prefix tree. Below a state that one string alone reaches, the tree is that string's rest."""
+
     count: int = 0
     next: dict = field(default_factory=dict)  # class -> [count, state]
+    rest: tuple[str, int] | None = None  # a string and the place where its rest starts
+
+    def unfold(self) -> None:
+        """Turn the first character of the rest into a step."""
+        if self.rest:
+            (string, at), self.rest = self.rest, None
+            self._step(string, at)
+
+    def _step(self, string: str, at: int) -> _State | None:
+        """Count the character at a place, or the end, and return the next state if it has other strings too."""
+        symbol = _CLASSES.get(string[at], (string[at], 1)) if at < len(string) else _END
+        if symbol in self.next:
+            self.next[symbol][0] += 1
+            return self.next[symbol][1]
+        self.next[symbol] = [1, _State(1, rest=(string, at + 1)) if at < len(string) else None]
+        return None
+
+    def add(self, string: str, at: int = 0) -> None:
+        """Count the rest of a string below this state."""
+        state = self
+        while state is not None:
+            state.unfold()
+            state.count += 1
+            state = state._step(string, at)
+            at += 1
 
 
 def _compatible(a: _State, b: _State, looseness: float) -> bool:
@@ -93,7 +120,7 @@ def _compatible(a: _State, b: _State, looseness: float) -> bool:
     pairs = [(a, b)]
     while pairs:
         a, b = pairs.pop()
-        if not a.count or not b.count:
+        if not a.count or not b.count or a.rest or b.rest:  # a single string differs from nothing by more than chance
             continue
         bound = looseness * (a.count**-0.5 + b.count**-0.5)
         for symbol in a.next.keys() | b.next.keys():
@@ -110,6 +137,10 @@ def _fold(a: _State, b: _State) -> None:
     pairs = [(a, b)]
     while pairs:
         a, b = pairs.pop()
+        if b.rest:
+            a.add(*b.rest)
+            continue
+        a.unfold()
         a.count += b.count
         for symbol, (count, state) in b.next.items():
             if symbol not in a.next:
@@ -131,14 +162,7 @@ class Automaton:
     def __init__(self, strings: list[str], significance: float = 0.05) -> None:
         root = _State()
         for string in strings:
-            state = root
-            state.count += 1
-            for c in string:
-                step = state.next.setdefault(_CLASSES.get(c, (c, 1)), [0, _State()])
-                step[0] += 1
-                state = step[1]
-                state.count += 1
-            state.next.setdefault(_END, [0, None])[0] += 1
+            root.add(string)
         looseness = math.sqrt(0.5 * math.log(2 / significance))
         kept, frontier = [root], [(root, symbol) for symbol in root.next]
         while frontier:
@@ -239,7 +263,7 @@ def infer_formats(found: DataFrame, strings: int = TRAINING_STRINGS) -> Formats:
     Without any base span no format is known.
     """
     texts = (found.select(F.explode(F.arrays_zip("kinds", "texts")).alias("x"))
-             .select(F.col("x.kinds").alias("kind"), F.substring("x.texts", 1, 256).alias("text")).distinct())
+             .select(F.col("x.kinds").alias("kind"), F.col("x.texts").alias("text")).distinct())
     automata = []
     for kind in KINDS[:-1]:
         rows = texts.where(F.col("kind") == kind).orderBy(F.xxhash64("text"), "text").limit(strings).collect()

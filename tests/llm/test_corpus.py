@@ -154,6 +154,13 @@ def test_many_keys_without_a_label_are_all_found(spark):
     assert not any(keys[r["doc_id"]] in r["text"] for r in masked)
 
 
+def test_long_keys_are_learned_and_found_whole(spark):
+    keys = [key + "0==" for key in made_up_keys(40, 900)]
+    texts = [f"a {'token=' if i < 20 else ''}{key} b" for i, key in enumerate(keys)]
+    masked = {r["doc_id"]: r["text"] for r in credentials.mask_secrets(documents(spark, texts)).collect()}
+    assert masked == {i: "a [secret] b" for i in range(40)}
+
+
 def test_url_rules_and_cascade(spark):
     pages = [(0, "https://A.spam.org/x?q"), (1, "http://b.net"), (2, "http://b.net/"), (3, None), (4, "no url"), (5, "x://ok.org#/f")]
     rules = [urls.Rule("block", "net", "/")]
