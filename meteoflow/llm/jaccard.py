@@ -42,21 +42,21 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:
-    """A row for every document (doc_id, size and name of its set), and rows of frequent shingles (counted true)."""
+    """A row for every document (doc_id, key, size and name of its set), and rows of frequent shingles (counted true)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text")))
             yield pa.RecordBatch.from_pydict({
-                "counted": pa.array(np.zeros(len(sets), bool)), "doc_id": batch.column("doc_id"),
+                "counted": pa.array(np.zeros(len(sets), bool)), "doc_id": batch.column("doc_id"), "key": batch.column("key"),
                 "n": pa.array([len(s) for s in sets], pa.int64()), "name": pa.array([_print(s) for s in sets], pa.int64())})
             found, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
             often = counts >= _REPORTED_FROM
             yield pa.RecordBatch.from_pydict({
                 "counted": pa.array(np.ones(often.sum(), bool)), "doc_id": pa.nulls(int(often.sum()), pa.int64()),
-                "n": pa.array(counts[often].astype(np.int64)), "name": _long(found[often])})
+                "key": pa.nulls(int(often.sum()), pa.int64()), "n": pa.array(counts[often].astype(np.int64)), "name": _long(found[often])})
 
-    return documents.mapInArrow(describe, "counted boolean, doc_id long, n long, name long")
+    return documents.mapInArrow(describe, "counted boolean, doc_id long, key long, n long, name long")
 
 
 def _signature_rows(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -87,7 +87,7 @@ def _bitmap(elements: np.ndarray) -> np.ndarray:
 
 
 def _whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(name, n, bitmap words, elements) of the documents that `wanted` (doc_id, name) lists."""
+    """(name, n, bitmap words, elements) of the documents that `wanted` (key, name) lists."""
     kind = f"name long, n long, {', '.join(f'w{i} long' for i in range(_WORDS))}, elements binary"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +100,8 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 "elements": pa.array([s.tobytes() for s in sets], pa.binary())})
 
     # Repeated rows go here, where they already lie together; a name that comes twice for another reason does no harm.
-    texts = (documents.join(wanted.select("doc_id"), "doc_id", "left_semi")
-             .groupBy("doc_id", F.xxhash64("text")).agg(F.first("text").alias("text")).select("text"))
+    texts = (documents.join(wanted.select("key"), "key", "left_semi")
+             .groupBy("key", F.xxhash64("text")).agg(F.first("text").alias("text")).select("text"))
     return texts.mapInArrow(read, kind)
 
 
@@ -139,7 +139,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     share a doc_id are one node. A row without doc_id takes part and gets the
     component of what it links with, if anything.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    # Texts are read again by key, which rows without doc_id have too.
+    documents = (documents.select(F.col("doc_id").cast("long"), "text")
+                 .withColumn("key", F.coalesce("doc_id", F.xxhash64("text"))))
     described = finished(describe_sets(documents))
     sets = described.where(~F.col("counted")).select("doc_id", "n", "name")
     often = (described.where("counted").groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT_FROM)
@@ -150,7 +152,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     groups = finished(_signature_rows(documents, frequent).select(
         "signature", "name", F.min("name").over(behind).alias("hub"), F.max("name").over(behind).alias("last"))
         .where("hub < last").select("signature", "name", "hub"))
-    wanted = sets.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id")).join(groups.select("name"), "name", "left_semi")
+    keys = described.where(~F.col("counted") & (F.col("n") > 0)).groupBy("name").agg(F.coalesce(F.min("doc_id"), F.min("key")).alias("key"))
+    wanted = keys.join(groups.select("name"), "name", "left_semi")
     whole = finished(_whole_sets(documents, wanted))
     outline = whole.drop("elements")
 

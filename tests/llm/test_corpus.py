@@ -54,6 +54,15 @@ def test_similar_documents_equal_brute_force(spark):
     assert [found[i]["component_id"] for i in range(len(sets))] == root
 
 
+def test_a_near_copy_without_an_id_links_its_neighbours(spark):
+    first = [f"word{i}" for i in range(60)]
+    middle = first[:15] + ["other"] + first[16:]
+    last = middle[:40] + ["another"] + middle[41:]
+    rows = [(7, " ".join(first)), (None, " ".join(middle)), (9, " ".join(last))]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {7: 7, None: 7, 9: 7}
+
+
 def test_similar_sets_share_a_signature():
     draw = np.random.default_rng(0)
     for size in [*range(1, 60), 200, 700]:
