@@ -18,7 +18,7 @@ from meteoflow.llm.labels import fold
 URL_RULES = [urls.Rule("block", "net", "/"), urls.Rule("allow", "example.net", "/en/"),
              urls.Rule("block", "example.com", "/de/"), urls.Rule("allow", "org", "/fr/")]
 #: Names of hosts, or of a domain above them, that are blocked where no rule fits.
-BLOCKED_NAMES = ["casino-win", "cheap-pills", "free-bets", "spam-farm"]
+BLOCKED_NAMES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
 #: Scores from which a document counts as good, and as toxic.
 GOOD_FROM, TOXIC_FROM = 0.3, 0.7
 

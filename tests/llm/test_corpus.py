@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meteoflow.llm import credentials, divergence, jaccard, packing, pieces, quality, repeats, topk, toxicity, urls
+from meteoflow.llm import credentials, divergence, jaccard, packing, pieces, quality, queries, repeats, topk, toxicity, urls
 from meteoflow.llm.shingles import signatures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -182,6 +182,12 @@ def test_url_rules_and_cascade(spark):
     assert (cascade.holds(rows["h"].to_numpy()) == rows["listed"].to_numpy()).all() and len(cascade.levels) > 2
 
 
+def test_hosts_of_advertising_and_adult_pages_are_blocked(spark):
+    pages = [(0, "http://ads-track.info/a"), (1, "http://www.adult-x.info/"), (2, "http://tracks.info/")]
+    found = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), queries.URL_RULES, queries.BLOCKED_NAMES).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {0: "block", 1: "block", 2: "allow"}
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_respects_every_capacity(rule):
     lengths = np.random.default_rng(1).integers(1, 100, 500)
