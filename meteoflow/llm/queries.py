@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import credentials, divergence, jaccard, packing, pieces, quality, repeats, topk, toxicity, urls
+from meteoflow.llm import (credentials, divergence, jaccard, languages, packing, pieces, quality, repeats, topk, toxicity, urls,
+                           whitening)
 from meteoflow.llm.labels import fold
 
 #: Rules for urls in the order of their importance among equals.
@@ -107,3 +108,16 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A place in a training sequence of 2048 tokens for every piece of every document."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a fifth of the ids is never learned from."""
+    documents = table(spark, folder, "documents")
+    profiles = languages.fit_profiles(documents, fold(F.col("doc_id"), 5) != 0)
+    return languages.detect_languages(documents, profiles).select("doc_id", _held_out(5, 0), "lang_pred", "score")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened coordinates of every vector, in steps of 1/64, along the 32 strongest components."""
+    steps = F.transform(topk.quantized(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    return whitening.whiten(table(spark, folder, "embeddings").select("vec_id", steps.alias("x")))
