@@ -104,10 +104,12 @@ def fit_profiles(documents: DataFrame, learnable: Column, texts: int = TEXTS_PER
     """
     rows = documents.select("doc_id", "text", "lang").where(
         F.col("doc_id").isNotNull() & F.col("text").isNotNull() & F.col("lang").isNotNull() & learnable)
-    frequent = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
+    frequent = rows.groupBy("lang").agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), "lang").limit(LANGUAGES)
+    # Hashes are even: of a language's rows, twice the wanted share has the smallest ones.
+    share = (F.xxhash64("doc_id") / F.lit(2.0 ** 63) + 1) / 2
+    few = rows.select("lang", "doc_id").join(F.broadcast(frequent), "lang").where(share * F.col("_rows") <= 2 * texts + 100)
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (rows.select("lang", "doc_id").join(F.broadcast(frequent), "lang")
-              .withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= texts).select("lang", "doc_id").distinct())
+    chosen = few.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= texts).select("lang", "doc_id").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
