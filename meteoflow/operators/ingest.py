@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions import casts
-from meteoflow.functions.documents import integral_id, is_json_object, top_level_fields, with_field
+from meteoflow.functions.documents import integral_id, is_json_object, json_object, sent_fields, with_field
 from meteoflow.functions.labels import json_string, uuid_from
 from meteoflow.functions.times import iso_millis_text
-from meteoflow.schemas import DOCUMENT_TEXT, FETCHED
+from meteoflow.schemas import DOCUMENT_TEXT, RESPONSES
 
 _WHITESPACE_EDGES = r"^\s+|\s+$"
 _CREDENTIALS = r"(?i)(appid|api_?key|apikey|access_token|token|key)=[^&\s]+"
@@ -54,57 +54,105 @@ def geocode_locations(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def fetch_observations(geocoded: DataFrame, fetch, polled_at: dt.datetime | None = None, parallel_requests: int = 8) -> DataFrame:
-    """Request one observation per geocoded coordinate pair.
-
-    `fetch(lat, lon)` returns ``(status, payload_text, error)``. Requests
-    run inside Arrow batches on the executors, spread over
-    `parallel_requests` tasks, which also caps the load on the service.
-    Each row is stamped with its UTC poll time (or `polled_at`). A task
-    retry repeats its requests, so callers write the result once before
-    using it twice.
+def request_observations(
+    geocoded: DataFrame, fetch, polled_at: dt.datetime | None = None, parallel_requests: int = 8
+) -> DataFrame:
+    """Ask the weather service once for every distinct pair of coordinates.
+
+    `fetch(lat, lon)` returns ``(status, payload_text, error)``. The requests
+    run on the executors, at most `parallel_requests` at once. Each answer is stamped with its UTC poll time (or
+    `polled_at`). A task retry repeats its requests, so callers write the result
+    once before using it.
     """
-    wanted = geocoded.filter(F.col("outcome") == "OK").select("location", "lat", "lon").distinct()
-    fixed_time = polled_at
-    columns = list(FETCHED.names)
+    wanted = geocoded.filter(F.col("outcome") == "OK").select("lat", "lon").distinct()
+    columns = list(RESPONSES.names)
+    in_task = min(4, parallel_requests)
 
     # Everything the task needs is local to it, so it runs on executors that
     # do not have this package installed.
     def call(batches):
         import datetime as _dt
+        from concurrent.futures import ThreadPoolExecutor
 
         import pandas as pd
 
-        for batch in batches:
-            out = []
-            for location, lat, lon in zip(batch["location"], batch["lat"], batch["lon"]):
-                try:
-                    status, payload, error = fetch(float(lat), float(lon))
-                except Exception as exc:
-                    status, payload, error = None, None, f"request failed: {type(exc).__name__}"
-                ok = status == 200 and payload is not None
-                now = fixed_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-                out.append(
-                    {
-                        "location": location,
-                        "status": status,
-                        "payload": payload if ok else None,
-                        "updated_at": now if ok else None,
-                        "error": None if ok else (error or f"HTTP {status}"),
-                    }
-                )
-            frame = pd.DataFrame(out, columns=columns)
-            frame["status"] = frame["status"].astype("Int32")
-            yield frame
-
-    return wanted.repartition(parallel_requests).mapInPandas(call, FETCHED)
+        def ask(pair):
+            try:
+                status, payload, error = fetch(*pair)
+            except Exception as exc:
+                status, payload, error = None, None, f"request failed: {type(exc).__name__}"
+            now = polled_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            ok = status == 200 and payload is not None
+            return (*pair, now, status, payload if ok else None, None if ok else error or f"HTTP {status}")
+
+        with ThreadPoolExecutor(in_task) as pool:
+            for batch in batches:
+                pairs = zip(batch["lat"].astype(float), batch["lon"].astype(float))
+                frame = pd.DataFrame(list(pool.map(ask, pairs)), columns=columns)
+                yield frame.astype({"status": "Int32", "polled_at": "datetime64[us]"})
+
+    return wanted.repartition(parallel_requests // in_task).mapInPandas(call, RESPONSES)
+
+
+def fetch_observations(geocoded: DataFrame, fetch, polled_at: dt.datetime | None = None, parallel_requests: int = 8) -> DataFrame:
+    """The answer for every distinct location that geocoded, as poll results; places that share coordinates share a request."""
+    places = geocoded.filter(F.col("outcome") == "OK").select("location", "lat", "lon").distinct()
+    answered = F.when(F.col("status") == 200, F.col("polled_at"))
+    return places.join(request_observations(geocoded, fetch, polled_at, parallel_requests), ["lat", "lon"]).select(
+        "location", "status", "payload", answered.alias("updated_at"), "error")
+
+
+def graded_responses(responses: DataFrame) -> DataFrame:
+    """The service's answers with city_id and outcome: OK with an observation document of a city, else FAIL."""
+    city = F.when(poll_accepted(), integral_id(F.col("payload")))
+    return responses.withColumn("city_id", city).withColumn("outcome", F.when(F.col("city_id").isNotNull(), "OK").otherwise("FAIL"))
+
+
+def feeder_outcomes(geocoded: DataFrame, graded: DataFrame) -> DataFrame:
+    """One row for every configured entry and answer for its coordinates, and one for an entry without any.
+
+    stage tells where an entry failed: `geocode` without coordinates, `fetch`
+    without a usable answer.
+    """
+    answers = graded.select("lat", "lon", "polled_at", "status", "outcome", "city_id")
+    entries = geocoded.select("location", "lat", "lon", (F.col("outcome") == "OK").alias("_placed"))
+    ok = F.coalesce(F.col("outcome") == "OK", F.lit(False))
+    return entries.join(answers, ["lat", "lon"], "left").select(
+        "location", "lat", "lon", "polled_at", "status",
+        F.when(~F.col("_placed"), "geocode").when(~ok, "fetch").alias("stage"),
+        F.when(ok, "OK").otherwise("FAIL").alias("outcome"), "city_id")
+
+
+def accepted_documents(graded: DataFrame) -> DataFrame:
+    """The usable answers as poll results."""
+    return graded.filter("outcome = 'OK'").select(
+        F.lit(None).cast("string").alias("location"), "status", "payload", F.col("polled_at").alias("updated_at"),
+        F.lit(None).cast("string").alias("error"))
+
+
+def location_audit(geocoded: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per distinct location text, the city that the service answers with, and how often that city is polled.
+
+    The first candidate for a name can be a wrong place, or one that another entry names already.
+    """
+    newest = (graded_responses(responses).filter("outcome = 'OK'").groupBy("lat", "lon")
+              .agg(F.max_by(F.struct("city_id", "payload"), F.struct("polled_at", "payload")).alias("_r")))
+    name = F.from_json(F.col("_r.payload"), DOCUMENT_TEXT)["name"]
+    served = newest.select("lat", "lon", "_r.city_id", name.alias("served_name"))
+    texts = geocoded.groupBy("location", "lat", "lon").agg(F.count(F.lit(1)).alias("entries"))
+    found = texts.join(served, ["lat", "lon"], "left")
+    polled = found.filter("city_id is not null").groupBy("city_id").agg(F.count(F.lit(1)).alias("polled_as"))
+    same = F.coalesce(F.lower("location") == F.lower(trim_location(F.col("served_name"))), F.lit(False))
+    return found.join(polled, "city_id", "left").select(
+        "location", "entries", "lat", "lon", "city_id", "served_name", F.when(F.col("city_id").isNotNull(), same).alias("name_matches"),
+        "polled_as")
 
 
 def _redact(error):
     return F.regexp_replace(error, _CREDENTIALS, "$1=<redacted>")
 
 
-def poll_accepted(fetched: DataFrame):
+def poll_accepted():
     """True for polls with status 200 whose payload is an object with an integral id."""
     return (
         F.coalesce(F.col("status") == 200, F.lit(False))
@@ -115,7 +163,7 @@ def poll_accepted(fetched: DataFrame):
 
 def ingest_outcomes(fetched: DataFrame) -> DataFrame:
     """OK or FAIL per poll attempt, with the reason for failures."""
-    accepted = poll_accepted(fetched)
+    accepted = poll_accepted()
     error = (
         F.when(accepted, F.lit(None).cast("string"))
         .when(F.col("error").isNotNull(), _redact(F.col("error")))
@@ -134,7 +182,7 @@ def ingest_outcomes(fetched: DataFrame) -> DataFrame:
 
 def split_outcomes(fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected poll rows; together they are exactly the input."""
-    accepted = poll_accepted(fetched)
+    accepted = poll_accepted()
     return fetched.filter(accepted), fetched.filter(~accepted)
 
 
@@ -173,32 +221,22 @@ def poll_fields(updates: DataFrame, compact: bool = True) -> DataFrame:
     else:
         keyed = keyed.select("*", F.col("payload").alias("_tie"))
     stamp = F.when(F.col("updated_at").isNotNull(), json_string(iso_millis_text(F.col("updated_at")))).otherwise(F.lit("null"))
-    supplied = F.map_concat(
-        F.map_filter(F.transform_values(top_level_fields(F.col("payload")), lambda k, v: F.to_json(v)), lambda k, v: k != F.lit("updatedAt")),
-        F.create_map(F.lit("updatedAt"), stamp),
-    )
+    others = F.filter(sent_fields(F.col("payload")), lambda f: f["key"] != F.lit("updatedAt"))
+    supplied = F.concat(others, F.array(F.struct(F.lit("updatedAt").alias("key"), stamp.alias("value"))))
     return keyed.select(
-        "city_id", _rank(1, F.col("updated_at"), F.col("_tie"), compact), "updated_at", F.explode(supplied).alias("key", "value")
+        "city_id", _rank(1, F.col("updated_at"), F.col("_tie"), compact), "updated_at", F.inline(supplied)
     ).select("city_id", "key", "value", "rank", "updated_at")
 
 
 def stored_fields(staging: DataFrame, compact: bool = True) -> DataFrame:
     """(city_id, key, value, rank) rows of the stored documents; they rank below every poll."""
-    return staging.select(
-        "city_id", F.explode(top_level_fields(F.col("payload"))).alias("key", "_v"),
-    ).select(
-        "city_id", "key", F.to_json("_v").alias("value"),
+    return staging.select("city_id", F.inline(sent_fields(F.col("payload")))).select(
+        "city_id", "key", "value",
         _rank(0, F.lit(None), F.lit(None), compact),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )
 
 
-def fold_document(pairs) -> object:
-    """JSON object text from an array of (key, value-JSON) structs."""
-    entries = F.transform(pairs, lambda p: F.concat(json_string(p["key"]), F.lit(":"), p["value"]))
-    return F.concat(F.lit("{"), F.array_join(F.array_sort(entries), ","), F.lit("}"))
-
-
 def merge_fields(fields: DataFrame) -> DataFrame:
     """Winning value per (city, field), folded into one document per city."""
     winners = fields.groupBy("city_id", "key").agg(
@@ -207,7 +245,7 @@ def merge_fields(fields: DataFrame) -> DataFrame:
         F.max(F.col("rank.u")).alias("_updated"),
     )
     return winners.groupBy("city_id").agg(
-        fold_document(F.collect_list(F.struct("key", "value"))).alias("payload"),
+        json_object(F.collect_list(F.struct("key", "value"))).alias("payload"),
         F.max("_polled").alias("_polled"),
         F.max("_updated").alias("_updated"),
     )
@@ -270,20 +308,23 @@ def polls_to_raw(fetched: DataFrame, row_ref: str | None = None) -> DataFrame:
     )
 
 
-def newest_raw_poll(parsed_raw: DataFrame) -> DataFrame:
+def newest_raw_polls(parsed_raw: DataFrame) -> DataFrame:
     """Per city, the greatest poll time among valid raw documents."""
     return (
         parsed_raw.filter(F.col("reason").isNull() & F.col("city_id").isNotNull())
         .groupBy("city_id")
-        .agg(F.max("updated_at").alias("_raw_latest"))
+        .agg(F.max("updated_at").alias("updated_at"))
     )
 
 
-def incremental_changes(staging: DataFrame, parsed_raw: DataFrame) -> DataFrame:
-    """Stored documents newer than anything the raw table holds for their city."""
-    newest = newest_raw_poll(parsed_raw)
+def incremental_changes(staging: DataFrame, newest: DataFrame) -> DataFrame:
+    """Stored documents newer than the newest poll that the raw table holds for their city.
+
+    `newest` can have several rows for a city.
+    """
+    latest = newest.groupBy("city_id").agg(F.max("updated_at").alias("_raw_latest"))
     return (
-        staging.join(newest, "city_id", "left")
+        staging.join(latest, "city_id", "left")
         .filter(F.col("_raw_latest").isNull() | (F.col("updated_at") > F.col("_raw_latest")))
         .select(*staging.columns)
     )

@@ -88,6 +88,13 @@ def reading_id(city_id, updated_at):
     return uuid_from(city_id, updated_at)
 
 
+def reading_values_by_key(parsed: DataFrame) -> DataFrame:
+    """Per city and poll time, all other values of the latest emitted record as the struct `_w`."""
+    rows = valid_documents(parsed).filter(F.col("city_id").isNotNull() & F.col("updated_at").isNotNull())
+    values = F.struct(*[v for v in READING_VALUES if v not in KEY])
+    return rows.groupBy(*KEY).agg(F.max_by(values, F.struct("_airbyte_emitted_at", "_airbyte_ab_id")).alias("_w"))
+
+
 def append_readings(parsed: DataFrame, fact: DataFrame) -> DataFrame:
     """Fact rows to add: one per new key, values from the latest emitted record.
 
@@ -95,17 +102,8 @@ def append_readings(parsed: DataFrame, fact: DataFrame) -> DataFrame:
     the anti join against the stored keys reuses that partitioning and only
     the stored side is shuffled.
     """
-    rows = valid_documents(parsed).filter(F.col("city_id").isNotNull() & F.col("updated_at").isNotNull())
-    values = [v for v in READING_VALUES if v not in KEY]
-    winners = rows.groupBy(*KEY).agg(
-        F.max_by(F.struct(*values), F.struct("_airbyte_emitted_at", "_airbyte_ab_id")).alias("_w")
-    )
-    fresh = winners.join(stored_keys(fact), KEY, "left_anti")
-    return fresh.select(
-        reading_id(F.col("city_id"), F.col("updated_at")).alias("reading_id"),
-        *KEY,
-        *[F.col(f"_w.{v}").alias(v) for v in values],
-    ).select(*FACT_COLUMNS)
+    fresh = reading_values_by_key(parsed).join(stored_keys(fact), KEY, "left_anti")
+    return fresh.select(reading_id(F.col("city_id"), F.col("updated_at")).alias("reading_id"), *KEY, "_w.*").select(*FACT_COLUMNS)
 
 
 def load_audit(raw: DataFrame, cities: DataFrame, conditions: DataFrame, fact: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions import casts
-from meteoflow.functions.documents import is_one_value
+from meteoflow.functions.documents import is_json_object, is_one_value
 from meteoflow.functions.times import epoch_in_range, from_epoch_seconds, iso_to_utc
 from meteoflow.schemas import DOCUMENT_TEXT, READING_COLUMNS
 
@@ -78,8 +78,7 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     # corrupt column; such a document is still a JSON object and stays valid
     # with the mismatched field missing. Re-checked only for flagged rows.
     not_object = F.col("doc").isNull() | ~is_one_value(data) | (
-        _leaf("_corrupt_record").isNotNull()
-        & (F.try_parse_json(data).isNull() | ~F.ltrim(data).startswith("{"))
+        _leaf("_corrupt_record").isNotNull() & ~is_json_object(data)
     )
     first_weather = F.get(_leaf("weather"), 0)
     condition_text = first_weather["id"]

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import inspect
 
-from meteoflow.plans import dashboard, feeder, loading, quality, reports
+from meteoflow.plans import dashboard, feeder, loading, quality, refresh, reports, upkeep
 from meteoflow.streaming import alerts, current_state, extreme_events, warehouse_load
 
-_MODULES = (reports, dashboard, loading, quality, feeder, warehouse_load, current_state, alerts, extreme_events)
+_MODULES = (reports, dashboard, loading, quality, feeder, upkeep, refresh, warehouse_load, current_state, alerts, extreme_events)
 
 
 def _is_job(module, fn) -> bool:

@@ -4,9 +4,9 @@ The pure jobs (extract_*, upsert_*, append_readings, ...) return what a
 load would produce from the tables in a folder without writing anything.
 `run_load` performs the load into a TableStore:
 
-1. parse every raw document once and write the parsed batch as a staged
-   table, which also cuts the lineage so a lost executor recomputes from
-   the staged files, not from the JSON;
+1. parse every raw document once and write the parsed batch, which also cuts
+   the lineage so a lost executor recomputes from these files, not from the
+   JSON; they are removed when the load is done;
 2. append rejected rows with their reason (strict mode raises first);
 3. write the new city and condition dimensions as complete new versions;
 4. append the new facts, partitioned by the date of their poll time.
@@ -16,8 +16,6 @@ A rerun, also after a stop part-way, adds only what is missing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -25,9 +23,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from meteoflow.operators import loading as ops
 from meteoflow.operators import parse
 from meteoflow.plans.common import WAREHOUSE_TABLES, log, parsed_raw, require_tables
-from meteoflow.schemas import AUDIT, CHECK, DIM_CITY, DIM_CONDITION, ENVELOPE, REJECTS
-from meteoflow.sources.store import TableStore, fact_partitioning, with_updated_date
-from meteoflow.sources.tables import path_exists, read_table, scratch_dir, table_path
+from meteoflow.schemas import AUDIT, CHECK, DIM_CITY, DIM_CONDITION, ENVELOPE, FACT_COLUMNS, REJECTS
+from meteoflow.sources.store import TableStore
+from meteoflow.sources.tables import materialize, path_exists, read_table, scratch_dir, table_path, written_once
 
 
 def extract_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,9 +43,11 @@ def extract_conditions(spark: SparkSession, folder: str) -> DataFrame:
     return parse.extract_conditions(parsed_raw(spark, folder))
 
 
-def observation_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows that cannot be loaded, each with the first failed check."""
-    return parse.observation_rejects(parsed_raw(spark, folder))
+def observation_rejects(spark: SparkSession, folder: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Write the raw rows that cannot be loaded, each with the first failed check, to the rejects table; returns it."""
+    store = warehouse_store(spark, root or scratch_dir(spark, "rejects"))
+    store_rejects(store, parsed_raw(spark, folder), strict)
+    return store.read("observation_rejects")
 
 
 def rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,19 +70,26 @@ def new_readings(spark: SparkSession, folder: str) -> DataFrame:
     return ops.new_readings(parsed_raw(spark, folder), read_table(spark, folder, "fact_weather_readings"))
 
 
-def upsert_dim_city(spark: SparkSession, folder: str) -> DataFrame:
-    """The city dimension a load of the raw documents would write."""
-    return ops.upsert_dim_city(read_table(spark, folder, "dim_city"), parsed_raw(spark, folder))
+def upsert_dim_city(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the city dimension with the cities of the raw documents; returns it."""
+    store = warehouse_store(spark, root or scratch_dir(spark, "warehouse"), base=folder)
+    store.replace("dim_city", ops.upsert_dim_city(store.read("dim_city"), parsed_raw(spark, folder)))
+    return store.read("dim_city")
 
 
-def upsert_dim_condition(spark: SparkSession, folder: str) -> DataFrame:
-    """The condition dimension a load of the raw documents would write."""
-    return ops.upsert_dim_condition(read_table(spark, folder, "dim_weather_condition"), parsed_raw(spark, folder))
+def upsert_dim_condition(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the condition dimension with the conditions of the raw documents; returns it."""
+    store = warehouse_store(spark, root or scratch_dir(spark, "warehouse"), base=folder)
+    store.replace("dim_weather_condition", ops.upsert_dim_condition(store.read("dim_weather_condition"), parsed_raw(spark, folder)))
+    return store.read("dim_weather_condition")
 
 
-def append_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rows a load of the raw documents would add."""
-    return ops.append_readings(parsed_raw(spark, folder), read_table(spark, folder, "fact_weather_readings"))
+def append_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Add the readings of the raw documents that are not stored yet, and the rejected rows; returns the facts added."""
+    store = warehouse_store(spark, root or scratch_dir(spark, "warehouse"), base=folder)
+    with written_once(parsed_raw(spark, folder).drop("_airbyte_data"), f"{store.root}/_parsed") as parsed:
+        store_rejects(store, parsed)
+        return store_facts(store, parsed)
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,22 +132,26 @@ SOURCES = {
 
 
 def warehouse_store(spark: SparkSession, root: str, base: str | None = None) -> TableStore:
-    """The TableStore of a warehouse, with facts partitioned by poll date."""
-    store = TableStore(spark, root, base=base, schemas={"observation_rejects": REJECTS, **SOURCES})
-    return fact_partitioning(store)
+    """The TableStore of a warehouse."""
+    return TableStore(spark, root, base=base, schemas={"observation_rejects": REJECTS, **SOURCES})
 
 
-def _facts_for_dates(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Stored facts of the poll dates that the batch has; other partitions are not read."""
-    facts = store.read("fact_weather_readings", with_partitions=True)
-    dates = batch.select(F.to_date("updated_at").alias("updated_date")).distinct()
-    appended = facts.withColumn("updated_date", F.coalesce("updated_date", F.to_date("updated_at")))
-    return appended.join(dates, "updated_date", "left_semi").drop("updated_date")
+def stored_facts_of(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Stored facts of the poll dates that the batch has; other partitions are not read.
 
-
-def _changed(new: DataFrame, old: DataFrame) -> bool:
-    """True when the two versions differ as multisets of rows (one job)."""
-    return not new.exceptAll(old).unionByName(old.exceptAll(new)).isEmpty()
+    The dates, at most one for each day polled, come to the driver, so that
+    they prune partitions and row groups when the scan is planned.
+    """
+    dates = [row[0] for row in batch.select(F.to_date("updated_at")).where("updated_at is not null").distinct().collect()]
+    base, own = store.layers("fact_weather_readings")
+    parts = []
+    if base is not None:
+        first, last = (F.lit(str(f(dates))).cast("timestamp_ntz") if dates else F.lit(None) for f in (min, max))
+        parts.append(base.where((F.col("updated_at") >= first) & (F.col("updated_at") < last + F.expr("interval 1 day"))))
+    if own is not None:
+        parts.append(own.where(F.col("updated_date").isin(dates)))
+    parts = [part.select(*FACT_COLUMNS) for part in parts]
+    return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0] if parts else store.read("fact_weather_readings")
 
 
 # Per dimension: key, value columns, and the order that picks a winning document.
@@ -150,6 +161,15 @@ DIMENSIONS = {
 }
 
 
+def _upsert_dimensions(store: TableStore, parsed: DataFrame) -> None:
+    """Replace the dimension rows of all keys in the batch; a batch that changes nothing writes nothing."""
+    for name, winners, key in (("dim_city", ops.city_winners, "city_id"), ("dim_weather_condition", ops.condition_winners, "condition_id")):
+        stored = store.read(name)
+        fresh = materialize(winners(parsed).select(*stored.columns))
+        if not fresh.subtract(stored).isEmpty():
+            store.replace(name, ops.replace_rows(stored, fresh, key))
+
+
 def _upsert_dimensions_by_source(store: TableStore, parsed: DataFrame) -> None:
     """Replace dimension rows only with documents newer than their current source.
 
@@ -162,23 +182,34 @@ def _upsert_dimensions_by_source(store: TableStore, parsed: DataFrame) -> None:
         winners = ops.winners_with_source(parsed, key, values, order)
         sources = store.read(f"{name}_sources")
         stored = sources.select(key, F.struct(*order).alias("_stored"))
-        fresh = (
-            winners.join(stored, key, "left")
-            .filter(F.col("_stored").isNull() | (F.col("_source") > F.col("_stored")))
-            .drop("_stored")
-        )
-        fresh = fresh.select(*values, *[F.col(f"_source.{o}").alias(f"_src_{o}") for o in order])
-        path = f"{store.root}/_staged/{name}-{uuid.uuid4().hex}"
-        fresh.write.parquet(path)
-        fresh = store.spark.read.parquet(path)
+        newer = winners.join(stored, key, "left").filter(F.col("_stored").isNull() | (F.col("_source") > F.col("_stored")))
+        fresh = materialize(newer.select(*values, *[F.col(f"_source.{o}").alias(f"_src_{o}") for o in order]))
         if fresh.isEmpty():
             continue
-        old = store.read(name)
-        store.replace(name, ops.replace_rows(old, fresh.select(*values), key))
+        store.replace(name, ops.replace_rows(store.read(name), fresh.select(*values), key))
         new_sources = fresh.select(key, *[F.col(f"_src_{o}").alias(o) for o in order])
         store.replace(f"{name}_sources", ops.replace_rows(sources, new_sources, key))
 
 
+def store_rejects(store: TableStore, parsed: DataFrame, strict: bool = False) -> None:
+    """Add the batch's rejected rows to the rejects table, once each; strict mode raises before anything is written."""
+    rejects = parse.observation_rejects(parsed)
+    if strict and not rejects.isEmpty():
+        raise parse.RejectedDocuments(
+            "rejected raw rows: " + "; ".join(f"{r[0]}: {r[2]}" for r in rejects.limit(5).collect())
+        )
+    fresh = rejects.exceptAll(store.read("observation_rejects"))
+    if not fresh.isEmpty():
+        store.append("observation_rejects", fresh)
+
+
+def store_facts(store: TableStore, parsed: DataFrame) -> DataFrame:
+    """Add the readings whose key is not stored yet; returns the rows added."""
+    added = materialize(ops.append_readings(parsed, stored_facts_of(store, parse.valid_documents(parsed))))
+    store.append("fact_weather_readings", added)
+    return added
+
+
 def load_parsed(store: TableStore, parsed: DataFrame, strict: bool = False, keep_newer_stored: bool = False) -> DataFrame:
     """Load one parsed batch into the store; returns the fact rows added.
 
@@ -186,39 +217,24 @@ def load_parsed(store: TableStore, parsed: DataFrame, strict: bool = False, keep
     newer than the one it came from, which makes a sequence of batches
     equal to one load of all of them (used by the streaming load).
     """
-    rejects = parse.observation_rejects(parsed)
-    if strict and not rejects.isEmpty():
-        raise parse.RejectedDocuments(
-            "rejected raw rows: " + "; ".join(f"{r[0]}: {r[2]}" for r in rejects.limit(5).collect())
-        )
-    known = store.read("observation_rejects")
-    fresh_rejects = rejects.join(known, ["_airbyte_ab_id", "_airbyte_emitted_at", "reason"], "left_anti")
-    if not fresh_rejects.isEmpty():
-        store.append("observation_rejects", fresh_rejects)
-
-    if keep_newer_stored:
-        _upsert_dimensions_by_source(store, parsed)
-    else:
-        for name, upsert in (("dim_city", ops.upsert_dim_city), ("dim_weather_condition", ops.upsert_dim_condition)):
-            old = store.read(name)
-            new = upsert(old, parsed)
-            if _changed(new, old):
-                store.replace(name, new)
-
-    added = ops.append_readings(parsed, _facts_for_dates(store, parse.valid_documents(parsed)))
-    store.append("fact_weather_readings", with_updated_date(added))
-    return added
+    store_rejects(store, parsed, strict)
+    (_upsert_dimensions_by_source if keep_newer_stored else _upsert_dimensions)(store, parsed)
+    return store_facts(store, parsed)
 
 
-def stage_parsed(store: TableStore, raw: DataFrame) -> DataFrame:
-    """Parse once and write the parsed batch under the store's staging area.
+def load_documents(store: TableStore, raw: DataFrame, strict: bool = False, keep_newer_stored: bool = False) -> DataFrame:
+    """Parse raw documents once and load them; returns the fact rows added.
 
-    The document text itself is not kept: every later step of the load
-    reads typed columns only.
+    The parsed batch has typed columns only, not the documents, and is removed after the load.
     """
-    path = f"{store.root}/_staged/batch={uuid.uuid4().hex}"
-    parse.parse_documents(raw).drop("_airbyte_data").write.parquet(path)
-    return store.spark.read.parquet(path)
+    with written_once(parse.parse_documents(raw).drop("_airbyte_data"), f"{store.root}/_parsed") as parsed:
+        return load_parsed(store, parsed, strict, keep_newer_stored)
+
+
+def audit(store: TableStore, raw: DataFrame) -> DataFrame:
+    """Row counts of the raw source and of the three warehouse tables of a store."""
+    counts = [("raw_weather", raw.count())] + [(name, store.read(name).count()) for name in WAREHOUSE_TABLES]
+    return store.spark.createDataFrame(counts, AUDIT)
 
 
 def run_load(store: TableStore, raw_path: str, strict: bool = False) -> DataFrame:
@@ -226,12 +242,10 @@ def run_load(store: TableStore, raw_path: str, strict: bool = False) -> DataFram
     spark = store.spark
     if not path_exists(spark, raw_path):
         log.warning("raw source %s not found; nothing loaded", raw_path)
-        raw = spark.createDataFrame([], ENVELOPE)
-    else:
-        raw = spark.read.schema(ENVELOPE).parquet(raw_path)
-        load_parsed(store, stage_parsed(store, raw), strict=strict)
-    counts = [("raw_weather", raw.count())] + [(name, store.read(name).count()) for name in WAREHOUSE_TABLES]
-    return spark.createDataFrame(counts, AUDIT)
+        return audit(store, spark.createDataFrame([], ENVELOPE))
+    raw = spark.read.schema(ENVELOPE).parquet(raw_path)
+    load_documents(store, raw, strict)
+    return audit(store, raw)
 
 
 def load_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -85,6 +85,36 @@ FETCHED = _struct(
     ("error", StringType()),
 )
 
+RESPONSES = _struct(
+    ("lat", DoubleType()),
+    ("lon", DoubleType()),
+    ("polled_at", TimestampNTZType()),
+    ("status", IntegerType()),
+    ("payload", StringType()),
+    ("error", StringType()),
+)
+
+POLL_OUTCOMES = _struct(
+    ("location", StringType()),
+    ("status", IntegerType()),
+    ("updated_at", TimestampNTZType()),
+    ("outcome", StringType()),
+    ("error", StringType()),
+)
+
+FEEDER_OUTCOMES = _struct(
+    ("location", StringType()),
+    ("lat", DoubleType()),
+    ("lon", DoubleType()),
+    ("polled_at", TimestampNTZType()),
+    ("status", IntegerType()),
+    ("stage", StringType()),
+    ("outcome", StringType()),
+    ("city_id", LongType()),
+)
+
+NEWEST_POLLS = _struct(("city_id", LongType()), ("updated_at", TimestampNTZType()))
+
 REJECTS = _struct(
     ("_airbyte_ab_id", StringType()),
     ("_airbyte_emitted_at", TimestampNTZType()),
@@ -145,4 +175,5 @@ TABLES = {
     "locations": LOCATIONS,
     "gazetteer": GAZETTEER,
     "fetched": FETCHED,
+    "service_responses": RESPONSES,
 }

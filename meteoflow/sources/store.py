@@ -1,35 +1,27 @@
-"""A folder of versioned Parquet tables with atomic replacement.
+"""Tables that jobs write: a folder of Parquet versions in front of stored tables.
 
-Plain Parquet has no MERGE, and overwriting a table that is being read
-fails. Every write therefore goes to a folder of its own, and becomes part of
-the table when a small manifest is written after it::
+::
 
-    <root>/<table>/w=<unique>/part-*.parquet
-    <root>/<table>/manifest-000001
+    <root>/<table>/v=000002/part-*.parquet    a whole table, complete once Spark has written _SUCCESS
+    <root>/<table>/v=000000/part-*.parquet    rows added to the stored table in `base`, if there is one
 
-A manifest lists the folders that make up one version; readers take the
-newest complete one. A write that stops half-way leaves a folder that no
-manifest lists: nobody reads it, and a rerun is not in its way. A store can
-sit on top of a read-only folder of existing tables (``base``): until a table
-is first replaced, reads return the base table plus whatever was appended,
-and nothing is copied.
+`replace` writes the next version, so that a write that stops leaves the old
+table in force. `append` adds files to the version in force; the jobs that
+append skip what is stored, so that a rerun after a stop completes them. A
+partitioned table is read in one scan, however often it was appended to.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from meteoflow.schemas import TABLES
-from meteoflow.sources.tables import create_text, list_names, read_text, table_path
+from meteoflow.sources.tables import list_names, path_exists, table_path
 
-_PREFIX = "manifest-"
-#: First and last line of a manifest; one without its end was not finished.
-_WITH_BASE, _ALONE, _END = "base", "alone", "end"
+#: Tables partitioned by the date of a column, as {table: (partition column, time column)}.
+PARTITIONS = {"fact_weather_readings": ("updated_date", "updated_at")}
 
 
 class TableStore:
@@ -37,112 +29,66 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
-        self.schemas = dict(TABLES)
-        self.schemas.update(schemas or {})
-        self.partitions: dict[str, tuple[str, ...]] = {}
+        self.schemas = {**TABLES, **(schemas or {})}
 
     # -- layout -----------------------------------------------------------
-    def _numbers(self, name: str) -> list[int]:
-        """Numbers of all manifests, newest first, unfinished ones included."""
-        found = [entry[len(_PREFIX):] for entry in list_names(self.spark, f"{self.root}/{name}") if entry.startswith(_PREFIX)]
-        return sorted((int(number) for number in found if number.isdigit()), reverse=True)
+    def _path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v={version:06d}"
 
-    def _manifest(self, name: str, number: int) -> list[str] | None:
-        """The lines of a manifest without its end, or None if it is unfinished."""
-        lines = read_text(self.spark, f"{self.root}/{name}/{_PREFIX}{number:06d}").splitlines()
-        return lines[:-1] if lines and lines[-1] == _END else None
+    def _numbers(self, name: str) -> list[int]:
+        found = [entry[2:] for entry in list_names(self.spark, f"{self.root}/{name}") if entry.startswith("v=")]
+        return sorted(int(number) for number in found if number.isdigit())
 
     def versions(self, name: str) -> list[int]:
-        """Numbers of the complete versions, oldest first."""
-        return [n for n in reversed(self._numbers(name)) if self._manifest(name, n) is not None]
+        """Numbers of the complete versions, oldest first; 0 stands for rows added to the base."""
+        return [n for n in self._numbers(name) if n == 0 or path_exists(self.spark, f"{self._path(name, n)}/_SUCCESS")]
 
     def current_version(self, name: str) -> int | None:
-        return next((n for n in self._numbers(name) if self._manifest(name, n) is not None), None)
-
-    def _current(self, name: str) -> tuple[bool, list[str]]:
-        """(whether the base belongs to the table, paths of the writes on top)."""
-        version = self.current_version(name)
-        if version is None:
-            return True, []
-        first, *writes = self._manifest(name, version)
-        return first == _WITH_BASE, writes
-
-    def base_path(self, name: str) -> str | None:
-        return table_path(self.spark, self.base, name) if self.base else None
+        return max(self.versions(name), default=None)
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None or self.base_path(name) is not None
+        return self.current_version(name) is not None or (self.base is not None and table_path(self.spark, self.base, name) is not None)
 
     # -- reading ----------------------------------------------------------
-    def _read_schema(self, name: str) -> StructType:
-        schema = self.schemas[name]
-        extra = [StructField(p, DateType(), True) for p in self.partitions.get(name, ()) if p not in schema.names]
-        return StructType(schema.fields + extra)
-
-    def _read_writes(self, name: str, writes: list[str]) -> DataFrame:
-        schema = self._read_schema(name)
-        if not writes:
-            return self.spark.createDataFrame([], schema)
-        if not self.partitions.get(name):
-            return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/{w}" for w in writes])
-        # Partition folders are found below each write's own folder.
-        parts = [self.spark.read.schema(schema).option("basePath", path).parquet(path)
-                 for path in (f"{self.root}/{name}/{w}" for w in writes)]
-        return reduce(DataFrame.unionByName, parts)
-
-    def read(self, name: str, with_partitions: bool = False) -> DataFrame:
-        """The newest complete version of a table.
-
-        `with_partitions` adds the partition columns, which the base table
-        has as far as it stores them, and null otherwise.
-        """
-        with_base, writes = self._current(name)
-        out = self._read_writes(name, writes)
-        base = self.base_path(name) if with_base else None
-        if base is not None:
-            out = self.spark.read.schema(self.schemas[name]).parquet(base).unionByName(out, allowMissingColumns=True)
-        return out if with_partitions else out.select(*self.schemas[name].names)
+    def layers(self, name: str) -> tuple[DataFrame | None, DataFrame | None]:
+        """(stored rows of the base, rows written here with their partition column); None for what the table lacks."""
+        version = self.current_version(name)
+        schema, base = self.schemas[name], None
+        if not version and self.base:
+            path = table_path(self.spark, self.base, name)
+            base = self.spark.read.schema(schema).parquet(path) if path else None
+        if version is None:
+            return base, None
+        if name in PARTITIONS:
+            schema = StructType([*schema.fields, StructField(PARTITIONS[name][0], DateType())])
+        return base, self.spark.read.schema(schema).parquet(self._path(name, version))
+
+    def read(self, name: str) -> DataFrame:
+        """The table as it is in force; without rows if nothing was written."""
+        parts = [part.select(*self.schemas[name].names) for part in self.layers(name) if part is not None]
+        return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0] if parts else self.spark.createDataFrame([], self.schemas[name])
 
     def read_appended(self, name: str) -> DataFrame:
-        """Only the rows appended on top of the base."""
-        with_base, writes = self._current(name)
-        return self._read_writes(name, writes if with_base else []).select(*self.schemas[name].names)
+        """Only the rows added to the base."""
+        _, own = self.layers(name)
+        return self.spark.createDataFrame([], self.schemas[name]) if own is None else own.select(*self.schemas[name].names)
 
     # -- writing ----------------------------------------------------------
-    def _publish(self, name: str, first: str, writes: list[str]) -> int:
-        number = max(self._numbers(name), default=0) + 1
-        create_text(self.spark, f"{self.root}/{name}/{_PREFIX}{number:06d}", "\n".join([first, *writes, _END]))
-        return number
-
-    def _write(self, name: str, df: DataFrame) -> str:
-        folder = f"w={uuid.uuid4().hex}"
-        self._writer(name, df).mode("errorifexists").parquet(f"{self.root}/{name}/{folder}")
-        return folder
-
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Make `df` the whole table; returns the number of the new version."""
-        return self._publish(name, _ALONE, [self._write(name, df.select(*self._read_schema(name).names))])
-
-    def append(self, name: str, df: DataFrame) -> int:
-        """Add rows to the table; returns the number of the new version."""
-        written = self._write(name, df.select(*self._read_schema(name).names))
-        with_base, writes = self._current(name)
-        return self._publish(name, _WITH_BASE if with_base else _ALONE, [*writes, written])
-
-    def _writer(self, name: str, df: DataFrame):
-        partitions = self.partitions.get(name, ())
-        writer = df.write
-        if partitions:
-            writer = writer.partitionBy(*partitions)
-        return writer
-
-
-def fact_partitioning(store: TableStore) -> TableStore:
-    """Declare the fact table as partitioned by the date of its poll time."""
-    store.partitions["fact_weather_readings"] = ("updated_date",)
-    return store
-
-
-def with_updated_date(df: DataFrame) -> DataFrame:
-    """The rows with their poll date, the fact table's partition column."""
-    return df.withColumn("updated_date", F.to_date(F.col("updated_at")))
+    def _write(self, name: str, rows: DataFrame, version: int, mode: str) -> int:
+        rows = rows.select(*self.schemas[name].names)
+        if name in PARTITIONS:
+            column, time = PARTITIONS[name]
+            # One task a date, but for dates too large for it, which adaptive execution splits.
+            writer = rows.withColumn(column, F.to_date(time)).hint("rebalance", column).write.partitionBy(column)
+        else:
+            writer = rows.write
+        writer.mode(mode).parquet(self._path(name, version))
+        return version
+
+    def replace(self, name: str, rows: DataFrame) -> int:
+        """Make `rows` the whole table; returns the number of the new version."""
+        return self._write(name, rows, max(self._numbers(name), default=0) + 1, "errorifexists")
+
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Add rows to the table; returns the number of the version that has them."""
+        return self._write(name, rows, self.current_version(name) or 0, "append")

@@ -10,6 +10,8 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,24 +54,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The text of a small file."""
-    fs, hpath = _hadoop_path(spark, path)
-    stream = fs.open(hpath)
+@contextmanager
+def written_once(df: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """`df`, computed once into a new folder below `folder` that is removed afterwards."""
+    spark, path = df.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        yield spark.read.schema(df.schema).parquet(path)
     finally:
-        stream.close()
-
-
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file; fails if it exists."""
-    fs, hpath = _hadoop_path(spark, path)
-    stream = fs.create(hpath, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+        fs, hpath = _hadoop_path(spark, path)
+        fs.delete(hpath, True)
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str | None:

@@ -13,8 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoflow.operators import parse
-from meteoflow.plans.loading import load_parsed, warehouse_store
+from meteoflow.plans.loading import load_documents, warehouse_store
 from meteoflow.schemas import ENVELOPE
 from meteoflow.sources.store import TableStore
 from meteoflow.sources.tables import read_stream, scratch_dir, table_path
@@ -24,9 +23,7 @@ from meteoflow.streaming import ONCE, Trigger
 def load_batch(store: TableStore):
     """Batch function: parse, stage and load one micro-batch of raw documents."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        path = f"{store.root}/_staged/epoch={batch_id}"
-        parse.parse_documents(batch).drop("_airbyte_data").write.mode("overwrite").parquet(path)
-        load_parsed(store, store.spark.read.parquet(path), keep_newer_stored=True)
+        load_documents(store, batch, keep_newer_stored=True)
 
     return run
 

@@ -6,7 +6,8 @@ from documents import CLEAR_DAY, GOLDEN, doc, envelope
 from pyspark.sql import functions as F
 
 from meteoflow.operators import loading, parse
-from meteoflow.plans.loading import load_parsed, run_load, warehouse_store
+from meteoflow.plans import loading as plans
+from meteoflow.plans.loading import load_parsed, run_load, stored_facts_of, warehouse_store
 from meteoflow.schemas import FACT_COLUMNS
 
 
@@ -68,7 +69,7 @@ def test_load_audit_counts_and_rerun(spark, tmp_path):
     assert first["fact_weather_readings"] == stored + added
     assert store.read("observation_rejects").count() == parse.observation_rejects(parse.parse_documents(spark.read.parquet(raw_path))).count()
     # facts are partitioned by poll date
-    assert list((tmp_path / "fact_weather_readings").glob("w=*/updated_date=*"))
+    assert list((tmp_path / "fact_weather_readings").glob("v=*/updated_date=*"))
 
 
 def test_strict_mode_raises_before_writing(spark, scratch):
@@ -98,3 +99,36 @@ def test_fact_columns_are_the_table_schema(spark, scratch):
     store = warehouse_store(spark, scratch)
     added = load_parsed(store, parse.parse_documents(envelope(spark, GOLDEN)))
     assert added.columns == FACT_COLUMNS
+
+
+def test_a_second_load_reads_only_the_dates_of_its_batch(spark, scratch):
+    store = warehouse_store(spark, scratch)
+    load_parsed(store, parse.parse_documents(envelope(spark, GOLDEN)))
+    later = [dict(GOLDEN[0], updatedAt=f"2024-01-0{day}T09:00:00.000Z") for day in (2, 3, 4)]
+    load_parsed(store, parse.parse_documents(envelope(spark, later, start=10)))
+    batch = parse.parse_documents(envelope(spark, [later[1]], start=20))
+    stored = stored_facts_of(store, batch)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(updated_date" in plan or "PartitionFilters: [updated_date" in plan
+    assert {str(r["updated_at"])[:10] for r in stored.collect()} == {"2024-01-03"}
+    assert load_parsed(store, batch).count() == 0
+
+
+def test_a_load_leaves_no_parsed_copies(spark, tmp_path):
+    raw = tmp_path / "raw"
+    envelope(spark, GOLDEN).write.parquet(str(raw))
+    run_load(warehouse_store(spark, str(tmp_path / "wh")), str(raw))
+    assert not [p for p in (tmp_path / "wh").glob("_parsed/*")]
+
+
+def test_writing_jobs_write_what_they_return(spark, tmp_path):
+    folder = data_folder("odd")
+    root = str(tmp_path)
+    cities, conditions = plans.upsert_dim_city(spark, folder, root), plans.upsert_dim_condition(spark, folder, root)
+    added, rejects = plans.append_readings(spark, folder, root), plans.observation_rejects(spark, folder, root)
+    store = warehouse_store(spark, root, base=folder)
+    assert keys(store.read_appended("fact_weather_readings")) == keys(added) and added.count() > 0
+    for name, returned in (("dim_city", cities), ("dim_weather_condition", conditions), ("observation_rejects", rejects)):
+        assert sorted(store.read(name).collect(), key=str) == sorted(returned.collect(), key=str) and returned.count() > 0
+    assert plans.append_readings(spark, folder, root).count() == 0
+    assert plans.observation_rejects(spark, folder, root).count() == rejects.count()

@@ -6,10 +6,10 @@ import pytest
 from folders import data_folder
 from oracle import compare
 
-from meteoflow.plans import dashboard, feeder, loading, quality, reports
+from meteoflow.plans import dashboard, feeder, loading, quality, reports, upkeep
 
 SQL = Path(reports.__file__).resolve().parent / "sql"
-MODULES = (reports, dashboard, loading, quality, feeder)
+MODULES = (reports, dashboard, loading, quality, feeder, upkeep)
 
 # Means rounded half to even may differ by one unit in the last place when
 # the exact mean sits on a rounding midpoint and the SQL side divides in

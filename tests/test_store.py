@@ -1,4 +1,4 @@
-"""The versioned table store, the live polling job and the command line."""
+"""The versioned table store and the command line."""
 
 import os
 import subprocess
@@ -8,7 +8,6 @@ import pytest
 from folders import data_folder
 from pyspark.sql import functions as F
 
-from meteoflow.plans import feeder
 from meteoflow.schemas import DIM_CITY
 from meteoflow.sources.store import TableStore
 
@@ -32,29 +31,30 @@ def names(store):
     return sorted(r["city_name"] for r in store.read("dim_city").collect())
 
 
-@pytest.mark.parametrize("write", ["replace", "append"])
-@pytest.mark.parametrize("stage", ["no files", "some files", "all files", "half a manifest"])
-def test_a_write_that_stops_is_invisible_and_can_run_again(spark, tmp_path, monkeypatch, write, stage):
+@pytest.mark.parametrize("stage", ["no files", "some files"])
+def test_a_replacement_that_stops_is_invisible_and_can_run_again(spark, tmp_path, stage):
     store = TableStore(spark, str(tmp_path))
     store.replace("dim_city", cities(spark, "A"))
-
-    def stopped(*_):
-        folder = tmp_path / "dim_city" / "w=stopped"
-        if stage != "no files":
-            cities(spark, "lost").write.parquet(str(folder))
-        if stage == "some files":
-            (folder / "_SUCCESS").unlink()
-        if stage == "half a manifest":
-            (tmp_path / "dim_city" / "manifest-000002").write_text("alone\nw=stopped")
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(store, "_publish" if stage == "all files" else "_write", stopped)
-        with pytest.raises(RuntimeError):
-            getattr(store, write)("dim_city", cities(spark, "B"))
+    folder = tmp_path / "dim_city" / "v=000002"
+    folder.mkdir()
+    if stage == "some files":
+        cities(spark, "lost").write.mode("append").parquet(str(folder))
+        (folder / "_SUCCESS").unlink()
     assert names(store) == ["A"]
-    getattr(store, write)("dim_city", cities(spark, "B"))
-    assert names(store) == (["B"] if write == "replace" else ["A", "B"])
+    store.append("dim_city", cities(spark, "B"))
+    assert names(store) == ["A", "B"]
+    store.replace("dim_city", cities(spark, "C"))
+    assert names(store) == ["C"] and store.versions("dim_city") == [1, 3]
+
+
+def test_a_partitioned_table_is_one_scan_after_many_appends(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for day in range(1, 5):
+        row = spark.range(1).selectExpr(f"'r{day}' reading_id", f"timestamp_ntz'2024-01-0{day} 10:00:00' updated_at")
+        store.append("fact_weather_readings", spark.createDataFrame([], store.schemas["fact_weather_readings"]).unionByName(row, allowMissingColumns=True))
+    facts = store.read("fact_weather_readings")
+    assert facts.count() == 4 and facts.columns == store.schemas["fact_weather_readings"].names
+    assert facts._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
 
 
 def test_appends_layer_over_a_read_only_base(spark, tmp_path):
@@ -70,22 +70,6 @@ def test_appends_layer_over_a_read_only_base(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/dim_city.parquet").count() == base_rows
 
 
-def test_live_polling_writes_polls_once_and_stages_them(spark, tmp_path):
-    folder = data_folder("sf0.001")
-
-    def fetch(lat, lon):
-        # A made-up observation for every coordinate pair.
-        city = int(abs(lat * 1000)) + 10_000_000
-        return 200, f'{{"id": {city}, "name": "Polled", "main": {{"temp": 21.5}}}}', None
-
-    staged = feeder.poll_live_and_stage(spark, folder, str(tmp_path), fetch)
-    polled = TableStore(spark, str(tmp_path), base=folder).read_appended("fetched")
-    assert polled.count() > 0 and polled.filter("status = 200").count() == polled.count()
-    assert staged.filter(F.col("payload").contains('"Polled"')).count() > 0
-    before = spark.read.parquet(f"{folder}/staging.parquet").count()
-    assert staged.count() >= before
-
-
 def test_command_line_lists_and_runs_jobs(tmp_path):
     env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     listed = subprocess.run([sys.executable, "-m", "meteoflow", "list"], capture_output=True, text=True, env=env, timeout=300)
