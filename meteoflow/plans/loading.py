@@ -16,12 +16,15 @@ A rerun, also after a stop part-way, adds only what is missing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from meteoflow.operators import loading as ops
 from meteoflow.operators import parse
+from meteoflow.operators.ingest import utc_literal
 from meteoflow.plans.common import WAREHOUSE_TABLES, log, parsed_raw, require_tables
 from meteoflow.schemas import AUDIT, CHECK, DIM_CITY, DIM_CONDITION, ENVELOPE, FACT_COLUMNS, REJECTS
 from meteoflow.sources.store import TableStore
@@ -146,8 +149,9 @@ def stored_facts_of(store: TableStore, batch: DataFrame) -> DataFrame:
     base, own = store.layers("fact_weather_readings")
     parts = []
     if base is not None:
-        first, last = (F.lit(str(f(dates))).cast("timestamp_ntz") if dates else F.lit(None) for f in (min, max))
-        parts.append(base.where((F.col("updated_at") >= first) & (F.col("updated_at") < last + F.expr("interval 1 day"))))
+        first, after = (min(dates), max(dates) + dt.timedelta(days=1)) if dates else (dt.date.min, dt.date.min)
+        polled = F.col("updated_at")
+        parts.append(base.where((polled >= utc_literal(str(first))) & (polled < utc_literal(str(after)))))
     if own is not None:
         parts.append(own.where(F.col("updated_date").isin(dates)))
     parts = [part.select(*FACT_COLUMNS) for part in parts]

@@ -36,9 +36,16 @@ def current_run(store: TableStore) -> tuple[str, set[str]]:
     for row in store.read("finished_stages").collect():
         stages.setdefault(row["run"], set()).add(row["stage"])
     newest = max(stages, default=None)
-    if newest and stages[newest] < set(STAGES):
+    if newest and not stages[newest] >= set(STAGES):
         return newest, stages[newest]
-    return str(sync_time()), set()
+    run = str(sync_time())
+    record(store, run, "start")
+    return run, set()
+
+
+def record(store: TableStore, run: str, stage: str) -> None:
+    """Note that a run has finished a stage."""
+    store.append("finished_stages", store.spark.createDataFrame([(run, stage)], _TABLES["finished_stages"]).coalesce(1))
 
 
 def load_new_files(store: TableStore) -> None:
@@ -66,7 +73,7 @@ def refresh_operations(spark: SparkSession, folder: str, root: str | None = None
     run, finished = current_run(store)
     work: dict[str, Callable[[], object]] = {
         "poll": lambda: stage_polls(store, *(read_table(spark, folder, t) for t in ("locations", "gazetteer", "fetched")), run),
-        "replicate": lambda: append_changes(store, emitted_at),
+        "replicate": lambda: append_changes(store, emitted_at, once=True),
         "load": lambda: load_new_files(store),
     }
     for stage in STAGES:
@@ -74,5 +81,5 @@ def refresh_operations(spark: SparkSession, folder: str, root: str | None = None
             log.info("run %s: %s was finished before", run, stage)
             continue
         work[stage]()
-        store.append("finished_stages", spark.createDataFrame([(run, stage)], _TABLES["finished_stages"]).coalesce(1))
+        record(store, run, stage)
     return current_alerts(store)
