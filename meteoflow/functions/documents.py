@@ -73,9 +73,14 @@ def sent_fields(text: Column) -> Column:
     quoted = F.regexp_replace(strings, f"{_STRING}|-?[0-9][-+.0-9eE]*", '"$0"')
     read = F.map_entries(F.from_json(quoted, _TEXTS, {"allowUnquotedControlChars": "true"}))
     fields = F.transform(read, lambda e: F.struct(_plain_name(_as_sent(e["key"])).alias("key"), _as_sent(e["value"]).alias("value")))
-    names = F.transform(fields, lambda f: f["key"])
-    last = F.filter(fields, lambda f, i: F.array_position(F.reverse(names), f["key"]) == F.size(names) - i)
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), fields).otherwise(last)
+    return _once(fields, lambda all_fields: _once(F.transform(all_fields, lambda f: f["key"]), lambda names: F.when(
+        F.size(F.array_distinct(names)) == F.size(names), all_fields,
+    ).otherwise(F.filter(all_fields, lambda f, i: F.array_position(F.reverse(names), f["key"]) == F.size(names) - i))))
+
+
+def _once(value: Column, use) -> Column:
+    """use(value), with the value computed once however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _plain_name(quoted: Column) -> Column:

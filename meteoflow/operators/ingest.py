@@ -197,44 +197,46 @@ def ingest_digest(fetched: DataFrame) -> DataFrame:
     )
 
 
-def _rank(u: int, updated_at, tie, compact: bool):
-    tie_field = tie.cast("int" if compact else "string").alias("tie")
-    return F.struct(F.lit(u).alias("u"), updated_at.cast("timestamp_ntz").alias("updated_at"), tie_field).alias("rank")
+def _rank(u: int, updated_at, tie):
+    return F.struct(F.lit(u).alias("u"), updated_at.cast("timestamp_ntz").alias("updated_at"), tie.cast("int").alias("tie")).alias("rank")
 
 
-def poll_fields(updates: DataFrame, compact: bool = True) -> DataFrame:
-    """(city_id, key, value, rank) rows of accepted polls, updatedAt set from updated_at.
+def ranked_polls(updates: DataFrame) -> DataFrame:
+    """Distinct accepted polls as (city_id, updated_at, payload, tie).
 
-    Polls rank above stored fields and among themselves by poll time, then
-    by document text. With `compact`, exact copies are dropped first
-    (combined before the shuffle) and the text tie-break is replaced by the
-    dense rank of the document among the distinct documents of the same
-    city and poll time, so the exploded field rows do not each carry the
-    whole document. Without it the text itself is kept, as a stream needs
-    when ties can span batches.
+    tie orders the documents of one city and poll time by their text, so that
+    the field rows made of them need not carry the whole document.
+    """
+    keyed = updates.select(integral_id(F.col("payload")).alias("city_id"), "updated_at", "payload").distinct()
+    order = Window.partitionBy("city_id", "updated_at").orderBy("payload")
+    return keyed.select("*", F.dense_rank().over(order).alias("tie"))
+
+
+def poll_fields(polls: DataFrame) -> DataFrame:
+    """(city_id, key, value, rank, updated_at) rows of ranked polls, updatedAt set from updated_at.
+
+    Polls rank above stored fields and among themselves by poll time, then by document text.
     """
-    keyed = updates.select(integral_id(F.col("payload")).alias("city_id"), "updated_at", "payload")
-    if compact:
-        keyed = keyed.distinct()
-        order = Window.partitionBy("city_id", "updated_at").orderBy("payload")
-        keyed = keyed.select("*", F.dense_rank().over(order).alias("_tie"))
-    else:
-        keyed = keyed.select("*", F.col("payload").alias("_tie"))
     stamp = F.when(F.col("updated_at").isNotNull(), json_string(iso_millis_text(F.col("updated_at")))).otherwise(F.lit("null"))
     others = F.filter(sent_fields(F.col("payload")), lambda f: f["key"] != F.lit("updatedAt"))
     supplied = F.concat(others, F.array(F.struct(F.lit("updatedAt").alias("key"), stamp.alias("value"))))
-    return keyed.select(
-        "city_id", _rank(1, F.col("updated_at"), F.col("_tie"), compact), "updated_at", F.inline(supplied)
-    ).select("city_id", "key", "value", "rank", "updated_at")
+    return polls.select("city_id", _rank(1, F.col("updated_at"), F.col("tie")), "updated_at", F.inline(supplied)).select(
+        "city_id", "key", "value", "rank", "updated_at")
 
 
-def stored_fields(staging: DataFrame, compact: bool = True) -> DataFrame:
+def supplying_polls(updates: DataFrame) -> DataFrame:
+    """The accepted polls without those of which later ones replace every field."""
+    polls = ranked_polls(updates)
+    newest = poll_fields(polls).groupBy("city_id", "key").agg(F.max("rank").alias("rank"))
+    used = newest.select("city_id", F.col("rank.updated_at").alias("_at"), F.col("rank.tie").alias("_tie")).distinct()
+    same = polls["updated_at"].eqNullSafe(used["_at"]) & (polls["tie"] == used["_tie"])
+    return polls.join(used, (polls["city_id"] == used["city_id"]) & same, "left_semi").select("city_id", "updated_at", "payload")
+
+
+def stored_fields(staging: DataFrame) -> DataFrame:
     """(city_id, key, value, rank) rows of the stored documents; they rank below every poll."""
     return staging.select("city_id", F.inline(sent_fields(F.col("payload")))).select(
-        "city_id", "key", "value",
-        _rank(0, F.lit(None), F.lit(None), compact),
-        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
-    )
+        "city_id", "key", "value", _rank(0, F.lit(None), F.lit(None)), F.lit(None).cast("timestamp_ntz").alias("updated_at"))
 
 
 def merge_fields(fields: DataFrame) -> DataFrame:
@@ -266,7 +268,7 @@ def finish_merge(staging: DataFrame, merged: DataFrame) -> DataFrame:
 def upsert_current_state(staging: DataFrame, fetched: DataFrame) -> DataFrame:
     """The current-state collection after merging the accepted polls."""
     accepted, _ = split_outcomes(fetched)
-    fields = stored_fields(staging).unionByName(poll_fields(accepted))
+    fields = stored_fields(staging).unionByName(poll_fields(ranked_polls(accepted)))
     return finish_merge(staging, merge_fields(fields))
 
 

@@ -15,13 +15,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from meteoflow.schemas import TABLES
 from meteoflow.sources.tables import list_names, path_exists, table_path
 
-#: Tables partitioned by the date of a column, as {table: (partition column, time column)}.
-PARTITIONS = {"fact_weather_readings": ("updated_date", "updated_at")}
+#: Buckets of tables that are read for some cities at a time.
+BUCKETS = 64
+_BUCKET = ("bucket", IntegerType(), f"pmod(hash(city_id), {BUCKETS})")
+#: Partitioned tables, as {table: (partition column, its type, its value)}.
+PARTITIONS = {"fact_weather_readings": ("updated_date", DateType(), "to_date(updated_at)"),
+              "seen_polls": _BUCKET}
 
 
 class TableStore:
@@ -60,7 +64,7 @@ class TableStore:
         if version is None:
             return base, None
         if name in PARTITIONS:
-            schema = StructType([*schema.fields, StructField(PARTITIONS[name][0], DateType())])
+            schema = StructType([*schema.fields, StructField(*PARTITIONS[name][:2])])
         return base, self.spark.read.schema(schema).parquet(self._path(name, version))
 
     def read(self, name: str) -> DataFrame:
@@ -77,9 +81,9 @@ class TableStore:
     def _write(self, name: str, rows: DataFrame, version: int, mode: str) -> int:
         rows = rows.select(*self.schemas[name].names)
         if name in PARTITIONS:
-            column, time = PARTITIONS[name]
-            # One task a date, but for dates too large for it, which adaptive execution splits.
-            writer = rows.withColumn(column, F.to_date(time)).hint("rebalance", column).write.partitionBy(column)
+            column, _, value = PARTITIONS[name]
+            # One task a partition, but for those too large for it, which adaptive execution splits.
+            writer = rows.withColumn(column, F.expr(value)).hint("rebalance", column).write.partitionBy(column)
         else:
             writer = rows.write
         writer.mode(mode).parquet(self._path(name, version))

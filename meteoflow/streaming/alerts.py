@@ -3,8 +3,8 @@
 Readings are joined to the dimensions as they stand and folded into a
 streaming aggregate with one state row per city name: each column keeps
 its newest non-null value by (reading_time, updated_at, city_id), so a late
-reading only changes a value it is newer than. Changed cities are merged
-into the ``alert_snapshot`` table and the alert list is rebuilt from it.
+reading only changes a value it is newer than. Each batch adds the rows of
+changed cities to the ``alert_snapshot`` table, from which the alerts follow.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from meteoflow.schemas import FACT
 from meteoflow.sources.store import TableStore
 from meteoflow.sources.tables import read_stream, read_table, scratch_dir, table_path
 from meteoflow.streaming import EVERY_MINUTE, ONCE, Trigger
+from meteoflow.streaming.state import add_changes, changing, in_force
 
 
 def _snapshot_schema(spark, cities, conditions):
@@ -25,21 +26,21 @@ def _snapshot_schema(spark, cities, conditions):
 
 
 def merge_snapshot(store: TableStore):
-    """Batch function: merge changed cities into the snapshot and rebuild the alerts."""
+    """Batch function: put the new snapshot rows of changed cities in force."""
     def run(changed: DataFrame, batch_id: int) -> None:
-        old = store.read("alert_snapshot")
-        kept = old.join(changed.select("city_name"), "city_name", "left_anti")
-        store.replace("alert_snapshot", kept.unionByName(changed.select(*old.columns)))
-        store.replace("alerts", operations.operational_alerts(store.read("alert_snapshot")))
+        add_changes(store, "alert_snapshot", "city_name", changed, batch_id)
 
     return run
 
 
 def alert_store(spark: SparkSession, root: str, cities: DataFrame, conditions: DataFrame) -> TableStore:
-    """The TableStore holding the alert snapshot and the alert list."""
-    snapshot = _snapshot_schema(spark, cities, conditions)
-    alerts = operations.operational_alerts(spark.createDataFrame([], snapshot)).schema
-    return TableStore(spark, root, schemas={"alert_snapshot": snapshot, "alerts": alerts})
+    """The TableStore holding the snapshot of every city."""
+    return TableStore(spark, root, schemas={"alert_snapshot": changing(_snapshot_schema(spark, cities, conditions))})
+
+
+def current_alerts(store: TableStore) -> DataFrame:
+    """The alerts that hold with the readings streamed so far."""
+    return operations.operational_alerts(in_force(store, "alert_snapshot", "city_name"))
 
 
 def start_alerts(store: TableStore, fact_path: str, cities: DataFrame, conditions: DataFrame, checkpoint: str, trigger: Trigger = EVERY_MINUTE, max_files_per_trigger: int | None = None):
@@ -62,4 +63,4 @@ def stream_alerts(spark: SparkSession, folder: str, root: str | None = None) ->
     store = alert_store(spark, root, cities, conditions)
     query = start_alerts(store, table_path(spark, folder, "fact_weather_readings"), cities, conditions, f"{root}/_checkpoint", ONCE)
     query.awaitTermination()
-    return store.read("alerts")
+    return current_alerts(store)

@@ -32,6 +32,7 @@ def key_set(df):
 
 
 def test_stream_load_equals_batch_and_restarts_cleanly(spark, tmp_path):
+    # Newest emit times first, so older documents keep arriving after newer ones.
     folder = data_folder("sf0.01")
     raw = spark.read.parquet(f"{folder}/raw_weather.parquet")
     source = str(tmp_path / "raw")
@@ -43,6 +44,9 @@ def test_stream_load_equals_batch_and_restarts_cleanly(spark, tmp_path):
     expected = loading.append_readings(parse.parse_documents(raw), spark.read.parquet(f"{folder}/fact_weather_readings.parquet"))
     assert key_set(added) == key_set(expected)
     assert added.count() == added.select("city_id", "updated_at").distinct().count()
+    parsed = parse.parse_documents(raw)
+    for name, upsert in (("dim_city", loading.upsert_dim_city), ("dim_weather_condition", loading.upsert_dim_condition)):
+        assert rows(store.read(name).toPandas()) == rows(upsert(spark.read.parquet(f"{folder}/{name}.parquet"), parsed).toPandas())
     # A restart over the same files and checkpoint adds nothing.
     warehouse_load.start_warehouse_load(store, source, checkpoint).awaitTermination()
     assert store.read_appended("fact_weather_readings").count() == added.count()
@@ -59,7 +63,7 @@ def test_stream_current_state_is_independent_of_batching(spark, tmp_path):
     split_into_files(fetched.withColumn("_h", F.abs(F.hash("location")) % 3), source, "_h", [1, 2])
     store = current_state.state_store(spark, str(tmp_path / "st"), base=folder)
     current_state.start_current_state(store, source, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
-    got = {r["city_id"]: (r["updated_at"], r["payload"]) for r in store.read("staging").collect()}
+    got = {r["city_id"]: (r["updated_at"], r["payload"]) for r in current_state.current_collection(store).collect()}
     want = {r["city_id"]: (r["updated_at"], r["payload"]) for r in ingest.upsert_current_state(staging, fetched).collect()}
     assert got == want
 
@@ -76,7 +80,7 @@ def test_stream_alerts_equal_batch_alerts(spark, tmp_path):
 
     alerts.start_alerts(store, source, cities, conditions, str(tmp_path / "ckpt"), ONCE, max_files_per_trigger=1).awaitTermination()
     want = operations.operational_alerts(latest.latest_snapshot(operations_feed(fact, cities, conditions, keep_city_id=True)))
-    assert rows(store.read("alerts").toPandas()) == rows(want.toPandas())
+    assert rows(alerts.current_alerts(store).toPandas()) == rows(want.toPandas())
 
 
 def test_stream_extreme_events_equal_batch(spark, tmp_path):
@@ -94,21 +98,6 @@ def test_stream_extreme_events_equal_batch(spark, tmp_path):
     assert rows(got.toPandas()) == rows(want.toPandas())
 
 
-def test_stream_dimensions_equal_one_load_even_when_old_documents_arrive_late(spark, tmp_path):
-    folder = data_folder("sf0.01")
-    raw = spark.read.parquet(f"{folder}/raw_weather.parquet")
-    source = str(tmp_path / "raw")
-    # Newest emit times first, so older documents keep arriving after newer ones.
-    split_into_files(raw, source, "_airbyte_emitted_at", ["2025-07-25", "2025-08-05", "2025-08-20"])
-    store = warehouse_load.warehouse_store(spark, str(tmp_path / "wh"), base=folder)
-    warehouse_load.start_warehouse_load(store, source, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
-    p = parse.parse_documents(raw)
-    cities = spark.read.parquet(f"{folder}/dim_city.parquet")
-    conditions = spark.read.parquet(f"{folder}/dim_weather_condition.parquet")
-    assert rows(store.read("dim_city").toPandas()) == rows(loading.upsert_dim_city(cities, p).toPandas())
-    assert rows(store.read("dim_weather_condition").toPandas()) == rows(loading.upsert_dim_condition(conditions, p).toPandas())
-
-
 def test_streams_resume_from_their_checkpoints(spark, tmp_path):
     folder = data_folder("odd")
     fact = spark.read.parquet(f"{folder}/fact_weather_readings.parquet")
@@ -136,7 +125,32 @@ def test_streams_resume_from_their_checkpoints(spark, tmp_path):
     full_fact = spark.read.parquet(f"{folder}/fact_weather_readings.parquet")
     full_polls = spark.read.parquet(f"{folder}/fetched.parquet")
     want = operations.operational_alerts(latest.latest_snapshot(operations_feed(full_fact, cities, conditions, keep_city_id=True)))
-    assert rows(alert_store.read("alerts").toPandas()) == rows(want.toPandas())
-    got = {r["city_id"]: (r["updated_at"], r["payload"]) for r in state.read("staging").collect()}
+    assert rows(alerts.current_alerts(alert_store).toPandas()) == rows(want.toPandas())
+    got = {r["city_id"]: (r["updated_at"], r["payload"]) for r in current_state.current_collection(state).collect()}
     expected = {r["city_id"]: (r["updated_at"], r["payload"]) for r in ingest.upsert_current_state(staging, full_polls).collect()}
     assert got == expected
+
+
+def test_a_batch_writes_only_the_cities_it_touches(spark, tmp_path, monkeypatch):
+    # Made-up polls of two cities in a collection of fifty; the state is rewritten after every second batch.
+    import datetime as dt
+
+    from meteoflow.schemas import FETCHED, STAGING
+    from meteoflow.streaming import state
+
+    for module in (state, current_state):
+        monkeypatch.setattr(module, "REWRITE_EVERY", 2)
+    when = dt.datetime(2025, 9, 1)
+    staging = spark.createDataFrame([(i, when, f'{{"id": {i}, "a": 1.0}}') for i in range(50)], STAGING)
+    staging.write.parquet(str(tmp_path / "in" / "staging.parquet"))
+    store = current_state.state_store(spark, str(tmp_path / "st"), base=str(tmp_path / "in"))
+    merge, seen = current_state.merge_batch(store), []
+    batches = [[(7, '{"id": 7, "b": 2.50}', 3), (8, '{"id": 8, "a": 5}', 1)], [(7, '{"id": 7, "b": 1, "c": 1}', 2)],
+               [(7, '{"id": 7, "b": 3.0, "d": 0}', 1)], []]
+    for number, polls in enumerate(batches):
+        rows = [(str(city), 200, text, when + dt.timedelta(hours=hour), None) for city, text, hour in polls]
+        merge(spark.createDataFrame(rows, FETCHED), number)
+        seen += rows
+        assert store.read("merged_cities").count() <= 3
+        want = ingest.upsert_current_state(staging, spark.createDataFrame(seen, FETCHED))
+        assert sorted(map(tuple, current_state.current_collection(store).collect())) == sorted(map(tuple, want.collect()))
