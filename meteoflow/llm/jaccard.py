@@ -28,6 +28,8 @@ PERCENT = 80
 FREQUENT_FROM, FREQUENT_SHINGLES = 60, 50_000
 #: A batch of documents reports shingles that so many of them hold.
 _REPORTED_FROM = 4
+#: Signatures of a set that a comparison looks back on, to tell whether it was made before.
+_EARLIER = 8
 #: 64-bit words of the bitmap that bounds how much two sets differ.
 _WORDS = 16
 
@@ -130,6 +132,22 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(verify, "a long, b long"))
 
 
+def _groups_to_compare(rows: DataFrame) -> DataFrame:
+    """The rows (signature, name, root) of groups that hold several components, with each set's `earlier` signatures.
+
+    Sets that resemble each other share hundreds of signatures. Of groups with
+    the same sets one is kept; and where two sets meet again, their earlier
+    signatures have one in common, so that the pair can be left out.
+    """
+    behind = Window.partitionBy("signature")
+    mixed = rows.select("*", F.min("root").over(behind).alias("low"), F.max("root").over(behind).alias("high")).where("low < high")
+    mixed = finished(mixed.select("signature", "name", "root"))
+    members = mixed.groupBy("signature").agg(F.sum(F.xxhash64("name").cast("decimal(38,0)")).alias("all"), F.count("*").alias("n"))
+    kept = members.groupBy("all", "n").agg(F.min("signature").alias("signature"))
+    before = Window.partitionBy("name").orderBy("signature").rowsBetween(-_EARLIER, -1)
+    return mixed.join(kept.select("signature"), "signature", "left_semi").withColumn("earlier", F.collect_list("signature").over(before))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of `documents` (doc_id, text).
 
@@ -165,10 +183,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
     rows = (groups.select("signature", "name").distinct().join(roots.withColumnRenamed("node", "name"), "name", "left")
             .select("signature", "name", F.coalesce("root", "name").alias("root")))
-    mixed = rows.select("*", F.min("root").over(behind).alias("low"), F.max("root").over(behind).alias("high")).where("low < high")
-    mixed = finished(mixed.select("signature", "name", "root").join(outline, "name"))
+    mixed = finished(_groups_to_compare(rows).join(outline, "name"))
     pairs = (mixed.alias("x").join(mixed.alias("y"), (F.col("x.signature") == F.col("y.signature"))
-                                   & (F.col("x.root") < F.col("y.root")) & _near("x", "y"))
+                                   & (F.col("x.root") < F.col("y.root")) & _near("x", "y") & ~F.arrays_overlap("x.earlier", "y.earlier"))
              .select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).distinct())
     links = linked.union(_verified(pairs, whole))
     copies = sets.where("n > 0").select("doc_id", "name")
