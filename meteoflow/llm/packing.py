@@ -32,8 +32,9 @@ GROUP_PIECES = 25_000
 #: Distinct words, and runs of text between blanks, whose ids a Python worker remembers.
 REMEMBERED = 600_000
 
-#: Texts of these characters are cut into words here; all others go to the tokenizer whole.
-_PLAIN = re.compile("[\t\n\r -~\u00a1-\u024f]*")
+#: Texts of these characters are cut into words here; all others go to the tokenizer whole. A few capitals up to
+#: U+024F have small letters beyond it, which the word pattern does not know.
+_PLAIN = re.compile("[\t\n\r -~" + "".join(c for c in map(chr, range(0xA1, 0x250)) if max(c.lower()) < "\u0250") + "]*")
 #: The word pattern of the tokenizer for lower-cased plain text.
 _WORD = re.compile("[a-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9\u00b2\u00b3\u00b9\u00bc-\u00be]"
                    "|[^\\sa-z0-9\u00aa\u00b2\u00b3\u00b5\u00b9\u00ba\u00bc-\u00be\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")

@@ -200,6 +200,17 @@ def test_best_fit_respects_every_capacity(rule):
         assert (offset[own][order] == np.r_[0, np.cumsum(lengths[own][order])[:-1]]).all()
 
 
+def test_ids_of_random_texts_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    own, plain = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    pick, letters = random.Random(6), [*map(chr, range(0x20, 0x7F)), *map(chr, range(0xA0, 0x250)), *"\n\t   "]
+    texts = [f"a{c}b {c}" for c in letters] + ["".join(pick.choices(letters, k=30)) for _ in range(3000)]
+    for text in texts:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packed_ids_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
