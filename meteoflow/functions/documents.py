@@ -15,7 +15,6 @@ from meteoflow.functions import casts
 from meteoflow.functions.labels import json_string
 
 _ID_ONLY = StructType([StructField("id", StringType()), StructField("_corrupt_record", StringType())])
-_STRICT = {"allowSingleQuotes": "false"}
 _TEXTS = "map<string, string>"
 
 #: Marks for an escaped backslash, an escaped quote, any other backslash, and the ends of a string.
@@ -44,9 +43,14 @@ def is_one_value(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object, and holds nothing else; names may repeat."""
-    parsed = F.from_json(text, _TEXTS, _STRICT).isNotNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.coalesce(parsed, F.lit(False)) & is_one_value(text)
+    """True when the text parses as one JSON object, and holds nothing else; names may repeat.
+
+    The reader behind `is_one_value` also takes single quotes and control
+    characters in strings: once proper strings are gone, no quote may be left.
+    """
+    rest = F.regexp_replace(_replaced(text, [("\\\\", ""), ('\\"', "")]), r'"[^"\x00-\x1F]*"', "")
+    proper = F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & ~rest.rlike("[\"']")
+    return F.coalesce(proper, F.lit(False)) & is_one_value(text)
 
 
 def integral_id(text: Column) -> Column:
