@@ -25,8 +25,14 @@ def test_no_python_udf_and_no_cartesian_product(spark, job):
 
 
 def test_raw_json_is_parsed_once_per_query(spark):
-    for job in (loading.extract_readings, loading.append_readings, quality.raw_repeats, loading.upsert_dim_city):
-        assert plan_text(job(spark, data_folder("sf0.001"))).count("from_json(") == 1, job.__name__
+    folder = data_folder("sf0.001")
+    for job in (loading.extract_readings, quality.raw_repeats):
+        assert plan_text(job(spark, folder)).count("from_json(") == 1, job.__name__
+    # These jobs return what they wrote, so the plan of the write itself is looked at.
+    for step, table in ((loading.ops.append_readings, "fact_weather_readings"), (loading.ops.upsert_dim_city, "dim_city")):
+        stored, parsed = loading.read_table(spark, folder, table), loading.parsed_raw(spark, folder)
+        result = step(parsed, stored) if table == "fact_weather_readings" else step(stored, parsed)
+        assert plan_text(result).count("from_json(") == 1, step.__name__
 
 
 def test_scans_read_only_needed_columns(spark):
