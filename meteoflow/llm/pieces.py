@@ -38,6 +38,7 @@ class PieceEncoder:
         # Each piece with its ids and score, and each start of a piece that is none itself as an empty entry.
         self._starts: dict[str, tuple] = {piece[:n]: () for piece in pieces for n in range(1, len(piece))}
         self._starts |= {piece: ((i,), score) for piece, (i, score) in pieces.items()}
+        self._longest = max(map(len, pieces), default=1)
         self._unknown = min((score for _, score in pieces.values()), default=0.0) - 10
         # A space after another character starts a word of its own unless some piece spans the two.
         self._cuts = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
@@ -56,31 +57,28 @@ class PieceEncoder:
 
     def stream(self, characters: str) -> Iterator[list[int]]:
         """Runs of ids of text in which spaces are written as `SPACE`, each given out once it is certain."""
-        starts, lowest = self._starts, -float("inf")
+        starts, n, lowest = self._starts, len(characters), -float("inf")
         first = 0  # all before it has been given out
-        best, back = [0.0], [(0, ())]  # of the positions from `first` on
-        for at in range(len(characters)):
+        best, back = [0.0], [(0, ())]  # of the positions from `first` on, up to the last that a piece can reach
+        room = [lowest] * self._longest, [None] * self._longest
+        for at in range(n):
+            if len(best) <= at - first + self._longest:
+                best += room[0]
+                back += room[1]
             here, end = best[at - first], at + 1
             found = starts.get(characters[at])
-            if not found:
+            if not found and here + self._unknown > best[end - first]:
                 raw = characters[at].encode(errors="replace")
-                steps = [(end, here + self._unknown, tuple(self._bytes[b] for b in raw))]
-            else:
-                steps = []
+                best[end - first], back[end - first] = here + self._unknown, (at, tuple([self._bytes[b] for b in raw]))
             while found is not None:
-                if found:
-                    steps.append((end, here + found[1], found[0]))
+                if found and here + found[1] > best[end - first]:
+                    best[end - first], back[end - first] = here + found[1], (at, found[0])
                 end += 1
-                found = starts.get(characters[at:end]) if end <= len(characters) else None
-            for end, score, ids in steps:
-                while len(best) <= end - first:
-                    best.append(lowest)
-                    back.append(None)
-                if score > best[end - first]:
-                    best[end - first], back[end - first] = score, (at, ids)
-            last = at + 1 == len(characters)
-            if last or at - first >= COMMIT_EVERY and at % COMMIT_EVERY == 0:
-                live = {i + first for i in range(at + 1 - first, len(best)) if back[i] is not None}
+                if end > n:
+                    break
+                found = starts.get(characters[at:end])
+            if at + 1 == n or at - first >= COMMIT_EVERY and at % COMMIT_EVERY == 0:
+                live = {n} if at + 1 == n else {i + first for i in range(at + 1 - first, len(best)) if back[i] is not None}
                 while len(live) > 1:
                     latest = max(live)
                     live.remove(latest)
