@@ -1,13 +1,15 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-As in a suffix array built by bucket-pointer refinement, positions first fall
-into buckets by a short q-gram, and buckets are split by what follows at
-later offsets, until all strings of a bucket agree over the full length.
-Only positions that can matter are sorted: each window of full length is
-represented by its smallest q-gram, and a run of neighbouring windows with
-the same one is a single entry. A bucket with one entry is done, one whose
-entries agree in all their bytes is done as well, and only mixed buckets are
-refined down to single windows.
+Positions fall into buckets by a q-gram, and buckets are refined as in a
+suffix array built by bucket pointers: positions are sorted on the buckets of
+the positions a fixed distance after them, and the finer buckets serve the
+next, twice as long, distance until they stand for strings of full length.
+
+Only positions that can matter are sorted. Each window of full length goes to
+the bucket of its smallest 64-byte gram, and a run of neighbouring windows
+with the same one is a single entry. A bucket with one entry is done, one
+whose entries agree in all their bytes is done as well, and only mixed
+buckets are refined down to single windows.
 """
 
 from __future__ import annotations
@@ -24,10 +26,12 @@ from meteoflow.llm.bytestrings import Hashes, mix, pieces
 from meteoflow.llm.steps import finished
 
 LENGTH, GRAM = 200, 64
+#: Length of the strings that the first buckets stand for; doubled with each refinement up to LENGTH.
+FIRST_DEPTH = 25
 #: A mixed bucket with more distinct entries is refined across tasks instead of inside one.
 LARGEST_BUCKET = 20_000
-_PLACE = np.uint64((1 << 28) - 1)
-_RUN_SCHEMA = "key long, start int, n int, gram long, entry long"
+_PLACE = np.uint64((1 << 31) - 1)
+_RUN_SCHEMA = "key long, start int, n int, gram long, entry long, others array<struct<key: long, start: int>>"
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -59,98 +63,145 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def _runs(documents: DataFrame) -> DataFrame:
-    """The runs of every text; `key` names the text."""
+    """The runs of every text; `key` names the text.
+
+    Runs of one batch with the same entry are one row: the first with its
+    place, the rest in `others`, which is null for a single run.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
-            for row, data, offsets in pieces(batch.column("text")):
-                text, start, n, gram, entry = window_runs(data, offsets)
-                yield pa.RecordBatch.from_pydict({"key": pa.array(keys[row + text]), "start": pa.array(start.astype(np.int32)),
-                                                  "n": pa.array(n.astype(np.int32)), "gram": pa.array(gram), "entry": pa.array(entry)})
+            found = [(row + text, *rest) for row, data, offsets in pieces(batch.column("text"))
+                     for text, *rest in [window_runs(data, offsets)]]
+            if not found:
+                continue
+            row, start, n, gram, entry = map(np.concatenate, zip(*found))
+            order = np.lexsort((entry, gram))
+            key, start, n, gram, entry = keys[row[order]], start[order].astype(np.int32), n[order].astype(np.int32), gram[order], entry[order]
+            new = np.r_[True, (gram[1:] != gram[:-1]) | (entry[1:] != entry[:-1])][:len(gram)]
+            first = np.flatnonzero(new)
+            sizes = np.diff(np.r_[first, len(new)]) - 1
+            places = pa.StructArray.from_arrays([pa.array(key[~new]), pa.array(start[~new])], ["key", "start"])
+            others = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), places, mask=pa.array(sizes == 0))
+            yield pa.RecordBatch.from_pydict({
+                "key": pa.array(key[first]), "start": pa.array(start[first]), "n": pa.array(n[first]),
+                "gram": pa.array(gram[first]), "entry": pa.array(entry[first]), "others": others})
 
     return documents.mapInArrow(cut, _RUN_SCHEMA)
 
 
 def _with_bytes(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """The entries (key, start, n, gram, copies) with the bytes that their windows cover."""
+    """The entries (key, start, n, gram, copies) with the bytes that their windows cover. Equal texts are read once."""
     listed = entries.groupBy("key").agg(F.collect_list(F.struct("start", "n", "gram", "copies")).alias("found"))
-    return documents.join(listed, "key").select("key", F.col("text").cast("binary").alias("text"), F.explode("found").alias("f")).select(
+    return documents.dropDuplicates(["key"]).join(listed, "key").select("key", F.col("text").cast("binary").alias("text"), F.explode("found").alias("f")).select(
         "key", "f.start", "f.n", "f.gram", "f.copies", F.substring("text", F.col("f.start") + 1, F.col("f.n") + LENGTH - 1).alias("bytes"))
 
 
-def _names(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """(name of each window, row it belongs to) over all rows of a batch with `bytes`."""
-    names, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for row, data, offsets in pieces(batch.column("bytes")):
-        own = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        at = np.arange(len(data) - LENGTH + 1)
-        at = at[at + LENGTH <= offsets[own[at] + 1]]
-        names.append(Hashes(data).grams(LENGTH)[at])
-        rows.append(row + own[at])
-    return np.concatenate(names), np.concatenate(rows)
+def window_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(position, bucket) of every string of full length that lies inside one text; equal strings share a bucket.
+
+    A bucket is named by the place of its first member in the order of all
+    positions, so the parts of a refined bucket get names of their own.
+    """
+    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+    at, depth = np.flatnonzero(left >= FIRST_DEPTH), FIRST_DEPTH
+    bucket = np.zeros(len(data), np.int64)
+    grams = Hashes(data).grams(FIRST_DEPTH)[at]
+    order = np.argsort(grams)
+    bucket[at[order]] = _firsts(grams[order])
+    while depth < LENGTH:
+        at = at[left[at] >= 2 * depth]
+        several = np.bincount(bucket[at], minlength=1) > 1
+        mixed = at[several[bucket[at]]]
+        pairs = bucket[mixed] << 32 | bucket[mixed + depth]
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        bucket[mixed[order]] = (pairs >> 32) + _firsts(pairs) - _firsts(pairs >> 32)
+        depth *= 2
+    return at, bucket[at]
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """For each of the sorted values, the place of the first one equal to it."""
+    new = np.r_[True, values[1:] != values[:-1]][:len(values)]
+    return np.maximum.accumulate(np.where(new, np.arange(len(values)), 0))
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by `gram`, cut anew so that no gram is spread over two batches."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        grams = batch.column("gram").to_numpy()
+        if not len(grams):
+            continue
+        last = int(np.searchsorted(grams, grams[-1]))
+        if last or held and held[-1].column("gram")[-1].as_py() != grams[0]:
+            yield from pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks().to_batches()
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def _repeated_in_buckets(entries: DataFrame) -> DataFrame:
     """(key, start, n) of the windows of single entries that another entry of their bucket holds too."""
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, starts, copies, names, rows, seen = [], [], [], [], [], 0
-        for batch in batches:
-            name, row = _names(batch)
-            names.append(name)
-            rows.append((row + seen).astype(np.int32))
-            seen += batch.num_rows
-            for into, column in ((keys, "key"), (starts, "start"), (copies, "copies")):
-                into.append(batch.column(column).to_numpy())
-        if not seen:
-            return
-        keys, starts, copies, names, rows = map(np.concatenate, (keys, starts, copies, names, rows))
-        order = np.argsort(names, kind="stable")
-        same = names[order[1:]] == names[order[:-1]]
-        again = np.zeros(len(names), bool)
-        again[order[1:][same]] = again[order[:-1][same]] = True
-        at = np.arange(len(rows)) - np.searchsorted(rows, rows)  # the window's place in its entry
-        use = np.flatnonzero(again & (copies[rows] == 1))
-        row, at = rows[use], at[use]
-        first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)][:len(use)])
-        n = np.diff(np.r_[first, len(use)])
-        yield pa.RecordBatch.from_pydict({"key": pa.array(keys[row[first]]), "start": pa.array((starts[row[first]] + at[first]).astype(np.int32)),
-                                          "n": pa.array(n.astype(np.int32))})
-
-    return entries.repartition("gram").mapInArrow(refine, "key long, start int, n int")
+        for batch in _whole_buckets(batches):
+            lengths = np.array([len(b) for b in batch.column("bytes").to_pylist()])
+            offsets = np.r_[0, np.cumsum(lengths)]
+            at, bucket = window_buckets(np.frombuffer(b"".join(batch.column("bytes").to_pylist()), np.uint8), offsets)
+            row = np.searchsorted(offsets, at, side="right") - 1
+            again = np.bincount(bucket, minlength=1)[bucket] > 1
+            use = again & (batch.column("copies").to_numpy()[row] == 1)
+            row, at = row[use], at[use]
+            first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)][:len(at)])
+            start = batch.column("start").to_numpy()[row[first]] + at[first] - offsets[row[first]]
+            yield pa.RecordBatch.from_pydict({
+                "key": pa.array(batch.column("key").to_numpy()[row[first]]), "start": pa.array(start.astype(np.int32)),
+                "n": pa.array(np.diff(np.r_[first, len(at)]).astype(np.int32))})
+
+    return entries.repartition("gram").sortWithinPartitions("gram").mapInArrow(refine, "key long, start int, n int")
 
 
 def _repeated_across_tasks(entries: DataFrame) -> DataFrame:
-    """The same for buckets of any size: every window is a row."""
+    """The same for buckets of any size: every window is a row, in the bucket of its first half, split by that of its second."""
+    half = LENGTH // 2
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, rows = _names(batch)
-            at = np.arange(len(rows)) - np.searchsorted(rows, rows)
-            yield pa.RecordBatch.from_pydict({
-                "name": pa.array(names.view(np.int64)), "key": pa.array(batch.column("key").to_numpy()[rows]),
-                "start": pa.array((batch.column("start").to_numpy()[rows] + at).astype(np.int32)),
-                "single": pa.array(batch.column("copies").to_numpy()[rows] == 1)})
+            keys, starts, copies = (batch.column(c).to_numpy() for c in ("key", "start", "copies"))
+            for row, data, offsets in pieces(batch.column("bytes")):
+                own = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+                at = np.flatnonzero(offsets[own + 1] - np.arange(len(data)) >= LENGTH)
+                own, buckets = own[at], Hashes(data).grams(half).view(np.int64)
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array(buckets[at]), "later": pa.array(buckets[at + half]), "key": pa.array(keys[row + own]),
+                    "start": pa.array((starts[row + own] + at - offsets[own]).astype(np.int32)), "single": pa.array(copies[row + own] == 1)})
 
-    windows = entries.mapInArrow(spread, "name long, key long, start int, single boolean")
-    often = windows.groupBy("name").agg(F.count("*").alias("c")).where("c > 1").select("name")
-    return windows.where("single").join(often, "name").select("key", "start", F.lit(1).alias("n"))
+    windows = entries.mapInArrow(spread, "bucket long, later long, key long, start int, single boolean")
+    often = windows.groupBy("bucket", "later").agg(F.count("*").alias("c")).where("c > 1").select("bucket", "later")
+    return windows.where("single").join(often, ["bucket", "later"]).select("key", "start", F.lit(1).alias("n"))
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """(key, start, n): runs of windows of `documents` (key, text) that occur elsewhere too."""
     runs = _runs(documents)
-    buckets = (runs.groupBy("gram").agg(F.count("*").alias("size"), F.min("entry").alias("low"), F.max("entry").alias("high"))
+    size = F.sum(F.when(F.col("others").isNull(), 1).otherwise(1 + F.size("others")))
+    buckets = (runs.groupBy("gram").agg(size.alias("size"), F.min("entry").alias("low"), F.max("entry").alias("high"))
                .where("size > 1").select("gram", (F.col("low") == F.col("high")).alias("alike")))
     found = finished(runs.join(buckets, "gram"))
     entries = (found.where("NOT alike").groupBy("gram", "entry")
-               .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one")))
+               .agg(size.alias("copies"), F.min(F.struct("key", "start", "n")).alias("one")))
     entries = finished(entries.select("gram", "entry", "copies", "one.*"))
-    whole = found.where("alike").select("key", "start", "n").union(
-        found.where("NOT alike").join(entries.where("copies > 1").select("gram", "entry"), ["gram", "entry"]).select("key", "start", "n"))
+    # An entry that one batch holds twice is known to be repeated; only the others have to look for their copies.
+    single = found.where("NOT alike AND others IS NULL").join(entries.where("copies > 1").select("gram", "entry"), ["gram", "entry"])
+    several = found.where("others IS NOT NULL").select("n", F.explode("others").alias("other")).select("other.key", "other.start", "n")
+    whole = (found.where("alike OR others IS NOT NULL").select("key", "start", "n")
+             .union(several).union(single.select("key", "start", "n")))
     large = entries.groupBy("gram").agg(F.count("*").alias("c")).where(F.col("c") > LARGEST_BUCKET).select("gram", F.lit(True).alias("large"))
-    texts = finished(_with_bytes(documents, entries).dropDuplicates(["key", "start"]).join(large, "gram", "left"))
+    texts = finished(_with_bytes(documents, entries).join(large, "gram", "left"))
     return (whole.union(_repeated_in_buckets(texts.where("large IS NULL")))
             .union(_repeated_across_tasks(texts.where("large"))))
 
@@ -208,14 +259,16 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     A cut can fall inside a character; what is left of it is dropped.
     """
-    place = documents.columns.index("text")
+    names = documents.columns
+    place = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text if not found else keep_rest(text.encode(), found)[0].decode(errors="ignore")
-                     for text, found in zip(batch.column(place).to_pylist(), batch.column("repeats").to_pylist())]
-            kept = batch.select(range(batch.num_columns - 1))
-            yield kept.set_column(place, "text", pa.array(texts, pa.string()))
+                     for text, found in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist())]
+            columns = [batch.column(f"column_{i}") if i != place else pa.array(texts, pa.string()) for i in range(len(names))]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    found = with_repeats(documents)
-    return found.select(*[F.col(f"`{c}`") for c in documents.columns], "repeats").mapInArrow(cut, documents.schema)
+    # Under plain names no column of the caller's can clash with those added here.
+    plain = documents.toDF(*["text" if i == place else f"column_{i}" for i in range(len(names))])
+    return with_repeats(plain).mapInArrow(cut, documents.schema)

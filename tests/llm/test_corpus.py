@@ -75,7 +75,9 @@ def test_similar_sets_share_a_signature():
             assert len(np.intersect1d(one, other))
 
 
-def test_repeated_strings_equal_brute_force(spark):
+@pytest.mark.parametrize("largest_bucket", [repeats.LARGEST_BUCKET, 0])
+def test_repeated_strings_equal_brute_force(spark, monkeypatch, largest_bucket):
+    monkeypatch.setattr(repeats, "LARGEST_BUCKET", largest_bucket)
     texts = made_up(12)
     raw = [(t or "").encode() for t in texts]
     counts = Counter(r[i:i + 200] for r in raw for i in range(len(r) - 199))
@@ -91,6 +93,26 @@ def test_repeated_strings_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == expected
 
 
+def test_refined_buckets_hold_equal_strings():
+    pick = random.Random(5)
+    parts = [bytes(pick.choice(b"ab") for _ in range(pick.randrange(1, 90))) for _ in range(6)]
+    texts = [b"".join(pick.choice(parts) for _ in range(pick.randrange(1, 14))) for _ in range(60)] + [b"", b"a" * 700, b"a" * 199]
+    offsets, data = np.cumsum([0, *map(len, texts)]), b"".join(texts)
+    at, bucket = repeats.window_buckets(np.frombuffer(data, np.uint8), offsets)
+    assert at.tolist() == [o + i for o, t in zip(offsets, texts) for i in range(len(t) - repeats.LENGTH + 1)]
+    strings = [data[i:i + repeats.LENGTH] for i in at]
+    assert len(set(zip(strings, bucket.tolist()))) == len(set(strings)) == len(set(bucket.tolist()))
+
+
+def test_repeats_are_cut_from_tables_with_clashing_columns(spark):
+    passage = "".join(random.Random(2).choice(string.ascii_lowercase) for _ in range(300))
+    docs = spark.createDataFrame([(1, passage + "!", 7, "k"), (2, "?" + passage, None, None), (3, None, 8, "")],
+                                 "doc_id long, text string, repeats int, repeats_key string")
+    cut = repeats.remove_repeats(docs)
+    assert cut.schema == docs.schema
+    assert sorted(map(tuple, cut.collect())) == [(1, "!", 7, "k"), (2, "?", None, None), (3, None, 8, "")]
+
+
 def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
     draw = np.random.default_rng(3)
     rows = [(i, [float(x) for x in draw.integers(-2, 3, 6) / 8]) for i in range(60)]
