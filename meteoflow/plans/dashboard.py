@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.operators import latest as latest_ops
 from meteoflow.operators import operations as ops
+from meteoflow.operators import zones
 from meteoflow.operators.star import FEED_COLUMNS, newest_first
 from meteoflow.plans.common import feed, log
 from meteoflow.plans.reports import as_report_rows
@@ -56,6 +57,12 @@ def alert_status(spark: SparkSession, folder: str) -> DataFrame:
     return ops.alert_status(ops.operational_alerts(_snapshot(spark, folder)))
 
 
+def alert_zones(spark: SparkSession, folder: str, radius_km: float = 250.0) -> DataFrame:
+    """Current alerts with the zone of neighbouring cities that share them, so that dispatchers can route around a region."""
+    snapshot = materialize(_snapshot(spark, folder))
+    return zones.alert_zones(ops.operational_alerts(snapshot), snapshot, radius_km).orderBy("city_name", "rule_order")
+
+
 def temperature_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's latest temperature as a share of the total."""
     return ops.temperature_share(materialize(_snapshot(spark, folder))).orderBy("city_name")
