@@ -34,10 +34,16 @@ class PieceEncoder:
     """
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]) -> None:
-        self._pieces, self._bytes = pieces, byte_ids
-        # Each piece with its ids and score, and each start of a piece that is none itself as an empty entry.
-        self._starts: dict[str, tuple] = {piece[:n]: () for piece in pieces for n in range(1, len(piece))}
-        self._starts |= {piece: ((i,), score) for piece, (i, score) in pieces.items()}
+        self._pieces, self._bytes = pieces, [i.to_bytes(4, "little") for i in byte_ids]
+        # The pieces as a tree: for each character the nodes below it, and the id and score of the piece that ends there, if any.
+        self._tree: dict[str, list] = {}
+        for piece, (i, score) in pieces.items():
+            below, node = self._tree, None
+            for character in piece:
+                node = below.setdefault(character, [{}, None, 0.0])
+                below = node[0]
+            if node:
+                node[1:] = i.to_bytes(4, "little"), score
         self._longest = max(map(len, pieces), default=1)
         self._unknown = min((score for _, score in pieces.values()), default=0.0) - 10
         # A space after another character starts a word of its own unless some piece spans the two.
@@ -55,28 +61,28 @@ class PieceEncoder:
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         return cls({model.id_to_piece(i): (i, model.get_score(i)) for i in plain}, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
-    def stream(self, characters: str) -> Iterator[list[int]]:
-        """Runs of ids of text in which spaces are written as `SPACE`, each given out once it is certain."""
-        starts, n, lowest = self._starts, len(characters), -float("inf")
+    def stream(self, characters: str) -> Iterator[bytes]:
+        """Runs of ids, as in `encode`, of text in which spaces are written as `SPACE`, each given out once it is certain."""
+        tree, n, lowest = self._tree, len(characters), -float("inf")
         first = 0  # all before it has been given out
-        best, back = [0.0], [(0, ())]  # of the positions from `first` on, up to the last that a piece can reach
-        room = [lowest] * self._longest, [None] * self._longest
+        best, back = [0.0], [(0, b"")]  # of the positions from `first` on, up to the last that a piece can reach
         for at in range(n):
             if len(best) <= at - first + self._longest:
-                best += room[0]
-                back += room[1]
-            here, end = best[at - first], at + 1
-            found = starts.get(characters[at])
-            if not found and here + self._unknown > best[end - first]:
-                raw = characters[at].encode(errors="replace")
-                best[end - first], back[end - first] = here + self._unknown, (at, tuple([self._bytes[b] for b in raw]))
-            while found is not None:
-                if found and here + found[1] > best[end - first]:
-                    best[end - first], back[end - first] = here + found[1], (at, found[0])
-                end += 1
-                if end > n:
+                best += [lowest] * self._longest
+                back += [None] * self._longest
+            here, end = best[at - first], at - first + 1
+            node = tree.get(characters[at])
+            if (node is None or node[1] is None) and here + self._unknown > best[end]:
+                best[end] = here + self._unknown
+                back[end] = at, b"".join([self._bytes[b] for b in characters[at].encode(errors="replace")])
+            while node is not None:
+                below, piece, score = node
+                if piece is not None and here + score > best[end]:
+                    best[end], back[end] = here + score, (at, piece)
+                if not below or end + first == n:
                     break
-                found = starts.get(characters[at:end])
+                node = below.get(characters[end + first])
+                end += 1
             if at + 1 == n or at - first >= COMMIT_EVERY and at % COMMIT_EVERY == 0:
                 live = {n} if at + 1 == n else {i + first for i in range(at + 1 - first, len(best)) if back[i] is not None}
                 while len(live) > 1:
@@ -89,19 +95,19 @@ class PieceEncoder:
                     end, ids = back[end - first]
                     path.append(ids)
                 if path:
-                    yield [i for ids in reversed(path) for i in ids]
+                    yield b"".join(reversed(path))
                     del best[:certain - first], back[:certain - first]
                     first = certain
 
     def _word(self, word: str) -> bytes:
-        return np.array([i for run in self.stream(word) for i in run], "<i4").tobytes()
+        return b"".join(self.stream(word))
 
     def encode(self, text: str) -> bytes:
         """The ids as consecutive little-endian 32-bit numbers; none for an empty text."""
         if not text:
             return b""
         if SPACE in text:
-            signs = np.array([self._bytes[b] for b in SPACE.encode()], "<i4").tobytes()
+            signs = b"".join([self._bytes[b] for b in SPACE.encode()])
             parts = [" " + text.split(SPACE)[0], *text.split(SPACE)[1:]]
             return signs.join(self._spaced(part) for part in parts)
         return self._spaced(" " + text)

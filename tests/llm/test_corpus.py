@@ -257,7 +257,7 @@ def test_pieces_are_best_and_decode_to_the_text(spark):
             options = [best[a] + model._pieces[text[a:end]][1] for a in range(end) if text[a:end] in model._pieces]
             best.append(max(options, default=best[end - 1] + model._unknown))
         scores = {i: s for i, s in model._pieces.values()}
-        ids = [i for run in model.stream(text) for i in run]
+        ids = np.frombuffer(b"".join(model.stream(text)), "<i4").tolist()
         if all(i in scores for i in ids):
             assert sum(scores[i] for i in ids) == best[-1]
     rows = pieces.encode_documents(documents(spark, made_up(5) + ["a  ▁ b ", "  "]), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
