@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions.rules import RULES
-from meteoflow.sources.tables import materialize
+from meteoflow.sources.tables import materialize, written_rounds
 
 EARTH_RADIUS_KM = 6371.0
 #: Cells along the distance within which cities are neighbours.
@@ -30,21 +30,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     and keeps the links that still join two nodes. What is lowest is drawn anew
     in each round, so that a chain of any order shrinks by a fixed share.
     """
-    links = materialize(links.where("a <> b").distinct())
-    roots = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node"))
-    turn = 0
-    while not links.isEmpty():
-        turn += 1
+    with written_rounds(links.sparkSession) as written:
+        links = written(links.where("a <> b").distinct())
+        roots = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node"))
+        turn = 0
+        while not links.isEmpty():
+            turn += 1
 
-        def drawn(node: str, turn: int = turn) -> Column:
-            return F.struct(F.xxhash64(node, F.lit(turn)).alias("draw"), F.col(node).alias("node"))
+            def drawn(node: str, turn: int = turn) -> Column:
+                return F.struct(F.xxhash64(node, F.lit(turn)).alias("draw"), F.col(node).alias("node"))
 
-        moves = materialize(links.union(links.select("b", "a")).groupBy(F.col("a").alias("from")).agg(F.min(drawn("b")).alias("low"))
+            moves = written(links.union(links.select("b", "a")).groupBy(F.col("a").alias("from")).agg(F.min(drawn("b")).alias("low"))
                             .select("from", F.least("low", drawn("from"))["node"].alias("to")))
-        roots = materialize(roots.join(moves, F.col("root") == F.col("from"), "left").select("node", F.coalesce("to", "root").alias("root")))
-        links = materialize(links.join(moves, F.col("a") == F.col("from")).select(F.col("to").alias("a"), "b")
+            roots = written(roots.join(moves, F.col("root") == F.col("from"), "left").select("node", F.coalesce("to", "root").alias("root")))
+            links = written(links.join(moves, F.col("a") == F.col("from")).select(F.col("to").alias("a"), "b")
                             .join(moves, F.col("b") == F.col("from")).select("a", F.col("to").alias("b")).where("a <> b").distinct())
-    return roots
+        return materialize(roots)
 
 
 def _squared_distance(a: str, b: str) -> Column:

@@ -10,8 +10,8 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -129,3 +129,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def written_rounds(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that computes a DataFrame once into new files, which are removed afterwards.
+
+    It is for loops that join what the round before left. A checkpoint keeps
+    the size that Spark estimated, for a join the product of both sides, so
+    that the number of its digits would multiply in each round until the
+    driver fails; files have their real size.
+    """
+    folder = scratch_dir(spark, "rounds")
+    with ExitStack() as written:
+        yield lambda df: written.enter_context(written_once(df, folder))

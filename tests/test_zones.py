@@ -2,10 +2,12 @@
 
 import math
 import random
+import re
 
 import pytest
 from folders import data_folder
 
+from meteoflow.llm import components
 from meteoflow.operators import zones
 from meteoflow.plans import dashboard
 
@@ -60,3 +62,13 @@ def test_job_covers_every_current_alert(spark):
     places = {r["city_name"]: (r["latitude"], r["longitude"]) for r in dashboard.latest_snapshot(spark, folder).collect()}
     assert alerts
     assert sorted(map(tuple, dashboard.alert_zones(spark, folder).collect())) == expected(alerts, places, 250)
+
+
+@pytest.mark.parametrize("module", [zones, components])
+def test_estimated_sizes_do_not_multiply_in_each_round(spark, capsys, module):
+    ids = random.Random(1).sample(range(10**6), 60)
+    roots = module.connected_components(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long"))
+    assert roots.count() == 60 and roots.select("root").distinct().count() == 1
+    roots.explain("cost")
+    size, unit = re.search(r"sizeInBytes=(\S+) (\w+)", capsys.readouterr().out).groups()
+    assert float(size) < 10_000 and unit in ("B", "KiB")
