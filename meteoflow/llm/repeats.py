@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.llm.bytestrings import Hashes, mix, pieces
+from meteoflow.llm.bytestrings import PIECE_BYTES, Hashes, mix, pieces
 from meteoflow.llm.steps import finished
 
 LENGTH, GRAM = 200, 64
@@ -104,17 +105,21 @@ def window_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     A bucket is named by the place of its first member in the order of all
     positions, so the parts of a refined bucket get names of their own.
     """
-    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    at, depth = np.flatnonzero(left >= FIRST_DEPTH), FIRST_DEPTH
-    bucket = np.zeros(len(data), np.int64)
-    grams = Hashes(data).grams(FIRST_DEPTH)[at]
+    left = np.repeat(offsets[1:].astype(np.int32), np.diff(offsets))
+    left -= np.arange(len(data), dtype=np.int32)
+    at, depth = np.flatnonzero(left >= FIRST_DEPTH).astype(np.int32), FIRST_DEPTH
+    bucket = np.zeros(len(data), np.int32)
+    grams = np.concatenate([np.empty(0, np.uint64), *[Hashes(data[a:a + PIECE_BYTES + FIRST_DEPTH - 1]).grams(FIRST_DEPTH)
+                                                     for a in range(0, len(data), PIECE_BYTES)]])[at]
     order = np.argsort(grams)
-    bucket[at[order]] = _firsts(grams[order])
+    grams = grams[order]
+    bucket[at[order]] = _firsts(grams)
+    del grams, order
     while depth < LENGTH:
         at = at[left[at] >= 2 * depth]
         several = np.bincount(bucket[at], minlength=1) > 1
         mixed = at[several[bucket[at]]]
-        pairs = bucket[mixed] << 32 | bucket[mixed + depth]
+        pairs = bucket[mixed].astype(np.int64) << 32 | bucket[mixed + depth]
         order = np.argsort(pairs)
         pairs = pairs[order]
         bucket[mixed[order]] = (pairs >> 32) + _firsts(pairs) - _firsts(pairs >> 32)
@@ -124,8 +129,9 @@ def window_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 def _firsts(values: np.ndarray) -> np.ndarray:
     """For each of the sorted values, the place of the first one equal to it."""
-    new = np.r_[True, values[1:] != values[:-1]][:len(values)]
-    return np.maximum.accumulate(np.where(new, np.arange(len(values)), 0))
+    place = np.arange(len(values), dtype=np.int32)
+    place[1:][values[1:] == values[:-1]] = 0
+    return np.maximum.accumulate(place, out=place)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,14 +150,25 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
+def bucket_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by `gram`, in parts of about PIECE_BYTES of `bytes` that hold whole buckets, which bounds a task's memory."""
+    grams = batch.column("gram").to_numpy()
+    begins = np.r_[0, np.cumsum(pc.binary_length(batch.column("bytes")).to_numpy(), dtype=np.int64)]
+    firsts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+    piece = begins[firsts] // PIECE_BYTES
+    firsts = firsts[np.r_[True, piece[1:] != piece[:-1]]]
+    for first, end in zip(firsts, np.r_[firsts[1:], len(grams)]):
+        yield batch.slice(first, end - first)
+
+
 def _repeated_in_buckets(entries: DataFrame) -> DataFrame:
     """(key, start, n) of the windows of single entries that another entry of their bucket holds too."""
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_buckets(batches):
-            lengths = np.array([len(b) for b in batch.column("bytes").to_pylist()])
-            offsets = np.r_[0, np.cumsum(lengths)]
-            at, bucket = window_buckets(np.frombuffer(b"".join(batch.column("bytes").to_pylist()), np.uint8), offsets)
+        for batch in (part for whole in _whole_buckets(batches) for part in bucket_parts(whole)):
+            strings = batch.column("bytes").to_pylist()
+            offsets = np.r_[0, np.cumsum([len(b) for b in strings])]
+            at, bucket = window_buckets(np.frombuffer(b"".join(strings), np.uint8), offsets)
             row = np.searchsorted(offsets, at, side="right") - 1
             again = np.bincount(bucket, minlength=1)[bucket] > 1
             use = again & (batch.column("copies").to_numpy()[row] == 1)

@@ -5,10 +5,12 @@ import os
 import random
 import re
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +106,22 @@ def test_refined_buckets_hold_equal_strings():
     assert len(set(zip(strings, bucket.tolist()))) == len(set(strings)) == len(set(bucket.tolist()))
 
 
+def test_buckets_are_refined_in_bounded_memory():
+    data = np.random.default_rng(1).integers(0, 256, 900_000, np.uint8)
+    tracemalloc.start()
+    repeats.window_buckets(data, np.arange(0, len(data) + 1, 300))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 60 * len(data)
+
+    grams = np.repeat(np.arange(500), np.random.default_rng(2).integers(1, 12, 500))
+    batch = pa.RecordBatch.from_pydict({"gram": grams, "bytes": [b"x" * 300] * len(grams)})
+    parts = list(repeats.bucket_parts(batch))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert sum(len(set(part.column("gram").to_pylist())) for part in parts) == 500
+    assert max(300 * len(part) for part in parts) < repeats.PIECE_BYTES + 2 * 300 * 12
+
+
 def test_repeats_are_cut_from_tables_with_clashing_columns(spark):
     passage = "".join(random.Random(2).choice(string.ascii_lowercase) for _ in range(300))
     docs = spark.createDataFrame([(1, passage + "!", 7, "k"), (2, "?" + passage, None, None), (3, None, 8, "")],
