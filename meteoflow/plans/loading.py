@@ -17,6 +17,9 @@ A rerun, also after a stop part-way, adds only what is missing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ from meteoflow.operators.ingest import utc_literal
 from meteoflow.plans.common import WAREHOUSE_TABLES, log, parsed_raw, require_tables
 from meteoflow.schemas import AUDIT, CHECK, DIM_CITY, DIM_CONDITION, ENVELOPE, FACT_COLUMNS, REJECTS
 from meteoflow.sources.store import TableStore
+from meteoflow.sources.summaries import table_files
 from meteoflow.sources.tables import materialize, path_exists, read_table, scratch_dir, table_path, written_once
 
 
@@ -226,11 +230,37 @@ def load_parsed(store: TableStore, parsed: DataFrame, strict: bool = False, keep
     return store_facts(store, parsed)
 
 
-def load_documents(store: TableStore, raw: DataFrame, strict: bool = False, keep_newer_stored: bool = False) -> DataFrame:
+@contextmanager
+def parsed_files(store: TableStore) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that gives the parsed rows of raw files; steps that ask for the same files share one parse.
+
+    The rows have typed columns only, not the documents, and are removed afterwards.
+    """
+    known: list[tuple[set[str], DataFrame]] = []
+    with ExitStack() as written:
+
+        def parsed(raw: DataFrame) -> DataFrame:
+            files = table_files(raw)
+            parts = [(own, rows) for own, rows in known if own <= files]
+            fresh = sorted(files.difference(*[own for own, _ in parts]))
+            if fresh:
+                rows = parse.parse_documents(store.spark.read.schema(ENVELOPE).parquet(*fresh)).drop("_airbyte_data")
+                parts.append((set(fresh), written.enter_context(written_once(rows, f"{store.root}/_parsed"))))
+                known.append(parts[-1])
+            return reduce(DataFrame.unionByName, [rows for _, rows in parts])
+
+        yield parsed
+
+
+def load_documents(store: TableStore, raw: DataFrame, strict: bool = False, keep_newer_stored: bool = False,
+                   parsed: DataFrame | None = None) -> DataFrame:
     """Parse raw documents once and load them; returns the fact rows added.
 
     The parsed batch has typed columns only, not the documents, and is removed after the load.
+    `parsed` has the rows of `raw` if they are parsed already.
     """
+    if parsed is not None:
+        return load_parsed(store, parsed, strict, keep_newer_stored)
     with written_once(parse.parse_documents(raw).drop("_airbyte_data"), f"{store.root}/_parsed") as parsed:
         return load_parsed(store, parsed, strict, keep_newer_stored)
 

@@ -12,7 +12,7 @@ from meteoflow.operators import latest, operations
 from meteoflow.operators.star import operations_feed
 from meteoflow.plans.common import log
 from meteoflow.plans.feeder import FEEDER_TABLES, append_changes, stage_polls, sync_time
-from meteoflow.plans.loading import load_documents, warehouse_store
+from meteoflow.plans.loading import load_documents, parsed_files, warehouse_store
 from meteoflow.schemas import ENVELOPE
 from meteoflow.sources.store import TableStore
 from meteoflow.sources.summaries import table_files
@@ -48,12 +48,13 @@ def record(store: TableStore, run: str, stage: str) -> None:
     store.append("finished_stages", store.spark.createDataFrame([(run, stage)], _TABLES["finished_stages"]).coalesce(1))
 
 
-def load_new_files(store: TableStore) -> None:
+def load_new_files(store: TableStore, parsed: Callable[[DataFrame], DataFrame]) -> None:
     """Load the raw files that were not loaded yet; what a load does twice adds nothing."""
     spark, files = store.spark, table_files(store.read("raw_weather"))
     fresh = sorted(files - {row["file"] for row in store.read("loaded_files").collect()})
     if fresh:
-        load_documents(store, spark.read.schema(ENVELOPE).parquet(*fresh), keep_newer_stored=True)
+        raw = spark.read.schema(ENVELOPE).parquet(*fresh)
+        load_documents(store, raw, keep_newer_stored=True, parsed=parsed(raw))
         store.append("loaded_files", spark.createDataFrame([(file,) for file in fresh], _TABLES["loaded_files"]).coalesce(1))
 
 
@@ -71,15 +72,16 @@ def refresh_operations(spark: SparkSession, folder: str, root: str | None = None
     """
     store = refresh_store(spark, folder, root)
     run, finished = current_run(store)
-    work: dict[str, Callable[[], object]] = {
-        "poll": lambda: stage_polls(store, *(read_table(spark, folder, t) for t in ("locations", "gazetteer", "fetched")), run),
-        "replicate": lambda: append_changes(store, emitted_at, once=True),
-        "load": lambda: load_new_files(store),
-    }
-    for stage in STAGES:
-        if stage in finished:
-            log.info("run %s: %s was finished before", run, stage)
-            continue
-        work[stage]()
-        record(store, run, stage)
+    with parsed_files(store) as parsed:
+        work: dict[str, Callable[[], object]] = {
+            "poll": lambda: stage_polls(store, *(read_table(spark, folder, t) for t in ("locations", "gazetteer", "fetched")), run),
+            "replicate": lambda: append_changes(store, emitted_at, once=True, parsed=parsed),
+            "load": lambda: load_new_files(store, parsed),
+        }
+        for stage in STAGES:
+            if stage in finished:
+                log.info("run %s: %s was finished before", run, stage)
+                continue
+            work[stage]()
+            record(store, run, stage)
     return current_alerts(store)

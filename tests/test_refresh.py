@@ -6,6 +6,7 @@ import json
 import pytest
 from documents import GOLDEN, envelope
 
+from meteoflow.operators import parse
 from meteoflow.plans import refresh
 from meteoflow.schemas import DIM_CITY, DIM_CONDITION, FACT, FETCHED, GAZETTEER, LOCATIONS, STAGING
 
@@ -71,3 +72,16 @@ def test_a_run_that_stops_is_taken_up_again(spark, folder, whole, tmp_path, monk
             refresh.refresh_operations(spark, folder, root)
     alerts = sorted(tuple(r) for r in refresh.refresh_operations(spark, folder, root).collect())
     assert (alerts, state(spark, folder, root)) == whole[:2]
+
+
+def test_a_run_parses_each_raw_file_once(spark, folder, whole, tmp_path, monkeypatch):
+    original, files = parse.parse_documents, []
+
+    def noted(raw):
+        files.extend(raw.inputFiles())
+        return original(raw)
+
+    monkeypatch.setattr(parse, "parse_documents", noted)
+    alerts = sorted(tuple(r) for r in refresh.refresh_operations(spark, folder, str(tmp_path)).collect())
+    assert (alerts, state(spark, folder, str(tmp_path))) == whole[:2]
+    assert files and len(files) == len(set(files))
