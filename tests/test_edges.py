@@ -65,7 +65,7 @@ def test_both_sync_modes_store_the_same_facts(spark, tmp_path):
         replica = str(root / "replica")
         warehouse = warehouse_store(spark, str(root / "warehouse"))
         for i, poll in enumerate(_polls(spark, [20.0, 21.0, 22.0], start)):
-            store = feeder._store(spark, str(base), replica, "raw")
+            store = feeder.feeder_store(spark, str(base), replica)
             store.replace("staging", ingest.upsert_current_state(store.read("staging"), poll))
             sync = feeder.sync_full_refresh if mode == "full" else feeder.sync_incremental
             sync(spark, str(base), replica, start + dt.timedelta(hours=i, minutes=30))
