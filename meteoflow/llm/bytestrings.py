@@ -8,13 +8,15 @@ sums, and equal strings have equal hashes in every task and every run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 #: Texts are joined into pieces of about this many bytes, which bounds the memory of a task.
 PIECE_BYTES = 1 << 17
+#: Rows of a batch that a task works on at once.
+PART_ROWS = 500
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -59,6 +61,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most PART_ROWS, so that what a task derives from them stays small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(first, PART_ROWS)
+
+
 def pieces(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for runs of whole texts; a null text is empty.
 

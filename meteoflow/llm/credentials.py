@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.llm.bytestrings import parts
 from meteoflow.sources.tables import materialize
 
 #: The kinds in the order in which equal starts are listed.
@@ -310,7 +311,7 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     place = documents.columns.index("text")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             texts = [None if text is None else mask_text(text, formats, mask) for text in batch.column(place).to_pylist()]
             yield batch.set_column(place, "text", pa.array(texts, pa.string()))
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoflow.llm.bytestrings import mix
+from meteoflow.llm.bytestrings import mix, parts
 from meteoflow.llm.components import connected_components
 from meteoflow.llm.shingles import shingle_sets, signatures
 from meteoflow.llm.steps import finished
@@ -43,6 +43,13 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values, np.uint64).view(np.int64))
 
 
+def _often(elements: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur at least so many times, and how often. Sorts `elements` in place."""
+    elements.sort()
+    found = np.unique(elements[least - 1:][elements[least - 1:] == elements[:max(len(elements) - least + 1, 0)]])
+    return found, np.searchsorted(elements, found, side="right") - np.searchsorted(elements, found)
+
+
 def describe_sets(documents: DataFrame) -> DataFrame:
     """A row for every document (doc_id, key, size and name of its set), and rows of frequent shingles (counted true)."""
 
@@ -52,11 +59,12 @@ def describe_sets(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "counted": pa.array(np.zeros(len(sets), bool)), "doc_id": batch.column("doc_id"), "key": batch.column("key"),
                 "n": pa.array([len(s) for s in sets], pa.int64()), "name": pa.array([_print(s) for s in sets], pa.int64())})
-            found, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            often = counts >= _REPORTED_FROM
+            elements = np.concatenate([np.empty(0, np.uint64), *sets])
+            del sets
+            found, counts = _often(elements, _REPORTED_FROM)
             yield pa.RecordBatch.from_pydict({
-                "counted": pa.array(np.ones(often.sum(), bool)), "doc_id": pa.nulls(int(often.sum()), pa.int64()),
-                "key": pa.nulls(int(often.sum()), pa.int64()), "n": pa.array(counts[often].astype(np.int64)), "name": _long(found[often])})
+                "counted": pa.array(np.ones(len(found), bool)), "doc_id": pa.nulls(len(found), pa.int64()),
+                "key": pa.nulls(len(found), pa.int64()), "n": pa.array(counts), "name": _long(found)})
 
     return documents.mapInArrow(describe, "counted boolean, doc_id long, key long, n long, name long")
 
@@ -68,16 +76,17 @@ def _signature_rows(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()
-            found, names = [], []
-            for elements in shingle_sets(batch.column("text")):
-                name = _print(elements)
-                if name not in seen and len(elements):
-                    seen.add(name)
-                    found.append(signatures(elements, PERCENT, shared.value))
-                    names.append(name)
-            if found:
-                yield pa.RecordBatch.from_pydict({
-                    "signature": _long(np.concatenate(found)), "name": pa.array(np.repeat(names, [len(f) for f in found]), pa.int64())})
+            for part in parts([batch]):
+                found, names = [], []
+                for elements in shingle_sets(part.column("text")):
+                    name = _print(elements)
+                    if name not in seen and len(elements):
+                        seen.add(name)
+                        found.append(signatures(elements, PERCENT, shared.value))
+                        names.append(name)
+                if found:
+                    yield pa.RecordBatch.from_pydict({
+                        "signature": _long(np.concatenate(found)), "name": pa.array(np.repeat(names, [len(f) for f in found]), pa.int64())})
 
     return documents.select("text").mapInArrow(sign, "signature long, name long")
 
@@ -93,7 +102,7 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     kind = f"name long, n long, {', '.join(f'w{i} long' for i in range(_WORDS))}, elements binary"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets = list(shingle_sets(batch.column("text")))
             maps = np.stack([_bitmap(s) for s in sets]) if sets else np.empty((0, _WORDS), np.int64)
             yield pa.RecordBatch.from_pydict({
@@ -118,7 +127,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of names whose whole sets are similar enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             x, y = (batch.column(i).to_pylist() for i in (2, 3))
             links = []
             for one, other in zip(x, y):

@@ -29,8 +29,8 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id long, offset long"
 #: Pieces that one task packs.
 GROUP_PIECES = 25_000
-#: Distinct words, and runs of text between blanks, whose ids a Python worker remembers.
-REMEMBERED = 600_000
+#: Distinct words, and runs of text between blanks, after which a Python worker begins to forget those not met again.
+REMEMBERED = 200_000
 
 #: Texts of these characters are cut into words here; all others go to the tokenizer whole. A few capitals up to
 #: U+024F have small letters beyond it, which the word pattern does not know.
@@ -78,32 +78,38 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
-        self._words: dict[str, bytes] = {}
-        self._runs: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _recall(self, text: str) -> bytes | None:
+        """The ids of a word or run, which is then kept when older ones are forgotten."""
+        ids = self._known.get(text)
+        if ids is None and text in self._older:
+            ids = self._known[text] = self._older[text]
+        return ids
 
     def _word(self, word: str) -> bytes:
-        ids = self._words.get(word)
+        ids = self._recall(word)
         if ids is None:
-            if len(self._words) >= REMEMBERED:
-                self._words.clear()
             letters = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
-            ids = self._words[word] = np.array([t.id for t in self._model.tokenize(letters)], "<u4").tobytes()
+            ids = self._known[word] = np.array([t.id for t in self._model.tokenize(letters)], "<u4").tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids as consecutive little-endian 32-bit numbers."""
         if "<|" in text or not _PLAIN.fullmatch(text):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        runs, known = text.replace("\n", " ").split(" "), self._runs
+        runs = text.replace("\n", " ").split(" ")
+        if len(self._known) >= REMEMBERED:
+            self._known, self._older = {}, self._known
+        known = self._known
         try:
             return b"".join([known[run] for run in runs])
         except KeyError:
             new = {run for run in runs if run not in known}
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = set(runs)
         for run in new:
-            known[run] = b"".join([self._word(word) for word in _WORD.findall(run.lower())])
+            if self._recall(run) is None:
+                known[run] = b"".join([self._word(word) for word in _WORD.findall(run.lower())])
         return b"".join([known[run] for run in runs])
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.llm.bytestrings import Hashes, mix, pieces, words
+from meteoflow.llm.bytestrings import Hashes, mix, parts, pieces, words
 from meteoflow.llm.labels import labelled_sample
 
 #: N-grams are hashed to this many features.
@@ -72,16 +72,20 @@ def dual_coordinate_descent(rows: list[np.ndarray], values: np.ndarray, y: np.nd
     rng = np.random.default_rng(0)
     weights, bias = np.zeros(len(values)), 0.0
     alpha = np.zeros(len(rows))
-    scaled = [values[f] / max(len(f), 1) ** 0.5 for f in rows]
-    diagonal = np.array([x @ x + 1 for x in scaled]) + 0.5 / cost
+
+    def scaled(f: np.ndarray) -> np.ndarray:
+        return values[f] / max(len(f), 1) ** 0.5
+
+    diagonal = np.array([x @ x + 1 for x in map(scaled, rows)]) + 0.5 / cost
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
-            gradient = y[i] * (weights[rows[i]] @ scaled[i] + bias) - 1 + alpha[i] * 0.5 / cost
+            x = scaled(rows[i])
+            gradient = y[i] * (weights[rows[i]] @ x + bias) - 1 + alpha[i] * 0.5 / cost
             new = max(alpha[i] - gradient / diagonal[i], 0.0)
             step = (new - alpha[i]) * y[i]
             if step:
                 alpha[i] = new
-                weights[rows[i]] += step * scaled[i]
+                weights[rows[i]] += step * x
                 bias += step
     return weights, bias
 
@@ -138,7 +142,7 @@ def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             scores = shared.value.scores(ngram_features(batch.column("text")))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(scores, pa.float64())})
 
@@ -151,7 +155,7 @@ def good_documents(documents: DataFrame, model: QualityModel, least: float) -> D
     place = documents.columns.index("text")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             yield batch.filter(pa.array(shared.value.scores(ngram_features(batch.column(place))) >= least))
 
     return documents.mapInArrow(choose, documents.schema)

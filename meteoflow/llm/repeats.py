@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.llm.bytestrings import PIECE_BYTES, Hashes, mix, pieces
+from meteoflow.llm.bytestrings import PIECE_BYTES, Hashes, mix, parts, pieces
 from meteoflow.llm.steps import finished
 
 LENGTH, GRAM = 200, 64
@@ -78,6 +78,7 @@ def _runs(documents: DataFrame) -> DataFrame:
             if not found:
                 continue
             row, start, n, gram, entry = map(np.concatenate, zip(*found))
+            del found
             order = np.lexsort((entry, gram))
             key, start, n, gram, entry = keys[row[order]], start[order].astype(np.int32), n[order].astype(np.int32), gram[order], entry[order]
             new = np.r_[True, (gram[1:] != gram[:-1]) | (entry[1:] != entry[:-1])][:len(gram)]
@@ -280,7 +281,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     place = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             texts = [text if not found else keep_rest(text.encode(), found)[0].decode(errors="ignore")
                      for text, found in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist())]
             columns = [batch.column(f"column_{i}") if i != place else pa.array(texts, pa.string()) for i in range(len(names))]

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoflow.llm import credentials, divergence, jaccard, packing, pieces, quality, queries, repeats, topk, toxicity, urls
+from meteoflow.llm.bytestrings import parts
 from meteoflow.llm.shingles import signatures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -251,6 +252,48 @@ def test_ids_of_random_texts_equal_the_tokenizer():
         assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_met_again_are_remembered_and_others_forgotten(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "REMEMBERED", 100)
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    own, plain = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    asked, model = [], own._model
+    own._model = type("Counted", (), {"tokenize": lambda self, word: asked.append(word) or model.tokenize(word)})()
+    for i in range(2000):
+        text = f"often w{'abcdefghij'[i % 10]}{'x' * (i // 10)} Often."
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert asked.count("often") == 1
+    assert sum(len(x) for x in vars(own).values() if isinstance(x, dict)) < 256 + 2 * 110
+
+
+def test_fitting_keeps_no_second_copy_of_the_documents():
+    pick = np.random.default_rng(3)
+    rows = [np.sort(pick.choice(20_000, 5_000, replace=False)).astype(np.int32) for _ in range(400)]
+    tracemalloc.start()
+    try:
+        quality.dual_coordinate_descent(rows, pick.normal(size=20_000), np.where(np.arange(400) % 2, 1.0, -1.0), epochs=1)
+        assert tracemalloc.get_traced_memory()[1] < sum(r.nbytes for r in rows) / 4
+    finally:
+        tracemalloc.stop()
+
+
+def test_large_batches_are_worked_on_in_parts():
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array([f"{n} {i}" for i in range(n)], pa.string())}) for n in (1200, 0, 3)]
+    found = list(parts(batches))
+    assert [p.num_rows for p in found] == [500, 500, 200, 3]
+    assert pa.Table.from_batches(found) == pa.Table.from_batches(batches)
+    features = [f.tolist() for p in found for f in quality.ngram_features(p.column("text"))]
+    assert features == [f.tolist() for b in batches for f in quality.ngram_features(b.column("text"))]
+
+
+def test_frequent_values_are_counted_as_by_hand():
+    for n in (0, 1, 3, 4, 500):
+        values = np.random.default_rng(n).integers(0, 90, n).astype(np.uint64)
+        found, counts = jaccard._often(values.copy(), 4)
+        assert dict(zip(found.tolist(), counts.tolist())) == {v: c for v, c in Counter(values.tolist()).items() if c >= 4}
+
+
 def test_packed_ids_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
