@@ -161,17 +161,17 @@ def sync_full_refresh(spark: SparkSession, folder: str, root: str | None = None,
 
 
 def append_changes(store: TableStore, emitted_at: dt.datetime | None = None, once: bool = False,
-                   parsed: Callable[[DataFrame], DataFrame] = parse.parse_documents) -> DataFrame:
+                   parsed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Append staged documents that are newer than what the raw table holds for their city; returns the rows added.
 
     A document that cannot be loaded counts for nothing in the raw table, so that each sync
     adds it again; with `once` a document that an earlier sync added is left out.
 
     The newest poll of each city is kept as a summary of the raw table, so
-    that only raw files written since the last sync are parsed, by `parsed`.
+    that only raw files written since the last sync are parsed, by `parsed` if it is given.
     """
     newest = summary_of(store, "raw_newest_polls", store.read("raw_weather"),
-                        lambda raw: ops.newest_raw_polls(parsed(raw)))
+                        lambda raw: ops.newest_raw_polls((parsed or parse.parse_documents)(raw)))
     changes = ops.to_raw_envelope(ops.incremental_changes(store.read("staging"), newest), emitted_at or sync_time())
     if once:
         changes = changes.join(store.read_appended("raw_weather").select("_airbyte_ab_id"), "_airbyte_ab_id", "left_anti")
